@@ -26,5 +26,5 @@ def open_silver(spark: SparkSession, data_dir: str) -> Cleaner:
     return Cleaner(open_source(spark, data_dir), RUN_TIME)
 
 
-def open_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_silver(spark, data_dir).plays()
+def open_plays(spark: SparkSession, data_dir: str, with_origin: bool = False) -> DataFrame:
+    return open_silver(spark, data_dir).plays(with_origin)

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.adhoc import open_plays, open_silver
-from tunemill.insights import audiences, exports, networks, sketches, subscriptions, tastes, upkeep
+from tunemill.insights import (
+    audiences,
+    exports,
+    networks,
+    rosters,
+    sketches,
+    subscriptions,
+    tastes,
+    upkeep,
+)
 from tunemill.marts.listeners import user_segmentation
 from tunemill.operators.joins import lookup
 from tunemill.storage.lake import Lake
@@ -46,6 +55,23 @@ def top_followed_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.most_followed(silver.read("artists"), silver.read("follows"))
 
 
+def artist_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist's tier from A to D by followers, with their number of albums."""
+    silver = open_silver(spark, data_dir)
+    return rosters.artist_tiers(*map(silver.read, ("artists", "follows", "albums")))
+
+
+def genre_song_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre's songs as a numbered list, newest release first."""
+    silver = open_silver(spark, data_dir)
+    return rosters.genre_song_lists(silver.read("songs"), silver.read("genres"))
+
+
+def plan_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordinary accounts that are shown ads or are billed."""
+    return rosters.plan_audiences(open_silver(spark, data_dir).read("users"))
+
+
 def update_song_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song's play and like count after writing the true ones into the stored catalog."""
     silver = open_silver(spark, data_dir)

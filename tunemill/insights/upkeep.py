@@ -1,4 +1,7 @@
-"""Repairing the values that the catalog derives from other tables. Each repair can be repeated."""
+"""Repairing the values that the catalog derives from other tables.
+
+Each repair can be repeated, and returns the number of rows it wrote.
+"""
 
 from __future__ import annotations
 
@@ -16,16 +19,16 @@ PLAYLIST_TOTALS = ("total_songs", "total_duration")
 GENRE_LINK = ["song_id", "genre_id"]
 
 
-def recount_songs(songs: Table, plays: DataFrame, likes: DataFrame) -> None:
+def recount_songs(songs: Table, plays: DataFrame, likes: DataFrame) -> int:
     """Store true play and like counts. A song with no plays, or no likes, keeps that counter."""
     stored = songs.read()
     for counter, events in zip(SONG_COUNTERS, (plays, likes)):
         counted = stored.join(events.groupBy("song_id").count(), "song_id", "left")
         stored = counted.withColumn(counter, F.coalesce("count", counter)).select(stored.columns)
-    songs.replace(stored)
+    return songs.replace(stored)
 
 
-def retotal_playlists(playlists: Table, entries: DataFrame, songs: DataFrame) -> None:
+def retotal_playlists(playlists: Table, entries: DataFrame, songs: DataFrame) -> int:
     """Store each playlist's number of entries and running time. Unknown songs add no time."""
     totals = (
         lookup(entries, songs.select("song_id", "duration"), "song_id")
@@ -36,11 +39,11 @@ def retotal_playlists(playlists: Table, entries: DataFrame, songs: DataFrame) ->
     updated = stored.join(totals, "playlist_id", "left").withColumns(
         {"total_songs": count_or_zero("entries"), "total_duration": count_or_zero("seconds")}
     )
-    playlists.replace(updated.select(stored.columns))
+    return playlists.replace(updated.select(stored.columns))
 
 
 def link_main_genres(links: Table, songs: DataFrame, genres: DataFrame) -> int:
-    """Link each song to its main genre, if that exists and isn't linked. Returns the additions."""
+    """Link each song to its main genre, if that exists and isn't linked yet."""
     offered = lookup(songs.select(GENRE_LINK), genres.select("genre_id"), "genre_id", "left_semi")
     offered = offered.select(GENRE_LINK)
     return links.append(offered.join(links.read_or_empty(offered.schema), GENRE_LINK, "left_anti"))

@@ -33,7 +33,7 @@ def learned_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_skip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a skip for each play from the cutoff on."""
-    return responses.skip_risk(open_plays(spark, data_dir), TRAINING_CUTOFF)
+    return responses.skip_risk(open_plays(spark, data_dir, with_origin=True), TRAINING_CUTOFF)
 
 
 def learned_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def mart_user_personal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's favourite genre, artist, hour and place to start a play."""
-    return listeners.user_preferences(open_plays(spark, data_dir))
+    return listeners.user_preferences(open_plays(spark, data_dir, with_origin=True))
 
 
 def mart_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:

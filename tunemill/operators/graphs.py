@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.frames import union_all
 from tunemill.operators.joins import lookup
 from tunemill.storage.scratch import materialize
 
 _STEPS_PER_PASS = 5
+_LINKS_PER_SHARD = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,36 +61,45 @@ def page_rank(
     score = c + damping * inflow for any constant c. Each pass takes a few steps with c fixed, in
     one query, and then rescales. It ends when the summed error is proven to be below `tolerance`.
     """
-    totals = links.groupBy("origin").agg(F.sum("weight").alias("total"))
+    origins = links.groupBy(F.col("origin").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / _LINKS_PER_SHARD).alias("shards")
+    )
+    jumps = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    nodes = materialize(nodes.join(origins, "node", "left").withColumn("jumps", jumps))
+    # A hub's links are dealt into shards, so that no join key holds many of them.
     moves = materialize(
-        lookup(links, totals, "origin").select(
-            F.col("origin").alias("node"),
+        links.join(nodes, F.col("origin") == F.col("node")).select(
+            "node",
+            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
             "target",
             (damping * F.col("weight") / F.col("total")).alias("chance"),
         )
     )
-    nodes = materialize(
-        nodes.join(totals, F.col("node") == F.col("origin"), "left").select(
-            "node", F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("jumps")
-        )
-    )
     node_count, jumping = nodes.agg(F.count("*"), F.avg("jumps")).first()
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    scores, score = nodes.withColumn("score", F.lit(1 / max(node_count, 1))), F.col("score")
     shrink = damping**_STEPS_PER_PASS
     error = 2.0 if node_count else 0.0
     while error > tolerance:
-        previous = scores.withColumnRenamed("score", "previous")
-        landing = nodes.select("node", F.lit(jumping / node_count).alias("score"))
+        landing = scores.withColumns({"previous": score, "score": F.lit(jumping / node_count)})
         for _ in range(_STEPS_PER_PASS):
-            inflow = lookup(moves, scores, "node").select("target", F.col("score") * F.col("chance"))
-            scores = landing.union(inflow).groupBy("node").agg(F.sum("score").alias("score"))
-        stepped = materialize(scores.join(previous, "node").join(nodes, "node"))
-        score = F.col("score")
-        mass, jumping, change = stepped.agg(
+            scores = _walk_one_step(scores, moves, landing)
+        scores = materialize(scores)
+        mass, jumping, change = scores.agg(
             F.sum(score),
             F.sum(score * F.col("jumps")) / F.sum(score),
             F.sum(F.abs(score - F.col("previous"))),
         ).first()
-        scores = stepped.select("node", (score / mass).alias("score"))
+        scores = scores.withColumn("score", score / mass)
         error = 2 * change * shrink / (1 - shrink) / mass
-    return scores
+    return scores.select("node", "score")
+
+
+def _walk_one_step(scores: DataFrame, moves: DataFrame, landing: DataFrame) -> DataFrame:
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
+    inflow = (
+        scores.select("node", "score", every_shard.alias("shard"))
+        .join(moves, ["node", "shard"])
+        .select(F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score"))
+    )
+    carried = (F.max(name).alias(name) for name in ("shards", "jumps", "previous"))
+    return union_all([landing, inflow]).groupBy("node").agg(F.sum("score").alias("score"), *carried)

@@ -52,11 +52,11 @@ def with_session_ids(plays: DataFrame, activity: DataFrame) -> DataFrame:
     Gaps are measured in `activity`, which must include every play.
     """
     spans = half_hour_spans(activity).withColumn("day", day_of("session_start"))
-    numbers = numbered(spans, ["user_id", "day"]).select("user_id", "slot", "session_no")
+    # Most plays are in their day's first session, so only the others need looking up.
+    later_sessions = numbered(spans, ["user_id", "day"]).where(F.col("session_no") > 1)
     in_slots = plays.withColumn("slot", slot_of("played_at", GAP_SECONDS))
-    session_id = F.concat(
-        F.lit("u"), "user_id", F.lit("_"), date_key(day_of("played_at")), F.lit("_s"), "session_no"
-    )
-    return in_slots.join(numbers, ["user_id", "slot"], "left").select(
+    day, session_no = date_key(day_of("played_at")), F.coalesce("session_no", F.lit(1))
+    session_id = F.concat(F.lit("u"), "user_id", F.lit("_"), day, F.lit("_s"), session_no)
+    return in_slots.join(later_sessions, ["user_id", "slot"], "left").select(
         *plays.columns, session_id.alias("session_id")
     )

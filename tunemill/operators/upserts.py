@@ -43,19 +43,11 @@ def upsert_first(table: Table, batch: DataFrame, key: Key, order: Order) -> None
 
     New keys are appended. A partition is rewritten only if one of its rows was displaced.
     """
+    incoming = keep_first(batch, key, order)
     if not table.exists():
-        table.append(keep_first(batch, key, order))
+        table.append(incoming)
         return
-    rivals = with_keys(in_id_range(table.read(), batch, key[0]), batch, key)
-    contenders = union_all(
-        [
-            rivals.withColumn("_is_new", F.lit(False)),
-            keep_first(batch, key, order).withColumn("_is_new", F.lit(True)),
-        ]
-    )
-    placed = top_per_group(contenders, key, [*order, *batch.columns, "_is_new"], 2, "_place")
-    # What changes is a new row in first place or a stored row in second.
-    with cached(placed.where(F.col("_is_new") == (F.col("_place") == 1))) as changes:
+    with cached(incoming), cached(_changes(table, incoming, key, order)) as changes:
         displaced = changes.where(~F.col("_is_new"))
         rewritten = table.partitions_of(displaced)
         remaining = without_keys(table.read(rewritten), displaced, key)
@@ -63,6 +55,16 @@ def upsert_first(table: Table, batch: DataFrame, key: Key, order: Order) -> None
         table.replace(remaining.unionByName(winners), rewritten)
 
 
+def _changes(table: Table, incoming: DataFrame, key: Key, order: Order) -> DataFrame:
+    """The incoming rows that come first for their key, and the stored rows that they displace."""
+    rivals = with_keys(in_id_range(table.read(), incoming, key[0]), incoming, key)
+    contenders = union_all(
+        [rivals.withColumn("_is_new", F.lit(False)), incoming.withColumn("_is_new", F.lit(True))]
+    )
+    placed = top_per_group(contenders, key, [*order, *incoming.columns, "_is_new"], 2, "_place")
+    return placed.where(F.col("_is_new") == (F.col("_place") == 1))
+
+
 def refresh_changed_days(
     target: Table,
     source: Table,

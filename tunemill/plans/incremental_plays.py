@@ -32,14 +32,14 @@ class IncrementalPlays:
         self.table = lake.table("incremental/plays", PROCESS_DATE)
         self.state = SavedState(lake.spark, lake.path(f"state/{JOB}"))
 
-    def run(self, until: datetime) -> Run:
-        with self.begin() as run:
+    def run(self, until: datetime, triggered_by: str = "manual") -> Run:
+        with self.begin(triggered_by) as run:
             self.append(run, until)
             self.state.update(last_run_id=run.run_id, next_extract_from=until)
         return run
 
-    def begin(self) -> Run:
-        return self._lake.audit.start(JOB, run_id=self.state.read().last_run_id + 1)
+    def begin(self, triggered_by: str = "manual") -> Run:
+        return self._lake.audit.start(JOB, triggered_by, self.state.read().last_run_id + 1)
 
     def append(self, run: Run, until: datetime) -> None:
         """Store the run's new plays, leaving the watermark where it is."""

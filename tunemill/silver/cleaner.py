@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tunemill.days import ALL_DAYS, DayRange
 from tunemill.silver import accounts, catalog, events
 from tunemill.silver.checks import Cleaned
-from tunemill.silver.plays import clean_plays
+from tunemill.silver.plays import check_plays, clean_plays, distinct_plays
 from tunemill.sources.base import Source, latest
 from tunemill.sources.schemas import SNAPSHOT_DATE, SOURCE_TABLES
 
@@ -52,10 +52,10 @@ class Cleaner:
     def read(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         return self.clean(name, days).rows
 
-    def plays(self) -> DataFrame:
-        """The clean plays without session ids."""
-        raw, raw_songs = self.source.read("play_history"), self.source.read("songs")
-        return clean_plays(raw, raw_songs, sessions=False).rows
+    def plays(self, with_origin: bool = False) -> DataFrame:
+        """The clean plays without the costly columns: session_id and, by default, the origin."""
+        valid = check_plays(self.source.read("play_history"), self.source.read("songs"))
+        return distinct_plays(valid.rows, with_origin)
 
     def user_snapshots(self) -> DataFrame:
         """Every snapshot's clean users, with country and gender."""

@@ -10,7 +10,7 @@ from tunemill.functions.numbers import four_decimals, positive
 from tunemill.functions.text import lower_or, trimmed
 from tunemill.functions.times import day_of, hour_of, weekday_of
 from tunemill.operators.joins import Key, lookup
-from tunemill.operators.ranking import keep_first, keep_newest
+from tunemill.operators.ranking import keep_newest, top_per_group
 from tunemill.operators.sessions import with_session_ids
 from tunemill.silver.checks import INVALID_FIELDS, REJECT_REASON, Cleaned, unless
 
@@ -20,7 +20,8 @@ COMPLETED_FROM = 0.8
 SKIPPED_UP_TO = 0.3
 
 SONG_LOOKUP_FAILED = "song_lookup_failed"
-PLAY_ORDER = ("user_id", "played_at", "song_id", "duration_played", "source", "device_type")
+_ORIGIN = ("source", "device_type")
+PLAY_ORDER = ("user_id", "played_at", "song_id", "duration_played", *_ORIGIN)
 
 
 class EmptySongCatalog(ValueError):
@@ -34,9 +35,8 @@ def require_songs(raw_songs: DataFrame) -> None:
 
 def play_key() -> Key:
     """A play is its play_id or, if it has none, its user, song and time."""
-    has_no_id = F.col("play_id").isNull()
-    stand_ins = (F.when(has_no_id, F.col(name)) for name in ("user_id", "song_id", "played_at"))
-    return ["play_id", *stand_ins]
+    stand_in = F.struct("user_id", "song_id", "played_at")
+    return ["play_id", F.when(F.col("play_id").isNull(), stand_in)]
 
 
 def check_plays(raw: DataFrame, raw_songs: DataFrame) -> Cleaned:
@@ -91,11 +91,19 @@ def with_measures(plays: DataFrame) -> DataFrame:
     )
 
 
-def clean_plays(raw: DataFrame, raw_songs: DataFrame, sessions: bool = True) -> Cleaned:
-    """One row per play. Session ids cost a further shuffle; reports that ignore them skip it."""
+def distinct_plays(accepted: DataFrame, with_origin: bool = True) -> DataFrame:
+    """One row per play, with its measures.
+
+    Source and device only break ties between otherwise equal rows. A report that doesn't use them
+    gets the same plays without `with_origin`, and saves reading, normalising and shuffling text.
+    """
+    unused = () if with_origin else _ORIGIN
+    order = [name for name in PLAY_ORDER if name not in unused]
+    return with_measures(top_per_group(accepted, play_key(), order, 1)).drop(*unused)
+
+
+def clean_plays(raw: DataFrame, raw_songs: DataFrame) -> Cleaned:
     valid = check_plays(raw, raw_songs)
-    plays = with_measures(keep_first(valid.rows, play_key(), PLAY_ORDER))
-    if sessions:
-        # A row that lost its play_id to another still shows that its user was listening.
-        plays = with_session_ids(plays, activity=valid.rows)
+    # A row that lost its play_id to another still shows that its user was listening.
+    plays = with_session_ids(distinct_plays(valid.rows), activity=valid.rows)
     return Cleaned(valid.checked, plays, [play_key()])

@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 
 # Spark's default JSON time format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+WRITE_OPTIONS = {
+    # A version file or sidecar marks a write as complete, so _SUCCESS files aren't needed.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # On local or mounted disks, skip the hidden checksum twin of each file: a third of the time.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def unique_name() -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunemill.operators.frames import empty_frame
-from tunemill.storage.files import JSON_OPTIONS, Document, unique_name
+from tunemill.storage.files import JSON_OPTIONS, WRITE_OPTIONS, Document, unique_name
 
 Partition = date | int | str | None
 Piece = tuple[str, Partition]
@@ -129,8 +129,7 @@ class Table:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *columns)
             measures.append(F.collect_set(*columns).alias("partitions"))
-        writer = rows.observe(observation, *measures).write.options(**self._options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer = rows.observe(observation, *measures).write.options(**WRITE_OPTIONS, **self._options)
         writer.save(f"{self.path}/write={write_id}", self.file_format, partitionBy=columns)
         seen = observation.get
         partitions = seen.get("partitions", [None]) if seen["rows"] else []

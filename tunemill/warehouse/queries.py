@@ -16,8 +16,9 @@ from tunemill.silver.cleaner import Cleaner
 from tunemill.sources.base import CatalogBefore
 from tunemill.sources.schemas import SNAPSHOT_DATE
 from tunemill.storage.lake import Lake
+from tunemill.storage.scratch import materialize
 from tunemill.warehouse import dimensions
-from tunemill.warehouse.facts import FACTS, Fact, load_fact, orphans
+from tunemill.warehouse.facts import FACTS, load_fact, orphans
 
 
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,11 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "artist": silver.read("artists"),
         "ad": silver.read("ads"),
     }
-    return orphans({name: _events(silver, fact) for name, fact in FACTS.items()}, members)
+    events = {
+        name: silver.plays() if name == "fact_plays" else silver.read(fact.silver_table)
+        for name, fact in FACTS.items()
+    }
+    return orphans(events, members)
 
 
 def _after_two_loads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,11 +114,8 @@ def _loaded_fact(spark: SparkSession, data_dir: str, name: str, since: date | No
         return dimensions.load_catalog_dimension(lake, f"dim_{entity}", silver.read)
 
     in_parallel(spark, load_dimension, fact.required + fact.optional)
+    is_plays = fact.silver_table == "play_history"
+    events = silver.plays(with_origin=True) if is_plays else silver.read(fact.silver_table)
     wanted = DayRange(first=since).covers(F.col(fact.event_time))
-    load_fact(lake, name, _events(silver, fact).where(wanted))
+    load_fact(lake, name, materialize(events.where(wanted)))
     return lake.warehouse(name).read()
-
-
-def _events(silver: Cleaner, fact: Fact) -> DataFrame:
-    is_plays = fact.silver_table == "play_history"
-    return silver.plays() if is_plays else silver.read(fact.silver_table)
