@@ -14,11 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    # The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        "-Djdk.lang.Process.launchMechanism=VFORK"
-    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 

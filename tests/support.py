@@ -6,6 +6,7 @@ import math
 import os
 from datetime import datetime, timezone
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -36,6 +37,9 @@ class RowSource(Source):
         super().__init__(spark)
         self.tables = tables
 
+    def tables_to_extract(self) -> list[str]:
+        return list(self.tables)
+
     def scan(self, table: SourceTable, days: DayRange) -> DataFrame:
         return frame(self.spark, table.schema, self.tables.get(table.name, []))
 
@@ -47,13 +51,17 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
 
 
+def data_files(path: str) -> list[Path]:
+    return sorted(Path(path).rglob("part-*"))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     return pa.table(_database(folder).sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    assert actual.columns == expected.column_names
-    found = actual.toArrow()
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert found.column_names == expected.column_names
     assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types))
     got, wanted = rows_of(found), rows_of(expected)
     different = [(a, b) for a, b in zip(got, wanted) if a != b and not all(map(_same, a, b))]

@@ -1,0 +1,189 @@
+"""Sketches against exact values, and models against held-out outcomes."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import data_dir, run_sql
+from tunemill.adhoc import open_plays, open_silver
+from tunemill.definitions import Definitions
+from tunemill.insights import queries as insights
+from tunemill.insights.sketches import PERCENTILES
+from tunemill.learning import churn, recommender, responses, segments
+from tunemill.learning import queries as learning
+from tunemill.learning.queries import CHURN_CUTOFF, TRAINING_CUTOFF
+
+CUTOFF = pd.Timestamp(TRAINING_CUTOFF).tz_localize(None)
+
+
+@pytest.fixture(scope="module")
+def folder() -> str:
+    return data_dir("sf0.1")
+
+
+@pytest.fixture(scope="module")
+def plays(folder) -> pd.DataFrame:
+    plays = exact(folder, "silver_play_history")
+    return plays.assign(month_start=plays.played_at.dt.to_period("M").dt.start_time.dt.date)
+
+
+def exact(folder: str, name: str) -> pd.DataFrame:
+    return run_sql(folder, Definitions().sql(name)).to_pandas()
+
+
+def table(result) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def auc(outcomes: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = outcomes.sum(), (~outcomes).sum()
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
+
+
+def user_rates(training: pd.DataFrame, label: str, scored: pd.DataFrame) -> pd.Series:
+    rates = training.groupby("user_id")[label].mean()
+    return scored.user_id.map(rates).fillna(training[label].mean())
+
+
+def test_estimated_active_users_are_within_five_percent(spark, folder, plays):
+    true = exact(folder, "mart_dau_wau_mau").set_index("activity_date").sort_index()
+    found = table(insights.approx_active_users(spark, folder)).set_index("activity_date").sort_index()
+    assert found.pop("plays").tolist() == plays.groupby(plays.played_at.dt.date).size().tolist()
+    assert ((found - true).abs() <= (0.05 * true).clip(lower=2)).all(axis=None)
+
+
+def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, folder, plays):
+    found = table(insights.approx_listen_percentiles(spark, folder))
+    groups = plays.groupby(["month_start", "genre_id"]).duration_played
+    assert len(found) == len(groups.size())
+    for row in found.to_dict("records"):
+        values = groups.get_group((row["month_start"], row["genre_id"])).to_numpy()
+        assert row["plays"] == len(values)
+        for name, share in PERCENTILES.items():
+            assert row[name] in values
+            assert (values <= row[name]).mean() >= share - 0.005
+            assert (values < row[name]).mean() <= share + 0.005
+
+
+def test_hits_include_every_large_song_and_no_small_one(spark, folder, plays):
+    key = ["month_start", "song_id"]
+    found = table(insights.approx_heavy_songs(spark, folder)).set_index(key)
+    counts = plays.groupby(key).size()
+    months = counts.groupby("month_start").transform("sum")
+    shares = counts / months
+    assert set(shares.index[shares >= 0.005]) <= set(found.index)
+    assert (shares[found.index] >= 0.003).all()
+    assert (found.month_plays == months[found.index]).all()
+    assert ((found.estimated_plays - counts[found.index]).abs() <= 0.001 * found.month_plays).all()
+
+
+def test_flow_scores_are_a_fixed_point_of_the_walk(spark, odd_dir):
+    found = table(insights.song_flow_rank(spark, odd_dir)).set_index("song_id").sort_index()
+    links = exact(odd_dir, "song_transitions")
+    assert set(found.index) == set(exact(odd_dir, "silver_play_history").song_id)
+
+    def total(values: pd.Series, end: str) -> pd.Series:
+        return values.groupby(links[end]).sum().reindex(found.index, fill_value=0)
+
+    assert found.in_weight.equals(total(links.weight, "target"))
+    assert found.out_weight.equals(total(links.weight, "origin"))
+    inflow = 0.85 * total(links.weight * links.origin.map(found.score / found.out_weight), "target")
+    assert (inflow + (1 - inflow.sum()) / len(found) - found.score).abs().sum() < 1e-7
+
+
+def test_skip_risk_beats_each_users_own_skip_rate(spark, folder, plays):
+    found = table(learning.learned_skip_risk(spark, folder))
+    assert len(found) == (plays.played_at >= CUTOFF).sum()
+    baseline = user_rates(plays[plays.played_at < CUTOFF], "is_skipped", found)
+    assert auc(found.is_skipped, found.skip_risk) > auc(found.is_skipped, baseline)
+
+
+def test_click_probability_beats_user_rates_and_the_overall_rate(spark, folder):
+    found = table(learning.learned_ad_clicks(spark, folder))
+    shown = exact(folder, "silver_ad_impressions")
+    training, clicked = shown[shown.shown_at < CUTOFF], found.is_clicked
+    assert len(found) == len(shown) - len(training)
+
+    def log_loss(probability) -> float:
+        return -np.log(np.where(clicked, probability, 1 - probability)).mean()
+
+    assert log_loss(found.click_probability) < log_loss(training.is_clicked.mean())
+    baseline = user_rates(training, "is_clicked", found)
+    assert auc(clicked, found.click_probability) > auc(clicked, baseline)
+
+
+def test_churn_risk_beats_recency_alone(spark, folder, plays):
+    found = table(learning.learned_churn_risk(spark, folder)).set_index("user_id").sort_index()
+    days_ago = (pd.Timestamp(CHURN_CUTOFF) - plays.played_at.dt.normalize()).dt.days
+    recency = days_ago[days_ago > 0].groupby(plays.user_id).min()
+    assert found.recency_days.to_dict() == recency.to_dict()
+    assert (found.churned != found.index.isin(plays.user_id[days_ago.between(-29, 0)])).all()
+    assert auc(found.churned, found.churn_risk) > auc(found.churned, found.recency_days)
+
+
+def test_learned_segments_are_compact(spark, folder, plays):
+    found = table(learning.learned_listener_segments(spark, folder)).sort_values("user_id")
+    days = plays.played_at.dt.normalize().groupby(plays.user_id)
+    assert found.plays.tolist() == days.size().tolist()
+    assert found.active_days.tolist() == days.nunique().tolist()
+    assert found.recency_days.tolist() == (days.max().max() - days.max()).dt.days.tolist()
+
+    points = np.log1p(found[["plays", "active_days", "recency_days"]]).join(found.avg_completion_rate)
+    points = (points - points.mean()) / points.std(ddof=0)
+    centres = points.groupby(found.cluster_no).mean()
+    assert centres.index.tolist() == list(range(6))
+    distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == found.cluster_no).mean() >= 0.9
+    assert distances[np.arange(len(found)), found.cluster_no].sum() <= 0.55 * points.size
+
+
+def test_recommendations_are_played_more_often_than_the_most_popular_songs(spark, folder, plays):
+    found = table(learning.learned_song_recommendations(spark, folder))
+    training = plays[plays.played_at < CUTOFF]
+    heard = training.groupby("user_id").song_id.agg(set)
+    later = defaultdict(set, plays[plays.played_at >= CUTOFF].groupby("user_id").song_id.agg(set))
+    popular = (-training.groupby("song_id").user_id.nunique()).sort_values(kind="stable").index
+
+    hits = popular_hits = 0
+    assert set(found.user_id) == set(heard.index)
+    for user_id, rows in found.sort_values("rec_rank").groupby("user_id"):
+        assert rows.rec_rank.tolist() == list(range(1, 11)) and rows.score.is_monotonic_decreasing
+        assert len(set(rows.song_id) - heard[user_id]) == 10
+        unheard = [s for s in popular[: len(heard[user_id]) + 10] if s not in heard[user_id]]
+        hits += not later[user_id].isdisjoint(rows.song_id)
+        popular_hits += not later[user_id].isdisjoint(unheard[:10])
+    assert hits > popular_hits
+
+
+def test_a_listener_who_heard_nearly_everything_gets_what_is_left(spark, odd_dir):
+    heard = exact(odd_dir, "silver_play_history").groupby("user_id").song_id.agg(set)
+    catalog = set().union(*heard)
+    found = table(recommender.recommend(open_plays(spark, odd_dir)))
+    for user_id, songs in heard.items():
+        offered = set(found.song_id[found.user_id == user_id])
+        assert offered <= catalog - songs and len(offered) == min(10, len(catalog - songs))
+
+
+def test_outcomes_after_the_cutoff_do_not_change_predictions(spark, odd_dir):
+    plays = open_plays(spark, odd_dir, with_origin=True)
+    is_later = F.col("played_at") >= TRAINING_CUTOFF
+    flipped = plays.withColumn("is_skipped", F.col("is_skipped") != is_later)
+    risks = [table(responses.skip_risk(rows, TRAINING_CUTOFF)) for rows in (plays, flipped)]
+    assert np.allclose(*(sorted(risk.skip_risk) for risk in risks))
+
+    earlier = plays.where(F.col("process_date") < CHURN_CUTOFF)
+    risks = [table(churn.churn_risk(rows, CHURN_CUTOFF)) for rows in (plays, earlier)]
+    assert np.allclose(*(risk.sort_values("user_id").churn_risk for risk in risks))
+
+
+def test_models_bear_having_nothing_to_learn_from(spark, odd_dir):
+    impressions = open_silver(spark, odd_dir).read("ad_impressions")
+    only_later = impressions.where(F.col("shown_at") >= TRAINING_CUTOFF)
+    found = table(responses.click_probability(only_later, TRAINING_CUTOFF))
+    assert len(found) > 0 and (found.click_probability == 0.5).all()
+    assert segments.listener_clusters(open_plays(spark, odd_dir).limit(0)).isEmpty()

@@ -59,25 +59,18 @@ class SilverStore:
         if unreadable is not None:
             set_files_aside(self.lake, name, unreadable, days.label)
 
-        cleaned, observation = cleaner.clean(name, days), Observation()
-        raw_day = _raw_day(source_table)
-        checked = cleaned.checked.observe(
-            observation,
-            F.count("*").alias("rows_in"),
-            F.array_compact(F.array(F.min(raw_day), F.max(raw_day))).alias("days"),
-        )
-        rows_error = self.lake.set_aside(name, only_rejected(checked), days.label)
-        seen = observation.get
-        if not seen["rows_in"]:
+        cleaned = cleaner.clean(name, days)
+        rows_in, rows_error, raw_days = self._quarantine(source_table, cleaned, days.label)
+        if not rows_in:
             return Outcome(status="skipped", message="No input rows")
 
-        span = sorted({*table.notes().get(_RAW_DAYS, []), *map(str, seen["days"])})
+        span = sorted({*table.notes().get(_RAW_DAYS, []), *map(str, raw_days)})
         rows_out = table.replace(
             _not_stored_on_other_days(cleaned, table, days),
             days if source_table.event_time else None,
             {_RAW_DAYS: span[:1] + span[-1:]},
         )
-        return Outcome(seen["rows_in"], rows_out, rows_error)
+        return Outcome(rows_in, rows_out, rows_error)
 
     def publish_user_snapshots(self, cleaner: Cleaner) -> Outcome:
         """Store the source's user snapshots beside the earlier ones, for the user dimension."""
@@ -85,6 +78,19 @@ class SilverStore:
         delivered = table.partitions_of(cleaner.source.read("users"))
         return Outcome(rows_out=table.replace(cleaner.user_snapshots(), delivered))
 
+    def _quarantine(
+        self, table: SourceTable, cleaned: Cleaned, batch: str
+    ) -> tuple[int, int, list[date]]:
+        """Set rejected rows aside. Returns the rows read and rejected, and the first and last day.
+
+        One pass does both. It has no shuffle, so Spark counts a retried task's rows only once.
+        """
+        observation, day = Observation(), _raw_day(table)
+        ends = F.array_compact(F.array(F.min(day), F.max(day)))
+        seen = cleaned.checked.observe(observation, F.count("*").alias("rows"), ends.alias("ends"))
+        rejected = self.lake.set_aside(table.name, only_rejected(seen), batch)
+        return observation.get["rows"], rejected, observation.get["ends"]
+
 
 def set_files_aside(lake: Lake, name: str, files: DataFrame, batch: str) -> None:
     """Quarantine unreadable files of a table, with their content."""

@@ -50,7 +50,8 @@ class Lake:
         return self.table(f"marts/{name}")
 
     def quarantine(self, name: str) -> Table:
-        return Table(self.spark, self.path(f"quarantine/{name}"), QUARANTINE_BATCH, "json")
+        path = self.path(f"quarantine/{name}")
+        return Table(self.spark, path, QUARANTINE_BATCH, "json", rebalance=False)
 
     def set_aside(self, name: str, rejected: DataFrame, batch: str) -> int:
         """Quarantine one batch's rejected rows, in place of those of an earlier attempt.

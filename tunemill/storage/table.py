@@ -30,7 +30,11 @@ SOURCE_VERSION = "source_version"
 
 
 class Table:
-    """A stored table, optionally partitioned by one non-null date, number or plain label."""
+    """A stored table, optionally partitioned by one non-null date, number or plain label.
+
+    With `rebalance`, rows are shuffled by partition before they are written. That gives a small
+    partition one file and spreads a large one over many tasks.
+    """
 
     def __init__(
         self,
@@ -38,11 +42,13 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.file_format = file_format
+        self._rebalance = rebalance
         self._options = JSON_OPTIONS if file_format == "json" else {}
         self._versions = Document(spark, f"{path}/_versions")
 
@@ -126,12 +132,15 @@ class Table:
         measures = [F.count("*").alias("rows")]
         columns = [self.partition_by] if self.partition_by else []
         if columns:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *columns)
+            rows = rows.hint("rebalance", *columns) if self._rebalance else rows
             measures.append(F.collect_set(*columns).alias("partitions"))
-        writer = rows.observe(observation, *measures).write.options(**WRITE_OPTIONS, **self._options)
+            measures.append(F.count_if(F.isnull(*columns)).alias("unplaced"))
+        writer = rows.observe(observation, *measures).write
+        writer = writer.options(**WRITE_OPTIONS, **self._options)
         writer.save(f"{self.path}/write={write_id}", self.file_format, partitionBy=columns)
         seen = observation.get
+        if seen.get("unplaced"):
+            raise ValueError(f"Some rows for {self.path} have no {self.partition_by}")
         partitions = seen.get("partitions", [None]) if seen["rows"] else []
         return seen["rows"], {(write_id, partition) for partition in partitions}
 
