@@ -52,7 +52,8 @@ def user_rates(training: pd.DataFrame, label: str, scored: pd.DataFrame) -> pd.S
 
 def test_estimated_active_users_are_within_five_percent(spark, folder, plays):
     true = exact(folder, "mart_dau_wau_mau").set_index("activity_date").sort_index()
-    found = table(insights.approx_active_users(spark, folder)).set_index("activity_date").sort_index()
+    found = table(insights.approx_active_users(spark, folder))
+    found = found.set_index("activity_date").sort_index()
     assert found.pop("plays").tolist() == plays.groupby(plays.played_at.dt.date).size().tolist()
     assert ((found - true).abs() <= (0.05 * true).clip(lower=2)).all(axis=None)
 
@@ -133,7 +134,8 @@ def test_learned_segments_are_compact(spark, folder, plays):
     assert found.active_days.tolist() == days.nunique().tolist()
     assert found.recency_days.tolist() == (days.max().max() - days.max()).dt.days.tolist()
 
-    points = np.log1p(found[["plays", "active_days", "recency_days"]]).join(found.avg_completion_rate)
+    counts = found[["plays", "active_days", "recency_days"]]
+    points = np.log1p(counts).join(found.avg_completion_rate)
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(found.cluster_no).mean()
     assert centres.index.tolist() == list(range(6))

@@ -42,7 +42,7 @@ def landed(spark, table: str, *contents: str) -> LandedFiles:
 
 def test_a_file_is_readable_only_as_a_whole(spark):
     audit = file_audit(landed(spark, "follows", *FORMS).files)
-    found = {path: (form, n) for path, form, n in rows_of(audit, "file_path", "form", "record_count")}
+    found = {row[0]: row[1:] for row in rows_of(audit, "file_path", "form", "record_count")}
     assert {content: found[f"{n}.json"] for n, content in enumerate(FORMS)} == FORMS
 
 

@@ -47,6 +47,14 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_the_old_rows(ta
     assert rows_of(table.read(), "value") == [(2,), (4,), (6,)]
 
 
+def test_compaction_rewrites_only_scattered_days(table, days):
+    table.append(days((ONE, 4)))
+    before = rows_of(table.read())
+    table.compact(max_writes=1)
+    assert table.changed_since(2) == {ONE} and len(table.read().inputFiles()) == 3
+    assert rows_of(table.read()) == before
+
+
 def test_a_failed_write_changes_nothing(table):
     failing = table.read().withColumn("value", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemill.adhoc import open_plays, open_silver
-from tunemill.days import ALL_DAYS
-from tunemill.gold.aggregates import AGGREGATES
+from tunemill.gold.store import publish_gold
 from tunemill.storage.lake import Lake
 
 
@@ -36,6 +35,6 @@ def gold_daily_ad_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(name: str, silver_rows: DataFrame) -> DataFrame:
-    table = Lake.temporary(silver_rows.sparkSession).gold(name)
-    table.replace(AGGREGATES[name].compute(silver_rows), ALL_DAYS)
-    return table.read()
+    lake = Lake.temporary(silver_rows.sparkSession)
+    publish_gold(lake, name, silver_rows)
+    return lake.gold(name).read()

@@ -43,5 +43,5 @@ def listener_clusters(plays: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         for axis, (mean, deviation) in zip(axes, spreads)
     ]
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=_SEED, tol=1e-2, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    learner = KMeans(k=segments, seed=_SEED, tol=1e-2, maxIter=100, predictionCol="cluster_no")
+    return learner.fit(points).transform(points).drop("features")

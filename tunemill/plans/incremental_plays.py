@@ -57,10 +57,11 @@ class IncrementalPlays:
 
     def _load(self, name: str, extraction: Extraction) -> Outcome:
         days = DayRange(utc_day(extraction.extract_from), utc_day(extraction.extract_to))
+        raw = extraction.select(self._source.read(name, days), "played_at")
         songs = self._source.read("songs")
-        require_songs(songs)
-        cleaned = clean_plays(extraction.select(self._source.read(name, days), "played_at"), songs)
+        require_songs(raw, songs)
+        cleaned = clean_plays(raw, songs)
         rejected = self._lake.set_aside(JOB, cleaned.rejected, f"run_{extraction.run_id}")
         new_plays = not_yet_stored(self.table, cleaned.rows, play_key())
         appended = self.table.append(new_plays.withColumn("run_id", F.lit(extraction.run_id)))
-        return Outcome(appended + rejected, appended, rejected)
+        return Outcome(raw.count(), appended, rejected)

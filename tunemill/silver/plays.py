@@ -28,8 +28,8 @@ class EmptySongCatalog(ValueError):
     """Without songs every play would be rejected, which points to a failed delivery."""
 
 
-def require_songs(raw_songs: DataFrame) -> None:
-    if raw_songs.isEmpty():
+def require_songs(raw: DataFrame, raw_songs: DataFrame) -> None:
+    if raw_songs.isEmpty() and not raw.isEmpty():
         raise EmptySongCatalog("The songs table is empty, so no play can be matched to its song")
 
 

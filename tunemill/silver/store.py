@@ -53,8 +53,8 @@ class SilverStore:
         """
         source_table, table = SOURCE_TABLES[name], self.lake.silver(name)
         days = days if source_table.event_time else ALL_DAYS
-        if name == "play_history" and not cleaner.source.read(name, days).isEmpty():
-            require_songs(cleaner.source.read("songs"))
+        if name == "play_history":
+            require_songs(cleaner.source.read(name, days), cleaner.source.read("songs"))
         unreadable = cleaner.source.unreadable_files(source_table, days)
         if unreadable is not None:
             set_files_aside(self.lake, name, unreadable, days.label)

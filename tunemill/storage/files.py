@@ -9,13 +9,19 @@ from pyspark.sql import SparkSession
 
 # Spark's default JSON time format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-WRITE_OPTIONS = {
-    # A version file or sidecar marks a write as complete, so _SUCCESS files aren't needed.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    # On local or mounted disks, skip the hidden checksum twin of each file: a third of the time.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+
+
+def write_options(spark: SparkSession) -> dict[str, str]:
+    """Leave out _SUCCESS markers and, on local or mounted disks, each file's checksum twin.
+
+    With hundreds of day folders the twins take a third of a write's time. A file system that the
+    cluster has chosen itself is left alone.
+    """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    if spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl") is None:
+        options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+        options["fs.file.impl.disable.cache"] = "true"
+    return options
 
 
 def unique_name() -> str:
@@ -35,6 +41,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder doesn't exist."""
         if not self.exists():
@@ -58,7 +67,7 @@ class Folder:
             stream.write(json.dumps(document, default=str).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def new_temporary_child(self, prefix: str) -> str:
@@ -75,17 +84,28 @@ class Document:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._newest = 0
 
     def revision(self) -> int:
         """The number of the newest revision, 0 before the first."""
-        names = self._folder.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        newest = self._newest
+        # A stream adds revisions all day, so the folder is listed once and then only probed.
+        if not newest and (names := self._folder.names()):
+            newest = int(names[-1].removesuffix(".json"))
+        while newest and self._folder.has(_revision_file(newest + 1)):
+            newest += 1
+        self._newest = newest
+        return newest
 
     def read(self, revision: int | None = None) -> dict:
         revision = self.revision() if revision is None else revision
-        return self._folder.read_json(f"{revision:010d}.json") if revision else {}
+        return self._folder.read_json(_revision_file(revision)) if revision else {}
 
     def save(self, content: dict, based_on: int | None = None) -> None:
         """Add a revision. With `based_on`, fail if another has been added since that one."""
         revision = (self.revision() if based_on is None else based_on) + 1
-        self._folder.create_json(f"{revision:010d}.json", content)
+        self._folder.create_json(_revision_file(revision), content)
+
+
+def _revision_file(revision: int) -> str:
+    return f"{revision:010d}.json"

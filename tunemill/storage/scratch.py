@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.storage.files import WRITE_OPTIONS, Folder
+from tunemill.storage.files import Folder, write_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     As Parquet they also have a known size, so later joins broadcast them only if they are small.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.options(**write_options(spark)).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -12,6 +12,7 @@ Nothing is deleted. `unused_folders` lists what a retention job may remove.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Container, Mapping
 from datetime import date
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunemill.operators.frames import empty_frame
-from tunemill.storage.files import JSON_OPTIONS, WRITE_OPTIONS, Document, unique_name
+from tunemill.storage.files import JSON_OPTIONS, Document, unique_name, write_options
 
 Partition = date | int | str | None
 Piece = tuple[str, Partition]
@@ -58,6 +59,9 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
+    def has_rows(self) -> bool:
+        return bool(self.partitions())
+
     def notes(self) -> dict:
         """Values that jobs saved together with the rows."""
         return self._versions.read().get("notes", {})
@@ -127,6 +131,12 @@ class Table:
         self._versions.save(content, based_on=version)
         return row_count
 
+    def compact(self, max_writes: int = 16) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
+        writes = Counter(partition for _, partition in self._pieces(self._versions.read()))
+        if scattered := {partition for partition, count in writes.items() if count > max_writes}:
+            self.replace(self.read(scattered), scattered)
+
     def _write(self, rows: DataFrame) -> tuple[int, set[Piece]]:
         write_id, observation = unique_name(), Observation()
         measures = [F.count("*").alias("rows")]
@@ -136,7 +146,7 @@ class Table:
             measures.append(F.collect_set(*columns).alias("partitions"))
             measures.append(F.count_if(F.isnull(*columns)).alias("unplaced"))
         writer = rows.observe(observation, *measures).write
-        writer = writer.options(**WRITE_OPTIONS, **self._options)
+        writer = writer.options(**write_options(self.spark), **self._options)
         writer.save(f"{self.path}/write={write_id}", self.file_format, partitionBy=columns)
         seen = observation.get
         if seen.get("unplaced"):

@@ -43,6 +43,7 @@ class StreamJob(ABC):
 
     def __init__(self, lake: Lake):
         self.lake = lake
+        self._tables: list[Table] = []
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Row-by-row work on the `inputs`, done before batches are formed."""
@@ -62,7 +63,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self._take_in_cached)
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", self.lake.path(f"streams/{self.name}/progress"))
             .trigger(**trigger)
             .start()
@@ -72,8 +73,12 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def table(self, name: str, partition_by: str | None = PROCESS_DATE) -> Table:
-        return self.lake.table(f"streams/{self.name}/{name}", partition_by)
+        """Declare one of the job's tables."""
+        self._tables.append(self.lake.table(f"streams/{self.name}/{name}", partition_by))
+        return self._tables[-1]
 
-    def _take_in_cached(self, batch: DataFrame, batch_id: int) -> None:
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.take_in(batch, batch_id)
+        for table in self._tables:
+            table.compact()

@@ -35,7 +35,7 @@ class SilverPlays(StreamJob):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         songs = self._catalog.read("songs")
-        require_songs(songs)
+        require_songs(batch, songs)
         valid = check_plays(batch, songs)
         self.lake.set_aside(self.name, valid.rejected, f"batch_{batch_id}")
         upsert_first(self.plays, with_measures(valid.rows), play_key(), PLAY_ORDER)

@@ -24,6 +24,7 @@ from tunemill.streaming.job import StreamJob
 ATTRIBUTION_SECONDS = 30 * 60
 
 _USER_AND_SONG = ["user_id", "song_id"]
+_ARTIST_AND_USER = ["artist_id", "user_id"]
 
 
 class LikeAttribution(StreamJob):
@@ -76,23 +77,30 @@ class ArtistFollowers(StreamJob):
         set_files_aside(self.lake, self.name, landed.unreadable_files(batch), f"batch_{batch_id}")
         self.lake.set_aside(self.name, follows.rejected, f"batch_{batch_id}")
 
-        pair, version = ["artist_id", "user_id"], self.known_pairs.version()
-        pairs = follows.rows.groupBy(pair).agg(
+        pairs = follows.rows.groupBy(_ARTIST_AND_USER).agg(
             F.min("followed_at").alias("first_followed_at"),
             F.max("followed_at").alias("last_followed_at"),
         )
-        known = self.known_pairs.read_or_empty(pairs.select(pair).schema)
-        gains = pairs.join(known.withColumn("followers", F.lit(0)), pair, "left")
-        with cached(gains.fillna(1, ["followers"])) as gains:
+        version = self.known_pairs.version()
+        with cached(pairs), cached(self._with_gains(pairs)) as gains:
             # The counts are written first and note which pairs they were checked against. If the
             # job stops before the pairs are written too, the repeated batch is not added again.
             if self.counts.notes().get(SOURCE_VERSION) != version:
                 self.counts.replace(self._added_to_counts(gains), notes={SOURCE_VERSION: version})
-            self.known_pairs.append(gains.where(F.col("followers") == 1).select(pair))
+            self.known_pairs.append(gains.where(F.col("followers") == 1).select(_ARTIST_AND_USER))
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _with_gains(self, pairs: DataFrame) -> DataFrame:
+        """Add `followers`: 1 for a new pair and 0 for a known one.
+
+        The semi join lets a small batch filter the known pairs without shuffling them.
+        """
+        stored = self.known_pairs.read_or_empty(pairs.select(_ARTIST_AND_USER).schema)
+        known = stored.join(pairs, _ARTIST_AND_USER, "left_semi").withColumn("followers", F.lit(0))
+        return pairs.join(known, _ARTIST_AND_USER, "left").fillna(1, ["followers"])
+
     def _added_to_counts(self, gains: DataFrame) -> DataFrame:
         rows = union_all([gains, self.counts.read()]) if self.counts.exists() else gains
         return rows.groupBy("artist_id").agg(

@@ -17,7 +17,6 @@ from tunemill.operators.history import merge_versions, with_new_keys
 from tunemill.operators.joins import lookup
 from tunemill.sources.schemas import SNAPSHOT_DATE
 from tunemill.storage.lake import Lake
-from tunemill.storage.table import Table
 
 ReadSilver = Callable[[str], DataFrame]
 
@@ -68,11 +67,13 @@ def load_catalog_dimension(lake: Lake, name: str, silver: ReadSilver) -> int:
     """Append the members that the dimension lacks, marked with the load's number."""
     table, entity = lake.warehouse(name), name.removeprefix("dim_")
     member_id, key = f"{entity}_id", f"{entity}_key"
-    members = catalog_members(name, silver)
-    if table.exists():
-        members = members.join(table.read(), member_id, "left_anti")
+    members, highest_key = catalog_members(name, silver), 0
+    if table.has_rows():
+        stored = table.read()
+        members = members.join(stored, member_id, "left_anti")
+        highest_key = stored.agg(F.max(key)).first()[0]
     load_no = table.notes().get("loads", 0) + 1
-    keyed = with_new_keys(members.sortWithinPartitions(member_id), key, _highest(table, key))
+    keyed = with_new_keys(members.sortWithinPartitions(member_id), key, highest_key)
     return table.append(keyed.withColumn("load_no", F.lit(load_no)), {"loads": load_no})
 
 
@@ -93,13 +94,19 @@ def user_versions(snapshots: DataFrame, stored: DataFrame | None = None) -> Data
 
 
 def load_user_dimension(lake: Lake, snapshots: DataFrame) -> int:
-    """Expire changed versions and insert their successors in one write. Returns the growth."""
+    """Expire changed versions and insert their successors in one write. Returns the growth.
+
+    Snapshots older than the newest stored version have been loaded already, and are not read.
+    """
     table = lake.warehouse("dim_user")
-    stored = table.read() if table.exists() else None
-    rows_before = 0 if stored is None else stored.count()
-    versions = user_versions(snapshots, stored)
-    keyed = with_new_keys(versions, "user_key", _highest(table, "user_key"))
-    return table.replace(keyed) - rows_before
+    if not table.has_rows():
+        return table.replace(with_new_keys(user_versions(snapshots), "user_key", above=0))
+    stored = table.read()
+    rows_before, highest_key, newest = stored.agg(
+        F.count("*"), F.max("user_key"), F.max("effective_date")
+    ).first()
+    versions = user_versions(snapshots.where(F.col(SNAPSHOT_DATE) >= newest), stored)
+    return table.replace(with_new_keys(versions, "user_key", highest_key)) - rows_before
 
 
 def calendar(spark: SparkSession, days: DayRange | None) -> DataFrame:
@@ -120,7 +127,3 @@ def load_date_dimension(lake: Lake, days: DayRange | None) -> int:
     ends = list(stored.agg(F.min("full_date"), F.max("full_date")).first())
     wanted = DayRange.spanning(ends + ([days.first, days.last] if days else []))
     return table.append(calendar(lake.spark, wanted).join(stored, "date_key", "left_anti"))
-
-
-def _highest(table: Table, key: str) -> int:
-    return (table.exists() and table.read().agg(F.max(key)).first()[0]) or 0

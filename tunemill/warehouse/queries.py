@@ -11,10 +11,10 @@ from tunemill.adhoc import PREVIOUS_RUN_TIME, RUN_TIME, open_silver, open_source
 from tunemill.days import DayRange
 from tunemill.functions.times import day_of
 from tunemill.operators.frames import union_all
-from tunemill.parallel import in_parallel
 from tunemill.silver.cleaner import Cleaner
 from tunemill.sources.base import CatalogBefore
 from tunemill.sources.schemas import SNAPSHOT_DATE
+from tunemill.storage.audit import Outcome
 from tunemill.storage.lake import Lake
 from tunemill.storage.scratch import materialize
 from tunemill.warehouse import dimensions
@@ -108,14 +108,19 @@ def _after_two_loads(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def _loaded_fact(spark: SparkSession, data_dir: str, name: str, since: date | None) -> DataFrame:
     lake, silver, fact = Lake.temporary(spark), open_silver(spark, data_dir), FACTS[name]
 
-    def load_dimension(entity: str) -> int:
-        if entity == "user":
-            return dimensions.load_user_dimension(lake, silver.user_snapshots())
-        return dimensions.load_catalog_dimension(lake, f"dim_{entity}", silver.read)
-
-    in_parallel(spark, load_dimension, fact.required + fact.optional)
-    is_plays = fact.silver_table == "play_history"
-    events = silver.plays(with_origin=True) if is_plays else silver.read(fact.silver_table)
-    wanted = DayRange(first=since).covers(F.col(fact.event_time))
-    load_fact(lake, name, materialize(events.where(wanted)))
+    def load_dimension(table: str) -> Outcome:
+        if table == "dim_user":
+            return Outcome(rows_out=dimensions.load_user_dimension(lake, silver.user_snapshots()))
+        return Outcome(rows_out=dimensions.load_catalog_dimension(lake, table, silver.read))
+
+    def load_events(table: str) -> Outcome:
+        is_plays = table == "fact_plays"
+        events = silver.plays(with_origin=True) if is_plays else silver.read(fact.silver_table)
+        wanted = DayRange(first=since).covers(F.col(fact.event_time))
+        return load_fact(lake, table, materialize(events.where(wanted)))
+
+    with lake.audit.start(name) as run:
+        run.for_each("warehouse", [f"dim_{entity}" for entity in fact.entities], load_dimension)
+        run.for_each("warehouse", [name], load_events)
+        run.raise_on_failure()
     return lake.warehouse(name).read()
