@@ -78,8 +78,8 @@ def test_an_upsert_rewrites_only_days_that_change_and_derived_days_follow(spark,
     events, counts = lake.gold("events"), lake.gold("counts")
 
     def take_in(*rows) -> set[date]:
-        batch = frame(spark, "id long, process_date date", list(rows))
-        upsert_first(events, batch, ["id"], ["process_date"])
+        batch = frame(spark, "id long, day date", list(rows))
+        upsert_first(events, batch.withColumn("process_date", F.col("day")), ["id"], ["day"])
         return refresh_changed_days(counts, events, lambda day: day.groupBy("process_date").count())
 
     assert take_in((1, two), (2, three), (2, three)) == {two, three}

@@ -14,6 +14,7 @@ from tunemill.operators.joins import lookup
 from tunemill.storage.scratch import materialize
 
 FOLDS = 5
+_GRID_STEP = 0.05
 _CERTAINTY_MARGIN = 1e-6
 
 
@@ -22,17 +23,20 @@ def fit_probability(
 ) -> Column:
     """Fit the boolean `label`, and return its probability as an expression of the features.
 
-    The probability is never exactly 0 or 1. With `rising`, no feature may lower it. Examples of
-    only one outcome teach nothing about the features, and give the smoothed overall rate.
+    Examples are first counted on a fine grid of the features, so the fit passes over the grid and
+    not over the data. With `rising`, no feature may lower the probability. It is never exactly 0 or
+    1, and examples of only one outcome give the smoothed overall rate.
     """
-    total, positives = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
-    learner = LogisticRegression(regParam=1e-4, tol=1e-5)
+    on_grid = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features)
+    cells = materialize(examples.groupBy(*on_grid, F.col(label).cast("int").alias("label")).count())
+    outcomes = dict(cells.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+    learner = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
     if rising:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0] * len(features)))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = learner.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = learner.fit(assembler.transform(cells))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return F.least(F.greatest(probability, F.lit(_CERTAINTY_MARGIN)), F.lit(1 - _CERTAINTY_MARGIN))

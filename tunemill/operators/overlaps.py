@@ -11,9 +11,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.frames import union_all
 from tunemill.operators.joins import lookup
 from tunemill.operators.ordered import ranked
-from tunemill.operators.ranking import top_per_group
+from tunemill.operators.ranking import keep_first, top_per_group
 from tunemill.storage.scratch import materialize
 
 # A member of more sets than this is common: its sets are never paired with each other directly.
@@ -21,6 +22,7 @@ COMMON_FROM = 200
 # The most rows of one member that a single join key holds; the member is tiled beyond that.
 TILE_ROWS = 500
 _BITMAP_WORDS = 4
+_PAIR = ["a_set_id", "b_set_id"]
 
 
 def similar_sets(
@@ -69,15 +71,15 @@ def similar_sets(
         matches.where(_b_is_smaller())
         .where(F.least("a_later", "b_later") >= spare(shared))
         .where(differing_bits <= total_size - 2 * shared)
-        .groupBy("a_set_id", "b_set_id", "a_size", "b_size")
+        .groupBy(*_PAIR, "a_size", "b_size")
         .count()
         .where(F.col("count") >= shared - spare(shared))
         .drop("count")
     )
     verified = _count_shared(candidates, sets).where(F.col("shared") >= shared)
     return verified.select(
-        F.least("a_set_id", "b_set_id").alias("a"),
-        F.greatest("a_set_id", "b_set_id").alias("b"),
+        F.least(*_PAIR).alias("a"),
+        F.greatest(*_PAIR).alias("b"),
         "shared",
         (F.col("shared") / (total_size - F.col("shared"))).alias("similarity"),
     )
@@ -106,7 +108,7 @@ def top_overlaps(sets: DataFrame, limit: int, common_from: int = COMMON_FROM) ->
     )
     common = entries.where(is_common).select("set_id", "member")
     if not common.isEmpty():
-        pairs = _add_common_members(materialize(pairs), common, limit)
+        pairs = _add_common_members(pairs, common, limit)
     pairs = pairs.where((F.col("a") != F.col("b")) & (F.col("shared") >= 2))
     return top_per_group(pairs, ["a"], [F.desc("shared"), "b"], limit)
 
@@ -130,38 +132,40 @@ def without_twins(sets: DataFrame, twins: DataFrame) -> DataFrame:
 def _add_common_members(pairs: DataFrame, common: DataFrame, limit: int) -> DataFrame:
     """Complete the counts of `pairs`, and add the best pairs that share only common members."""
     classes = materialize(identical_sets(common))
-    class_sets = materialize(without_twins(common, classes))
-    sizes = class_sets.groupBy("set_id").agg(F.count("*").alias("size"))
-    class_pair = ["a_set_id", "b_set_id"]
-
-    def class_of(side: str) -> DataFrame:
-        return classes.toDF(side, f"{side}_set_id")
-
-    # Classes that share two members share one that is the commonest in neither of them.
-    entries = lookup(_rare_first(class_sets), sizes, "set_id")
-    early = entries.where(F.col("place") < F.col("size")).select("set_id", "member", "frequency")
-    pairs = lookup(lookup(pairs, class_of("a"), "a"), class_of("b"), "b")
-    wanted = _join_on_member(early, early).select(class_pair).union(pairs.select(class_pair))
-    wanted = wanted.dropna().distinct()
-    for side in "ab":
-        wanted = lookup(wanted, _prefixed(sizes, side), f"{side}_set_id")
-    # Pairs come in both directions, so each is counted once and then mirrored.
-    is_same = F.col("a_set_id") == F.col("b_set_id")
-    one_way = _count_shared(wanted.where(_b_is_smaller() | is_same), class_sets)
-    one_way = materialize(one_way.select(*class_pair, F.col("shared").alias("common")))
-    overlaps = one_way.union(one_way.where(~is_same).select(*reversed(class_pair), "common"))
+    class_of_a, class_of_b = classes.toDF("a", "a_set_id"), classes.toDF("b", "b_set_id")
+    pairs = materialize(lookup(lookup(pairs, class_of_a, "a"), class_of_b, "b"))
+    overlaps = materialize(
+        _overlaps(without_twins(common, classes), asked=pairs.select(_PAIR).dropna())
+    )
+    completed = lookup(pairs, overlaps, _PAIR).select(
+        "a", "b", (F.col("shared") + F.coalesce("common", F.lit(0))).alias("shared")
+    )
 
     # One more than the limit, since a set is dropped from its own list.
-    leaders = top_per_group(class_of("b"), ["b_set_id"], ["b"], limit + 1).drop("rank")
+    leaders = top_per_group(class_of_b, ["b_set_id"], ["b"], limit + 1).drop("rank")
     offers = lookup(overlaps.where(F.col("common") >= 2), leaders, "b_set_id")
     best = top_per_group(offers, ["a_set_id"], [F.desc("common"), "b"], limit + 1)
-    common_only = lookup(class_of("a"), best, "a_set_id", "inner").select("a", "b", "common")
-    completed = lookup(pairs, overlaps, class_pair).select(
-        "a", "b", (F.col("shared") + F.coalesce("common", F.lit(0))).alias("shared")
-    )
+    common_only = lookup(class_of_a, best, "a_set_id", "inner").select("a", "b", "common")
     return completed.union(common_only).groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
+def _overlaps(sets: DataFrame, asked: DataFrame) -> DataFrame:
+    """The number of members in `common` for the `asked` pairs and all that have two or more.
+
+    Sets that share two members share one besides a's most frequent. That one therefore proposes no
+    pairs, and is only looked up in the pairs found otherwise.
+    """
+    entries = materialize(_with_frequency(sets))
+    most_frequent = keep_first(entries, ["set_id"], [F.desc("frequency")]).drop("frequency")
+    others = entries.join(most_frequent, ["set_id", "member"], "left_anti")
+    matches = _join_on_member(others, entries).select(*_PAIR, "a_member")
+    counted = union_all([matches, asked]).groupBy(_PAIR).agg(F.count("a_member").alias("common"))
+    left_out = most_frequent.withColumnRenamed("set_id", "a_set_id")
+    in_b = entries.select(F.col("set_id").alias("b_set_id"), "member", F.lit(1).alias("in_b"))
+    checked = lookup(counted, left_out, "a_set_id").join(in_b, ["b_set_id", "member"], "left")
+    return checked.select(*_PAIR, (F.col("common") + F.coalesce("in_b", F.lit(0))).alias("common"))
+
+
 def _with_frequency(sets: DataFrame) -> DataFrame:
     return lookup(sets, sets.groupBy("member").agg(F.count("*").alias("frequency")), "member")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.frames import cached, union_all
 from tunemill.operators.joins import Key, with_keys, without_keys
-from tunemill.operators.ranking import Order, keep_first, top_per_group
+from tunemill.operators.ranking import keep_first, top_per_group
 from tunemill.storage.table import SOURCE_VERSION, Table
 
 
@@ -38,13 +38,14 @@ def append_distinct(table: Table, batch: DataFrame) -> int:
     return table.append(without_keys(batch.distinct(), stored, batch.columns))
 
 
-def upsert_first(table: Table, batch: DataFrame, key: Key, order: Order) -> None:
+def upsert_first(table: Table, batch: DataFrame, key: Key, order: Sequence[str]) -> None:
     """Keep in a partitioned table the first row by `order` of each key, whenever it arrives.
 
-    New keys are appended. A partition is rewritten only if one of its rows was displaced.
+    New keys are appended. A partition is rewritten only if one of its rows was displaced. The key
+    starts with the name of an id, and may otherwise use only the columns in `order`.
     """
     incoming = keep_first(batch, key, order)
-    if not table.exists():
+    if not table.has_rows():
         table.append(incoming)
         return
     with cached(incoming), cached(_changes(table, incoming, key, order)) as changes:
@@ -55,13 +56,16 @@ def upsert_first(table: Table, batch: DataFrame, key: Key, order: Order) -> None
         table.replace(remaining.unionByName(winners), rewritten)
 
 
-def _changes(table: Table, incoming: DataFrame, key: Key, order: Order) -> DataFrame:
+def _changes(table: Table, incoming: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """The incoming rows that come first for their key, and the stored rows that they displace."""
-    rivals = with_keys(in_id_range(table.read(), incoming, key[0]), incoming, key)
+    stored = in_id_range(table.read(), incoming, key[0]).select(key[0], *order, table.partition_by)
     contenders = union_all(
-        [rivals.withColumn("_is_new", F.lit(False)), incoming.withColumn("_is_new", F.lit(True))]
+        [
+            incoming.withColumn("_is_new", F.lit(True)),
+            with_keys(stored, incoming, key).withColumn("_is_new", F.lit(False)),
+        ]
     )
-    placed = top_per_group(contenders, key, [*order, *incoming.columns, "_is_new"], 2, "_place")
+    placed = top_per_group(contenders, key, [*order, "_is_new"], 2, "_place")
     return placed.where(F.col("_is_new") == (F.col("_place") == 1))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.days import PROCESS_DATE, DayRange, utc_day
-from tunemill.operators.upserts import not_yet_stored
+from tunemill.operators.joins import without_keys
+from tunemill.operators.upserts import in_id_range
 from tunemill.silver.plays import clean_plays, play_key, require_songs
 from tunemill.sources.base import Source
 from tunemill.sources.bronze import Extraction
@@ -62,6 +63,7 @@ class IncrementalPlays:
         require_songs(raw, songs)
         cleaned = clean_plays(raw, songs)
         rejected = self._lake.set_aside(JOB, cleaned.rejected, f"run_{extraction.run_id}")
-        new_plays = not_yet_stored(self.table, cleaned.rows, play_key())
+        stored = in_id_range(self.table.read_or_empty(cleaned.rows.schema), raw, "play_id")
+        new_plays = without_keys(cleaned.rows, stored, play_key())
         appended = self.table.append(new_plays.withColumn("run_id", F.lit(extraction.run_id)))
         return Outcome(raw.count(), appended, rejected)

@@ -59,6 +59,7 @@ def clean_user_profiles(raw: DataFrame, run_time: datetime) -> Cleaned:
 
 
 def clean_subscriptions(raw: DataFrame, run_time: datetime) -> Cleaned:
+    """The last created version of each subscription. It needs a start, but may have no end."""
     checked, accepted = validate(
         raw,
         positive("subscription_id", "user_id") & has_text("plan") & F.col("start_date").isNotNull(),

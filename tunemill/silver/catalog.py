@@ -18,6 +18,7 @@ from tunemill.silver.checks import Cleaned, validate
 
 
 def clean_songs(raw: DataFrame) -> Cleaned:
+    """The newest playable version of each song: one with a title, artist, length and file."""
     checked, accepted = validate(
         raw,
         positive("song_id", "artist_id")
@@ -46,6 +47,7 @@ def clean_songs(raw: DataFrame) -> Cleaned:
 
 
 def clean_artists(raw: DataFrame) -> Cleaned:
+    """The newest named version of each artist. Different artists may share a name."""
     checked, accepted = validate(raw, positive("artist_id") & has_text("name"))
     artists = accepted.select(
         "artist_id",
@@ -59,6 +61,7 @@ def clean_artists(raw: DataFrame) -> Cleaned:
 
 
 def clean_albums(raw: DataFrame) -> Cleaned:
+    """The newest version of each album that has a title and an artist."""
     checked, accepted = validate(raw, positive("album_id", "artist_id") & has_text("title"))
     albums = accepted.select(
         "album_id",
@@ -90,11 +93,13 @@ def clean_genres(raw: DataFrame, run_time: datetime) -> Cleaned:
 
 
 def clean_song_genres(raw: DataFrame) -> Cleaned:
+    """The distinct links between a song and a genre."""
     checked, accepted = validate(raw, positive("song_id", "genre_id"))
     return Cleaned(checked, accepted.select("song_id", "genre_id").distinct())
 
 
 def clean_ads(raw: DataFrame, run_time: datetime) -> Cleaned:
+    """The last created version of each ad. An undated one counts as created at `run_time`."""
     checked, accepted = validate(raw, positive("ad_id") & has_text("title"))
     ads = accepted.select(
         "ad_id",
@@ -108,6 +113,7 @@ def clean_ads(raw: DataFrame, run_time: datetime) -> Cleaned:
 
 
 def clean_playlists(raw: DataFrame) -> Cleaned:
+    """The newest version of each playlist, private unless marked. Totals stay as delivered."""
     checked, accepted = validate(raw, positive("playlist_id", "user_id") & has_text("name"))
     playlists = accepted.select(
         "playlist_id",

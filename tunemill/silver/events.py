@@ -18,6 +18,7 @@ IMPRESSION_ORDER = ("shown_at", "ad_id", "user_id", "is_clicked")
 
 
 def clean_payments(raw: DataFrame) -> Cleaned:
+    """One row per payment. Without a currency it is in VND, and without a status successful."""
     checked, accepted = validate(
         raw,
         positive("payment_id", "user_id", "duration_days")
@@ -58,17 +59,20 @@ def check_ad_impressions(raw: DataFrame) -> Cleaned:
 
 
 def clean_ad_impressions(raw: DataFrame) -> Cleaned:
+    """One row per impression. Where copies differ only in the click, it counts as unclicked."""
     valid = check_ad_impressions(raw)
     impressions = keep_first(valid.rows, IMPRESSION_KEY, IMPRESSION_ORDER)
     return Cleaned(valid.checked, impressions, [IMPRESSION_KEY])
 
 
 def clean_likes(raw: DataFrame) -> Cleaned:
+    """Each user's first like of a song, even if it was sent again under another id."""
     has_time = F.col("liked_at").isNotNull()
     return _first_reactions(raw, "likes", "like_id", "song_id", has_time)
 
 
 def clean_follows(raw: DataFrame) -> Cleaned:
+    """Each user's first follow of an artist, even if it was sent again under another id."""
     return _first_reactions(raw, "follows", "follow_id", "artist_id", _has_follow_time(raw))
 
 

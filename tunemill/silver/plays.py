@@ -103,6 +103,7 @@ def distinct_plays(accepted: DataFrame, with_origin: bool = True) -> DataFrame:
 
 
 def clean_plays(raw: DataFrame, raw_songs: DataFrame) -> Cleaned:
+    """One row per accepted play, with its song's data, measures and session id."""
     valid = check_plays(raw, raw_songs)
     # A row that lost its play_id to another still shows that its user was listening.
     plays = with_session_ids(distinct_plays(valid.rows), activity=valid.rows)

@@ -108,6 +108,6 @@ def _not_stored_on_other_days(cleaned: Cleaned, table: Table, days: DayRange) ->
     rows = cleaned.rows
     other_days = {day for day in table.partitions() if day is not None and day not in days}
     for key in cleaned.keys if other_days else ():
-        stored = in_id_range(table.read(other_days), cleaned.rows, key[0])
+        stored = in_id_range(table.read(other_days), cleaned.checked, key[0])
         rows = without_keys(rows, stored, key)
     return rows

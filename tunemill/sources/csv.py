@@ -25,4 +25,6 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.options(multiLine="true", **_DIALECT).csv(folder, schema, mode="FAILFAST")
+    # With the default nullValue, quoted empty text would be read as null too.
+    reader = spark.read.options(multiLine="true", nullValue="\0", mode="FAILFAST", **_DIALECT)
+    return reader.csv(folder, schema)
