@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -43,3 +44,14 @@ def test_a_stream_catches_up_and_stops(lake, run, odd_dir, tmp_path):
 def test_a_missing_source_is_explained(run):
     with pytest.raises(SystemExit, match="--source"):
         run("etl")
+
+
+def test_conflicting_options_are_refused(run, capsys):
+    with pytest.raises(SystemExit):
+        run("gold", "--day", "2025-03-01", "--since", "2025-01-01")
+    assert "not allowed with" in capsys.readouterr().err
+
+
+def test_a_mistyped_lake_is_not_created(run, lake, caplog):
+    assert run("marts") == 1
+    assert "no lake" in caplog.text and not Path(lake.root).exists()

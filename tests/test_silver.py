@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -119,7 +120,7 @@ def test_genres_may_name_their_id_either_way(spark, id_column):
 def test_publishing_a_day_replaces_that_day_and_its_quarantine_only(silver, lake):
     store, second = SilverStore(lake), DayRange.single(date(2025, 3, 2))
     store.publish(silver(payments=[payment(1, "2025-03-01"), payment(2, "2025-03-02")]), "payments")
-    assert data_files(lake.quarantine("payments").path) == []
+    assert not any(path.is_file() for path in Path(lake.quarantine("payments").path).rglob("*"))
 
     redelivered = [
         payment(1, "2025-03-02"),
@@ -135,6 +136,8 @@ def test_publishing_a_day_replaces_that_day_and_its_quarantine_only(silver, lake
         (3, date(2025, 3, 2)),
     ]
     assert rows_of(lake.quarantine("payments").read(), "payment_id") == [(4,)]
+    store.publish(silver(payments=[payment(4, "2025-03-02")]), "payments", second)
+    assert lake.quarantine("payments").read().isEmpty()
 
 
 def test_an_empty_delivery_leaves_the_stored_table(silver, lake):

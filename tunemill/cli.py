@@ -25,11 +25,12 @@ from tunemill.plans.warehouse_load import load_warehouse
 from tunemill.session import build_session
 from tunemill.silver.store import SilverStore
 from tunemill.sources.base import Source
-from tunemill.sources.bronze import Bronze
+from tunemill.sources.bronze import Bronze, StartBeforeWatermark
 from tunemill.sources.database import Database, DatabaseSource
 from tunemill.sources.landed import LandedFiles, read_landing_folder
 from tunemill.sources.parquet import ParquetSource
 from tunemill.storage.audit import Run, RunFailed
+from tunemill.storage.files import Folder
 from tunemill.storage.lake import Lake
 from tunemill.streaming.ads import DailyAdStats
 from tunemill.streaming.job import read_stream
@@ -151,19 +152,20 @@ def run_audit(lake: Lake, args: Arguments) -> None:
     records.orderBy(F.desc("started_at")).show(args.last, truncate=60)
 
 
-_COMMANDS: dict[Callable[[Lake, Arguments], Run | None], Sequence[str]] = {
-    run_etl: (*_SOURCE, "--start", "--reset", "--no-json"),
-    run_extract: (*_SOURCE, "--start", "--reset"),
-    run_silver: (*_SOURCE, "--start", *_DAYS, "--no-json"),
-    run_gold: (*_DAYS, "--no-json"),
-    run_warehouse: ("--since",),
-    run_marts: (),
-    run_plays: (*_SOURCE, "--start"),
-    run_upkeep: (),
-    run_publish: ("--database",),
-    run_export: ("--to",),
-    run_stream: ("name", "--deliveries", "--every", *_SOURCE),
-    run_audit: ("--steps", "--last"),
+# A tuple within a command's options holds alternatives, of which only one may be given.
+_COMMANDS: dict[Callable[[Lake, Arguments], Run | None], list] = {
+    run_etl: [_SOURCE, "--start", "--reset", "--no-json"],
+    run_extract: [_SOURCE, "--start", "--reset"],
+    run_silver: [_SOURCE, "--start", _DAYS, "--no-json"],
+    run_gold: [_DAYS, "--no-json"],
+    run_warehouse: ["--since"],
+    run_marts: [],
+    run_plays: [_SOURCE, "--start"],
+    run_upkeep: [],
+    run_publish: ["--database"],
+    run_export: ["--to"],
+    run_stream: ["name", "--deliveries", "--every", _SOURCE],
+    run_audit: ["--steps", "--last"],
 }
 
 
@@ -171,9 +173,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tunemill").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        run = args.command(Lake(build_session(), args.lake), args)
-    except RunFailed as failure:
+        if _SOURCE not in _COMMANDS[args.command] and not Folder(spark, args.lake).exists():
+            raise FileNotFoundError(f"There is no lake at {args.lake}")
+        run = args.command(Lake(spark, args.lake), args)
+    except (RunFailed, FileNotFoundError, StartBeforeWatermark) as failure:
         log.error("%s", failure)
         return 1
     return 0 if run is None or run.status == "success" else 1
@@ -186,7 +191,12 @@ def _parser() -> argparse.ArgumentParser:
         name = command.__name__.removeprefix("run_")
         arguments = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in ("--lake", *options, "--triggered-by"):
-            arguments.add_argument(option, **_OPTIONS[option])
+            if isinstance(option, str):
+                arguments.add_argument(option, **_OPTIONS[option])
+            else:
+                alternatives = arguments.add_mutually_exclusive_group()
+                for alternative in option:
+                    alternatives.add_argument(alternative, **_OPTIONS[alternative])
         arguments.set_defaults(command=command, start=datetime.now(timezone.utc))
     return parser
 

@@ -62,7 +62,8 @@ class IncrementalPlays:
         songs = self._source.read("songs")
         require_songs(raw, songs)
         cleaned = clean_plays(raw, songs)
-        rejected = self._lake.set_aside(JOB, cleaned.rejected, f"run_{extraction.run_id}")
+        quarantine = self._lake.quarantine(JOB)
+        rejected = quarantine.set_aside(cleaned.rejected, f"run_{extraction.run_id}")
         stored = in_id_range(self.table.read_or_empty(cleaned.rows.schema), raw, "play_id")
         new_plays = without_keys(cleaned.rows, stored, play_key())
         appended = self.table.append(new_plays.withColumn("run_id", F.lit(extraction.run_id)))

@@ -11,7 +11,7 @@ from tunemill.operators.frames import union_all
 from tunemill.silver.checks import REJECT_REASON
 from tunemill.silver.store import SilverStore
 from tunemill.sources.schemas import SOURCE_TABLES
-from tunemill.storage.lake import QUARANTINE_BATCH, Lake
+from tunemill.storage.lake import Lake
 
 
 def silver_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def silver_playlist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that fail validation or the song lookup, as the quarantine holds them."""
-    lake = Lake.temporary(spark)
+    quarantine = Lake.temporary(spark).quarantine("play_history")
     rejected = open_silver(spark, data_dir).clean("play_history").rejected
-    lake.set_aside("play_history", rejected, ALL_DAYS.label)
-    return lake.quarantine("play_history").read().drop(QUARANTINE_BATCH)
+    quarantine.set_aside(rejected, ALL_DAYS.label)
+    return quarantine.read_or_empty(rejected.schema).select(rejected.columns)
 
 
 def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,9 @@ class SilverStore:
 
     def publish_user_snapshots(self, cleaner: Cleaner) -> Outcome:
         """Store the source's user snapshots beside the earlier ones, for the user dimension."""
-        table = self.lake.silver(USER_SNAPSHOTS)
-        delivered = table.partitions_of(cleaner.source.read("users"))
-        return Outcome(rows_out=table.replace(cleaner.user_snapshots(), delivered))
+        table, raw = self.lake.silver(USER_SNAPSHOTS), cleaner.source.read("users")
+        delivered = dict(raw.groupBy(SNAPSHOT_DATE).count().collect())
+        return Outcome(sum(delivered.values()), table.replace(cleaner.user_snapshots(), delivered))
 
     def _quarantine(
         self, table: SourceTable, cleaned: Cleaned, batch: str
@@ -88,13 +88,14 @@ class SilverStore:
         observation, day = Observation(), _raw_day(table)
         ends = F.array_compact(F.array(F.min(day), F.max(day)))
         seen = cleaned.checked.observe(observation, F.count("*").alias("rows"), ends.alias("ends"))
-        rejected = self.lake.set_aside(table.name, only_rejected(seen), batch)
+        rejected = self.lake.quarantine(table.name).set_aside(only_rejected(seen), batch)
         return observation.get["rows"], rejected, observation.get["ends"]
 
 
 def set_files_aside(lake: Lake, name: str, files: DataFrame, batch: str) -> None:
     """Quarantine unreadable files of a table, with their content."""
-    lake.set_aside(f"{name}_files", files.withColumn(REJECT_REASON, F.lit(UNREADABLE_FILE)), batch)
+    with_reason = files.withColumn(REJECT_REASON, F.lit(UNREADABLE_FILE))
+    lake.quarantine(f"{name}_files").set_aside(with_reason, batch)
 
 
 def _raw_day(table: SourceTable) -> Column:

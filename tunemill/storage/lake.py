@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tunemill.days import PROCESS_DATE
 from tunemill.sources.schemas import EVENT_TABLES, SNAPSHOT_DATE
 from tunemill.storage.audit import AuditLog
+from tunemill.storage.quarantine import Quarantine
 from tunemill.storage.scratch import scratch_folder
 from tunemill.storage.state import SavedState
 from tunemill.storage.table import SOURCE_VERSION, Table
 
-QUARANTINE_BATCH = "batch"
 USER_SNAPSHOTS = "user_snapshots"
 _SILVER_PARTITIONS = {**dict.fromkeys(EVENT_TABLES, PROCESS_DATE), USER_SNAPSHOTS: SNAPSHOT_DATE}
 
@@ -49,17 +48,8 @@ class Lake:
     def mart(self, name: str) -> Table:
         return self.table(f"marts/{name}")
 
-    def quarantine(self, name: str) -> Table:
-        path = self.path(f"quarantine/{name}")
-        return Table(self.spark, path, QUARANTINE_BATCH, "json", rebalance=False)
-
-    def set_aside(self, name: str, rejected: DataFrame, batch: str) -> int:
-        """Quarantine one batch's rejected rows, in place of those of an earlier attempt.
-
-        Returns their number. No data file is written if there are none.
-        """
-        labelled = rejected.withColumn(QUARANTINE_BATCH, F.lit(batch))
-        return self.quarantine(name).replace(labelled, [batch])
+    def quarantine(self, name: str) -> Quarantine:
+        return Quarantine(self.spark, self.path(f"quarantine/{name}"))
 
 
 def json_mirror(table: Table) -> Table:

@@ -31,11 +31,7 @@ SOURCE_VERSION = "source_version"
 
 
 class Table:
-    """A stored table, optionally partitioned by one non-null date, number or plain label.
-
-    With `rebalance`, rows are shuffled by partition before they are written. That gives a small
-    partition one file and spreads a large one over many tasks.
-    """
+    """A stored table, optionally partitioned by one non-null date, number or plain label."""
 
     def __init__(
         self,
@@ -43,13 +39,11 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
-        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.file_format = file_format
-        self._rebalance = rebalance
         self._options = JSON_OPTIONS if file_format == "json" else {}
         self._versions = Document(spark, f"{path}/_versions")
 
@@ -128,7 +122,7 @@ class Table:
             "pieces": sorted(kept | written),
             "notes": {**current.get("notes", {}), **(notes or {})},
         }
-        self._versions.save(content, based_on=version)
+        self._commit(content, version)
         return row_count
 
     def compact(self, max_writes: int = 16) -> None:
@@ -137,12 +131,19 @@ class Table:
         if scattered := {partition for partition, count in writes.items() if count > max_writes}:
             self.replace(self.read(scattered), scattered)
 
+    def _commit(self, content: dict, based_on: int) -> None:
+        self._versions.save(content, based_on)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", self.partition_by)
+
     def _write(self, rows: DataFrame) -> tuple[int, set[Piece]]:
         write_id, observation = unique_name(), Observation()
         measures = [F.count("*").alias("rows")]
         columns = [self.partition_by] if self.partition_by else []
         if columns:
-            rows = rows.hint("rebalance", *columns) if self._rebalance else rows
+            rows = self._arranged(rows)
             measures.append(F.collect_set(*columns).alias("partitions"))
             measures.append(F.count_if(F.isnull(*columns)).alias("unplaced"))
         writer = rows.observe(observation, *measures).write

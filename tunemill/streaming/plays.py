@@ -37,7 +37,7 @@ class SilverPlays(StreamJob):
         songs = self._catalog.read("songs")
         require_songs(batch, songs)
         valid = check_plays(batch, songs)
-        self.lake.set_aside(self.name, valid.rejected, f"batch_{batch_id}")
+        self.lake.quarantine(self.name).set_aside(valid.rejected, f"batch_{batch_id}")
         upsert_first(self.plays, with_measures(valid.rows), play_key(), PLAY_ORDER)
 
     def result(self) -> DataFrame:

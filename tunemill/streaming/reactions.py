@@ -75,7 +75,7 @@ class ArtistFollowers(StreamJob):
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         follows = check_follows(landed.records(batch, SOURCE_TABLES["follows"]))
         set_files_aside(self.lake, self.name, landed.unreadable_files(batch), f"batch_{batch_id}")
-        self.lake.set_aside(self.name, follows.rejected, f"batch_{batch_id}")
+        self.lake.quarantine(self.name).set_aside(follows.rejected, f"batch_{batch_id}")
 
         pairs = follows.rows.groupBy(_ARTIST_AND_USER).agg(
             F.min("followed_at").alias("first_followed_at"),
