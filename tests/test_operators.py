@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tunemill.operators import graphs, overlaps
+from tunemill.operators import graphs, overlaps, upserts
 from tunemill.operators.ordered import ranked, sliced, with_earlier_max, with_running_sum
 from tunemill.operators.ranking import keep_newest
 from tunemill.operators.upserts import refresh_changed_days, upsert_first
@@ -73,6 +73,17 @@ def test_running_values_continue_across_slices(spark, settings):
     assert rows_of(result, "id", "sum", "max") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_limit", "kept"),
+    [(10, [*range(5, 1024), *range(87 * 1024, 90_001)]), (1, range(5, 90_001))],
+)
+def test_only_stored_ids_near_the_batchs_are_candidates(spark, monkeypatch, broadcast_limit, kept):
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_BLOCKS", broadcast_limit)
+    batch = frame(spark, "id long", [(5,), (90_000,), (None,)])
+    candidates = upserts.near_ids(spark.range(100_000).union(batch).distinct(), batch, "id")
+    assert [row_id for (row_id,) in rows_of(candidates)] == [None, *kept]
+
+
 def test_an_upsert_rewrites_only_days_that_change_and_derived_days_follow(spark, lake):
     one, two, three = (date(2025, 3, day) for day in (1, 2, 3))
     events, counts = lake.gold("events"), lake.gold("counts")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.frames import union_all
-from tunemill.operators.joins import lookup
+from tunemill.operators.joins import splittable
 
 
 def with_new_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
@@ -55,11 +55,11 @@ def as_of(
     rows: DataFrame, versions: DataFrame, member: str, day: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add `columns` from the member's version in force on `day`; null if there is none."""
-    history = versions.select(
+    history = splittable(versions, [member]).select(
         F.col(member).alias("_member"), "effective_date", "expiry_date", *columns
     )
     in_force = [
         F.col(member) == F.col("_member"),
         F.col(day).between(F.col("effective_date"), F.coalesce("expiry_date", day)),
     ]
-    return lookup(rows, history, in_force).select(*rows.columns, *columns)
+    return rows.join(history, in_force, "left").select(*rows.columns, *columns)

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 Key = Sequence[Column | str]
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | list[Column], how: str = "left"
-) -> DataFrame:
-    """Join `rows` to a table that has one row, or a few, per key.
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a table that has one row or a few per key."""
+    return rows.join(splittable(table, [on] if isinstance(on, str) else on), on, how)
+
+
+def splittable(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, with Spark no longer knowing that they are partitioned by `key`.
 
     Adaptive execution splits a skewed join only if both sides come straight from the join's own
-    shuffle. A table that was just grouped by the key would skip that shuffle and leave the hot key
-    in one task, so its partitioning is discarded first.
+    shuffle. A table that was just grouped by the key would skip that shuffle, and so leave the
+    other side's hot key in one task.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return table.withColumns({name: F.greatest(name, name) for name in key})
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:

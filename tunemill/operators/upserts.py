@@ -13,21 +13,31 @@ from tunemill.operators.joins import Key, with_keys, without_keys
 from tunemill.operators.ranking import keep_first, top_per_group
 from tunemill.storage.table import SOURCE_VERSION, Table
 
+_ID_BLOCK_BITS = 10
+MAX_BROADCAST_BLOCKS = 2_000_000
 
-def in_id_range(stored: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The stored rows whose id is null or within the batch's range of ids.
 
-    Ids grow with time, so Parquet's statistics let the scan skip most of the history.
+def near_ids(stored: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The stored rows that could share an id with the batch, found without shuffling the history.
+
+    Ids grow with time, so the batch's range of ids lets the scan skip most files. A few old ids can
+    stretch that range, so stored rows are also matched against the batch's blocks of 1024 ids, as
+    long as those are few enough to broadcast.
     """
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return stored.where(F.col(id_column).between(lowest, highest) | F.col(id_column).isNull())
+    row_id, block = F.col(id_column), F.shiftright(id_column, _ID_BLOCK_BITS)
+    low, high, blocks = batch.agg(F.min(row_id), F.max(row_id), F.count_distinct(block)).first()
+    in_range = stored.where(row_id.between(low, high) | row_id.isNull())
+    if blocks > MAX_BROADCAST_BLOCKS:
+        return in_range
+    used = F.broadcast(batch.select(block.alias("_block")).distinct())
+    return in_range.join(used, block.eqNullSafe(F.col("_block")), "left_semi")
 
 
 def not_yet_stored(table: Table, batch: DataFrame, key: Key) -> DataFrame:
     """The batch's rows whose key the table lacks. The key starts with the name of an id."""
     if not table.exists():
         return batch
-    return without_keys(batch, in_id_range(table.read(), batch, key[0]), key)
+    return without_keys(batch, near_ids(table.read(), batch, key[0]), key)
 
 
 def append_distinct(table: Table, batch: DataFrame) -> int:
@@ -58,7 +68,7 @@ def upsert_first(table: Table, batch: DataFrame, key: Key, order: Sequence[str])
 
 def _changes(table: Table, incoming: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """The incoming rows that come first for their key, and the stored rows that they displace."""
-    stored = in_id_range(table.read(), incoming, key[0]).select(key[0], *order, table.partition_by)
+    stored = near_ids(table.read(), incoming, key[0]).select(key[0], *order, table.partition_by)
     contenders = union_all(
         [
             incoming.withColumn("_is_new", F.lit(True)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill.days import PROCESS_DATE, DayRange, utc_day
 from tunemill.operators.joins import without_keys
-from tunemill.operators.upserts import in_id_range
+from tunemill.operators.upserts import near_ids
 from tunemill.silver.plays import clean_plays, play_key, require_songs
 from tunemill.sources.base import Source
 from tunemill.sources.bronze import Extraction
@@ -64,7 +64,7 @@ class IncrementalPlays:
         cleaned = clean_plays(raw, songs)
         quarantine = self._lake.quarantine(JOB)
         rejected = quarantine.set_aside(cleaned.rejected, f"run_{extraction.run_id}")
-        stored = in_id_range(self.table.read_or_empty(cleaned.rows.schema), raw, "play_id")
+        stored = near_ids(self.table.read_or_empty(cleaned.rows.schema), raw, "play_id")
         new_plays = without_keys(cleaned.rows, stored, play_key())
         appended = self.table.append(new_plays.withColumn("run_id", F.lit(extraction.run_id)))
         return Outcome(raw.count(), appended, rejected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunemill.days import ALL_DAYS, DayRange
 from tunemill.functions.times import day_of
 from tunemill.operators.joins import without_keys
-from tunemill.operators.upserts import in_id_range
+from tunemill.operators.upserts import near_ids
 from tunemill.silver.checks import REJECT_REASON, Cleaned, only_rejected
 from tunemill.silver.cleaner import Cleaner
 from tunemill.silver.plays import require_songs
@@ -109,6 +109,6 @@ def _not_stored_on_other_days(cleaned: Cleaned, table: Table, days: DayRange) ->
     rows = cleaned.rows
     other_days = {day for day in table.partitions() if day is not None and day not in days}
     for key in cleaned.keys if other_days else ():
-        stored = in_id_range(table.read(other_days), cleaned.checked, key[0])
+        stored = near_ids(table.read(other_days), cleaned.checked, key[0])
         rows = without_keys(rows, stored, key)
     return rows
