@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -96,6 +96,15 @@ def test_a_failed_extraction_keeps_the_watermark_and_is_repeated_under_its_id(la
     assert rows_of(lake.audit.runs(), "run_id", "status") == [(1, "success")]
 
 
+def test_a_lookback_recovers_late_events_and_reopens_their_days(lake, source):
+    extract(lake, source, FIRST)
+    lake.state.update(load_since=TWO)
+    source.tables["play_history"] = [*PLAYS, play(7, "2025-03-01 20:00"), play(8, "2025-03-01")]
+    extract(lake, source, SECOND, lookback=timedelta(days=1))
+    assert landed_play_ids(lake) == [None, 1, 1, 2, 2, 3, 7]
+    assert lake.state.read() == Progress(2, SECOND, ONE)
+
+
 def test_a_live_user_table_becomes_the_snapshot_of_the_runs_day(spark, lake):
     extract(lake, RowSource(spark, users=[user(1, snapshot=None)]), FIRST)
     assert rows_of(Bronze(lake).read("users"), "user_id", "snapshot_date") == [(1, TWO)]

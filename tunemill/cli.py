@@ -6,7 +6,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,7 @@ _OPTIONS = {
     "--landing": {"help": "a folder of JSON files landed by another system, instead of --source"},
     "--start": {"type": utc, "help": "the run's time, UTC unless it has an offset (default: now)"},
     "--reset": {"action": "store_true", "help": "forget the watermark and extract everything"},
+    "--lookback-days": {"type": int, "default": 0, "help": "re-read these days for late events"},
     "--day": {"type": date.fromisoformat, "help": "process only this day"},
     "--since": {"type": date.fromisoformat, "help": "process this day and all later ones"},
     "--no-json": {"action": "store_false", "dest": "mirrors", "help": "skip the JSON mirrors"},
@@ -80,13 +81,12 @@ Arguments = argparse.Namespace
 def run_etl(lake: Lake, args: Arguments) -> Run:
     """Run all five stages."""
     source = _required_source(lake.spark, args)
-    return full_etl(lake, source, args.start, args.reset, args.mirrors, args.triggered_by)
+    return full_etl(lake, source, args.start, json_mirrors=args.mirrors, **_extraction(args))
 
 
 def run_extract(lake: Lake, args: Arguments) -> Run:
     """Land new events and the catalog in the bronze layer."""
-    source = _required_source(lake.spark, args)
-    return extract(lake, source, args.start, args.reset, triggered_by=args.triggered_by)
+    return extract(lake, _required_source(lake.spark, args), args.start, **_extraction(args))
 
 
 def run_silver(lake: Lake, args: Arguments) -> Run:
@@ -154,8 +154,8 @@ def run_audit(lake: Lake, args: Arguments) -> None:
 
 # A tuple within a command's options holds alternatives, of which only one may be given.
 _COMMANDS: dict[Callable[[Lake, Arguments], Run | None], list] = {
-    run_etl: [_SOURCE, "--start", "--reset", "--no-json"],
-    run_extract: [_SOURCE, "--start", "--reset"],
+    run_etl: [_SOURCE, "--start", "--reset", "--lookback-days", "--no-json"],
+    run_extract: [_SOURCE, "--start", "--reset", "--lookback-days"],
     run_silver: [_SOURCE, "--start", _DAYS, "--no-json"],
     run_gold: [_DAYS, "--no-json"],
     run_warehouse: ["--since"],
@@ -220,5 +220,10 @@ def _database(spark: SparkSession, url: str) -> Database:
     return Database(spark, url, given)
 
 
+def _extraction(args: Arguments) -> dict:
+    lookback = timedelta(days=args.lookback_days)
+    return {"reset": args.reset, "lookback": lookback, "triggered_by": args.triggered_by}
+
+
 def _days(args: Arguments) -> DayRange:
     return DayRange.single(args.day) if args.day else DayRange(first=args.since)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.days import PROCESS_DATE, DayRange, utc_day
+from tunemill.days import PROCESS_DATE
 from tunemill.operators.joins import without_keys
 from tunemill.operators.upserts import near_ids
 from tunemill.silver.plays import clean_plays, play_key, require_songs
@@ -44,7 +44,7 @@ class IncrementalPlays:
 
     def append(self, run: Run, until: datetime) -> None:
         """Store the run's new plays, leaving the watermark where it is."""
-        extraction = Extraction(run.run_id, self.state.read().next_extract_from, until)
+        extraction = Extraction.following(self.state.read(), until)
         run.for_each("silver", ["play_history"], lambda name: self._load(name, extraction))
         run.raise_on_failure()
 
@@ -57,8 +57,7 @@ class IncrementalPlays:
         )
 
     def _load(self, name: str, extraction: Extraction) -> Outcome:
-        days = DayRange(utc_day(extraction.extract_from), utc_day(extraction.extract_to))
-        raw = extraction.select(self._source.read(name, days), "played_at")
+        raw = extraction.select(self._source.read(name, extraction.days), "played_at")
         songs = self._source.read("songs")
         require_songs(raw, songs)
         cleaned = clean_plays(raw, songs)
