@@ -16,6 +16,7 @@ from tests.support import frame, rows_of
 from tunemill.operators import graphs, overlaps, upserts
 from tunemill.operators.ordered import ranked, sliced, with_earlier_max, with_running_sum
 from tunemill.operators.ranking import keep_newest
+from tunemill.operators.similarity import Similar, similar_sets
 from tunemill.operators.upserts import refresh_changed_days, upsert_first
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -107,7 +108,7 @@ def test_an_upsert_rewrites_only_days_that_change_and_derived_days_follow(spark,
 def test_similar_sets_finds_exactly_the_qualifying_pairs(
     spark, monkeypatch, threshold, min_shared, min_size
 ):
-    monkeypatch.setattr(overlaps, "TILE_ROWS", 3)
+    monkeypatch.setattr("tunemill.operators.sets.TILE_ROWS", 3)
     sets = random_sets(min_shared + min_size)
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
@@ -115,17 +116,17 @@ def test_similar_sets_finds_exactly_the_qualifying_pairs(
         if min(len(x), len(y)) >= min_size and len(x & y) >= max(min_shared, threshold * len(x | y))
     ]
     assert len(expected) > 5
-    found = overlaps.similar_sets(as_rows(spark, sets), threshold, min_shared, min_size)
+    found = similar_sets(as_rows(spark, sets), Similar(threshold, min_shared, min_size))
     assert rows_of(found) == expected
 
 
-@pytest.mark.parametrize("common_from", [1, 12, 30, 1000])
-def test_top_overlaps_are_exact_wherever_common_members_begin(spark, common_from):
-    sets, expected = random_sets(common_from), []
+@pytest.mark.parametrize("rare_up_to", [1, 12, 30, 1000])
+def test_top_overlaps_are_exact_wherever_common_members_begin(spark, rare_up_to):
+    sets, expected = random_sets(rare_up_to), []
     for a, members in sets.items():
         others = sorted((-len(members & sets[b]), b) for b in sets if b != a)
         expected += [(a, b, -n, rank) for rank, (n, b) in enumerate(others[:3], 1) if -n >= 2]
-    assert rows_of(overlaps.top_overlaps(as_rows(spark, sets), 3, common_from)) == sorted(expected)
+    assert rows_of(overlaps.top_overlaps(as_rows(spark, sets), 3, rare_up_to)) == sorted(expected)
 
 
 def test_two_members_of_every_set_do_not_pair_all_sets(spark):

@@ -11,24 +11,22 @@ from tunemill.functions.times import slot_of
 from tunemill.operators.frames import union_all
 from tunemill.operators.graphs import connected_components, page_rank
 from tunemill.operators.joins import lookup
-from tunemill.operators.overlaps import identical_sets, similar_sets, top_overlaps, without_twins
+from tunemill.operators.overlaps import top_overlaps
+from tunemill.operators.sets import as_sets, identical_sets, without_twins
+from tunemill.operators.similarity import Similar, similar_sets
 from tunemill.storage.scratch import materialize
 
 RELATED_SONGS = 10
 
-# Listeners are neighbours if each has this many songs and their Jaccard similarity is this high.
-NEIGHBOUR_MIN_SONGS = 10
-NEIGHBOUR_SIMILARITY = Fraction(3, 10)
-
-# Artists are linked by this many shared followers, making up this share of those following either.
-SCENE_MIN_FOLLOWERS = 2
-SCENE_SIMILARITY = Fraction(15, 100)
+# When two listeners' songs make them neighbours, and two artists' followers link them.
+NEIGHBOURS = Similar(Fraction(3, 10), min_size=10)
+SAME_SCENE = Similar(Fraction(15, 100), min_shared=2)
 
 
 def related_songs(entries: DataFrame, playlists: DataFrame) -> DataFrame:
     """For each song, the ten that are in most playlists with it, and in at least two."""
     listed = lookup(entries, playlists.select("playlist_id"), "playlist_id", "left_semi")
-    best = top_overlaps(_as_sets(listed, "song_id", "playlist_id"), RELATED_SONGS)
+    best = top_overlaps(as_sets(listed, "song_id", "playlist_id"), RELATED_SONGS)
     return best.select("a", "rank", "b", "shared").toDF(
         "song_id", "related_rank", "related_song_id", "shared_playlists"
     )
@@ -36,21 +34,19 @@ def related_songs(entries: DataFrame, playlists: DataFrame) -> DataFrame:
 
 def similar_listeners(plays: DataFrame) -> DataFrame:
     """Every pair of listeners who played largely the same songs."""
-    songs = _as_sets(plays, "user_id", "song_id").distinct()
-    pairs = similar_sets(songs, NEIGHBOUR_SIMILARITY, min_size=NEIGHBOUR_MIN_SONGS)
+    songs = as_sets(plays, "user_id", "song_id").distinct()
+    pairs = similar_sets(songs, NEIGHBOURS)
     return pairs.toDF("user_a", "user_b", "shared_songs", "similarity")
 
 
 def audience_clusters(follows: DataFrame) -> DataFrame:
     """Scenes: the artists connected by any chain of shared audiences."""
-    audiences = materialize(_as_sets(follows, "artist_id", "user_id"))
+    audiences = materialize(as_sets(follows, "artist_id", "user_id"))
     sizes = audiences.groupBy("set_id").agg(F.count("*").alias("followers"))
     # Artists with the very same followers are all linked; a star connects them as well as a clique.
-    twins = materialize(
-        identical_sets(audiences)
-        .join(sizes.where(F.col("followers") >= SCENE_MIN_FOLLOWERS), "set_id", "left_semi")
-    )
-    links = similar_sets(without_twins(audiences, twins), SCENE_SIMILARITY, SCENE_MIN_FOLLOWERS)
+    linkable = sizes.where(F.col("followers") >= SAME_SCENE.min_shared)
+    twins = materialize(identical_sets(audiences).join(linkable, "set_id", "left_semi"))
+    links = similar_sets(without_twins(audiences, twins), SAME_SCENE)
     components = connected_components(links.select("a", "b").union(twins))
     artists = sizes.join(components, F.col("set_id") == F.col("node"), "left").select(
         F.col("set_id").alias("artist_id"),
@@ -100,7 +96,3 @@ def flow_rank(plays: DataFrame) -> DataFrame:
         .select(F.col("node").alias("song_id"), "in_weight", "out_weight", "score")
         .fillna(0)
     )
-
-
-def _as_sets(rows: DataFrame, set_id: str, member: str) -> DataFrame:
-    return rows.select(F.col(set_id).alias("set_id"), F.col(member).alias("member"))

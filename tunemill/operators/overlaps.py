@@ -1,102 +1,41 @@
-"""Exact joins of sets by their shared members, without pairing everything that shares one.
+"""Each set's best partners by number of shared members, exact however common a member is.
 
-Sets come as distinct rows (set_id, member) and stay rows throughout, so neither a huge set nor a
-member of almost every set has to fit in one task.
+A rare member pairs its sets directly, at a bounded cost per row. A common one would pair too many.
+For those, sets that have exactly the same common members form a class, and overlaps are counted
+between classes. Only a class's smallest ids can be among anyone's best through common members
+alone, so the rest of a class never has to be listed.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.frames import union_all
 from tunemill.operators.joins import lookup
-from tunemill.operators.ordered import ranked
 from tunemill.operators.ranking import keep_first, top_per_group
+from tunemill.operators.sets import (
+    SET_PAIR,
+    identical_sets,
+    join_on_member,
+    with_frequency,
+    without_twins,
+)
 from tunemill.storage.scratch import materialize
 
-# A member of more sets than this is common: its sets are never paired with each other directly.
-COMMON_FROM = 200
-# The most rows of one member that a single join key holds; the member is tiled beyond that.
-TILE_ROWS = 500
-_BITMAP_WORDS = 4
-_PAIR = ["a_set_id", "b_set_id"]
-
-
-def similar_sets(
-    sets: DataFrame, threshold: Fraction, min_shared: int = 1, min_size: int = 1
-) -> DataFrame:
-    """All pairs (a, b, shared, similarity) with a < b whose Jaccard similarity reaches `threshold`.
-
-    With members ordered from rare to common, two sets that share enough of them must share some
-    early ones (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So
-    the common members, which would pair everything, rarely propose a pair; they still count when
-    the proposed pairs are verified.
-    """
-
-    def needed(total_size: Column) -> Column:
-        """How many members two sets of this combined size must share."""
-        share = total_size * threshold.numerator / (threshold.numerator + threshold.denominator)
-        return F.greatest(F.ceil(share), F.lit(min_shared))
+# A member of up to this many sets is rare. The limit affects speed only, never the result.
+RARE_UP_TO = 200
 
-    def spare(shared: Column) -> Column:
-        """How many of those may come late. The others, about an eighth, must all be found early."""
-        return F.floor(shared * 7 / 8)
 
-    sets = materialize(sets)
-    summaries = materialize(
-        sets.groupBy("set_id")
-        .agg(F.count("*").alias("size"), *_parity_bitmap())
-        .where(F.col("size") >= max(min_size, min_shared))
-    )
-    size, later = F.col("size"), F.col("later")
-    entries = lookup(_rare_first(sets), summaries, "set_id", "inner")
-    entries = entries.withColumn("later", size - F.col("place")).drop("place")
-    smallest_partner = F.greatest(
-        F.ceil(size * threshold.numerator / threshold.denominator), F.lit(min_size)
-    )
-    matches = _join_on_member(
-        entries.where(later >= spare(needed(size + smallest_partner))),
-        entries.where(later >= spare(needed(size * 2))),
-    )
-    total_size = F.col("a_size") + F.col("b_size")
-    shared = needed(total_size)
-    differing_bits = sum(
-        F.bit_count(F.col(f"a_bits{word}").bitwiseXOR(F.col(f"b_bits{word}")))
-        for word in range(_BITMAP_WORDS)
-    )
-    candidates = (
-        matches.where(_b_is_smaller())
-        .where(F.least("a_later", "b_later") >= spare(shared))
-        .where(differing_bits <= total_size - 2 * shared)
-        .groupBy(*_PAIR, "a_size", "b_size")
-        .count()
-        .where(F.col("count") >= shared - spare(shared))
-        .drop("count")
-    )
-    verified = _count_shared(candidates, sets).where(F.col("shared") >= shared)
-    return verified.select(
-        F.least(*_PAIR).alias("a"),
-        F.greatest(*_PAIR).alias("b"),
-        "shared",
-        (F.col("shared") / (total_size - F.col("shared"))).alias("similarity"),
-    )
-
-
-def top_overlaps(sets: DataFrame, limit: int, common_from: int = COMMON_FROM) -> DataFrame:
+def top_overlaps(sets: DataFrame, limit: int, rare_up_to: int = RARE_UP_TO) -> DataFrame:
     """For each set a, the `limit` others b that share most members with it, and at least two.
 
-    Returns (a, b, shared, rank); ties go to the smaller b. Rare members pair their sets directly,
-    at a bounded cost per row. For common members, sets that have exactly the same ones form a
-    class, overlaps are counted between classes, and only a class's smallest ids can be among
-    anyone's best through common members alone.
+    Returns (a, b, shared, rank); ties go to the smaller b.
     """
     sets = materialize(sets)
     eligible = sets.groupBy("set_id").count().where(F.col("count") >= 2).select("set_id")
-    entries = materialize(_with_frequency(lookup(sets, eligible, "set_id", "left_semi")))
-    is_common = F.col("frequency") > common_from
+    entries = materialize(with_frequency(lookup(sets, eligible, "set_id", "left_semi")))
+    is_common = F.col("frequency") > rare_up_to
     pairs = (
         entries.where(~is_common)
         .groupBy("member")
@@ -113,31 +52,15 @@ def top_overlaps(sets: DataFrame, limit: int, common_from: int = COMMON_FROM) ->
     return top_per_group(pairs, ["a"], [F.desc("shared"), "b"], limit)
 
 
-def identical_sets(sets: DataFrame) -> DataFrame:
-    """(set_id, twin) where twin is the smallest id with the same members, by a 128-bit hash."""
-    marks = ["mark0", "mark1"]
-    fingerprints = sets.groupBy("set_id").agg(
-        *(F.bit_xor(F.xxhash64("member", F.lit(mark))).alias(mark) for mark in marks)
-    )
-    smallest = fingerprints.groupBy(marks).agg(F.min("set_id").alias("twin"))
-    return lookup(fingerprints, smallest, marks).select("set_id", "twin")
-
-
-def without_twins(sets: DataFrame, twins: DataFrame) -> DataFrame:
-    """The rows of the one set that stands for each group of `identical_sets`."""
-    standing = twins.where(F.col("set_id") == F.col("twin")).select("set_id")
-    return lookup(sets, standing, "set_id", "left_semi")
-
-
 def _add_common_members(pairs: DataFrame, common: DataFrame, limit: int) -> DataFrame:
     """Complete the counts of `pairs`, and add the best pairs that share only common members."""
     classes = materialize(identical_sets(common))
     class_of_a, class_of_b = classes.toDF("a", "a_set_id"), classes.toDF("b", "b_set_id")
     pairs = materialize(lookup(lookup(pairs, class_of_a, "a"), class_of_b, "b"))
     overlaps = materialize(
-        _overlaps(without_twins(common, classes), asked=pairs.select(_PAIR).dropna())
+        _overlaps(without_twins(common, classes), asked=pairs.select(SET_PAIR).dropna())
     )
-    completed = lookup(pairs, overlaps, _PAIR).select(
+    completed = lookup(pairs, overlaps, SET_PAIR).select(
         "a", "b", (F.col("shared") + F.coalesce("common", F.lit(0))).alias("shared")
     )
 
@@ -155,62 +78,13 @@ def _overlaps(sets: DataFrame, asked: DataFrame) -> DataFrame:
     Sets that share two members share one besides a's most frequent. That one therefore proposes no
     pairs, and is only looked up in the pairs found otherwise.
     """
-    entries = materialize(_with_frequency(sets))
+    entries = materialize(with_frequency(sets))
     most_frequent = keep_first(entries, ["set_id"], [F.desc("frequency")]).drop("frequency")
     others = entries.join(most_frequent, ["set_id", "member"], "left_anti")
-    matches = _join_on_member(others, entries).select(*_PAIR, "a_member")
-    counted = union_all([matches, asked]).groupBy(_PAIR).agg(F.count("a_member").alias("common"))
+    matches = join_on_member(others, entries).select(*SET_PAIR, "a_member")
+    counted = union_all([matches, asked]).groupBy(SET_PAIR).agg(F.count("a_member").alias("common"))
     left_out = most_frequent.withColumnRenamed("set_id", "a_set_id")
     in_b = entries.select(F.col("set_id").alias("b_set_id"), "member", F.lit(1).alias("in_b"))
     checked = lookup(counted, left_out, "a_set_id").join(in_b, ["b_set_id", "member"], "left")
-    return checked.select(*_PAIR, (F.col("common") + F.coalesce("in_b", F.lit(0))).alias("common"))
-
-
-def _with_frequency(sets: DataFrame) -> DataFrame:
-    return lookup(sets, sets.groupBy("member").agg(F.count("*").alias("frequency")), "member")
-
-
-def _rare_first(sets: DataFrame) -> DataFrame:
-    return ranked(_with_frequency(sets), ["set_id"], ["frequency", "member"], "place")
-
-
-def _parity_bitmap() -> list[Column]:
-    """Each member flips one bit, so two sets differ in at least as many members as bits."""
-    bit = F.pmod(F.xxhash64("member"), 64 * _BITMAP_WORDS)
-    flip = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    return [
-        F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0)).alias(f"bits{word}")
-        for word in range(_BITMAP_WORDS)
-    ]
-
-
-def _prefixed(rows: DataFrame, side: str) -> DataFrame:
-    return rows.toDF(*(f"{side}_{name}" for name in rows.columns))
-
-
-def _b_is_smaller() -> Column:
-    same_size = F.col("b_size") == F.col("a_size")
-    return (F.col("b_size") < F.col("a_size")) | same_size & (F.col("b_set_id") < F.col("a_set_id"))
-
-
-def _join_on_member(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join two lists of entries, prefixing their columns with a_ and b_.
-
-    Adaptive execution balances a join's input but not its output. So a busy member's rows of b are
-    dealt into tiles, and its rows of a are copied to each tile.
-    """
-    tiles = b.groupBy("member").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    a = lookup(a, tiles, "member", "inner").withColumn("tile", every_tile)
-    b = lookup(b, tiles, "member").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
-    same_tile = [F.col(f"a_{name}") == F.col(f"b_{name}") for name in ("member", "tile")]
-    return _prefixed(a, "a").join(_prefixed(b, "b").hint("merge"), same_tile)
-
-
-def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add `shared` by looking up each member of the smaller set, b, in a. Disjoint pairs go."""
-    members_of_b = pairs.join(sets.withColumnRenamed("set_id", "b_set_id"), "b_set_id")
-    in_both = members_of_b.join(
-        sets.withColumnRenamed("set_id", "a_set_id"), ["a_set_id", "member"], "left_semi"
-    )
-    return in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared"))
+    common = F.col("common") + F.coalesce("in_b", F.lit(0))
+    return checked.select(*SET_PAIR, common.alias("common"))
