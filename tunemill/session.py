@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of the smaller side proves small, hash it instead of sorting both sides.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Few bytes can mean much work here: hundreds of day folders to write, or pairs to expand.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     # The default, INT96, has no row-group statistics, so time filters could skip nothing.

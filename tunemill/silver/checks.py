@@ -26,6 +26,10 @@ class Cleaned:
     rows: DataFrame
     keys: Sequence[Key] = ()
 
+    @property
+    def accepted(self) -> DataFrame:
+        return self.checked.where(F.col(REJECT_REASON).isNull())
+
     @property
     def rejected(self) -> DataFrame:
         return only_rejected(self.checked)

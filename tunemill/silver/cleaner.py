@@ -57,13 +57,13 @@ class Cleaner:
         valid = check_plays(self.source.read("play_history"), self.source.read("songs"))
         return distinct_plays(valid.rows, with_origin)
 
+    def snapshots(self, name: str) -> DataFrame:
+        """All snapshots of users or of profiles, each cleaned on its own."""
+        return self._apply_rules(name, self.source.read(name)).rows
+
     def user_snapshots(self) -> DataFrame:
         """Every snapshot's clean users, with country and gender."""
-        users, profiles = (
-            self._apply_rules(name, self.source.read(name)).rows
-            for name in ("users", "user_profiles")
-        )
-        return accounts.with_profiles(users, profiles)
+        return accounts.with_profiles(self.snapshots("users"), self.snapshots("user_profiles"))
 
     def _apply_rules(self, name: str, raw: DataFrame) -> Cleaned:
         if name == "play_history":

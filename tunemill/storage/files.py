@@ -7,17 +7,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Spark's default JSON time format would cut timestamps to milliseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def write_options(spark: SparkSession) -> dict[str, str]:
-    """Leave out _SUCCESS markers and, on local or mounted disks, each file's checksum twin.
-
-    With hundreds of day folders the twins take a third of a write's time. A file system that the
-    cluster has chosen itself is left alone.
-    """
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    """The options for every file that the library writes for itself."""
+    options = {
+        # Spark's default would cut the times in JSON to milliseconds.
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+        # Version files and sidecars mark a write as complete, so _SUCCESS files aren't needed.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    # On local and mounted disks, each file's hidden checksum twin takes a third of a write's time.
     if spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl") is None:
         options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
         options["fs.file.impl.disable.cache"] = "true"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunemill.operators.frames import empty_frame
-from tunemill.storage.files import JSON_OPTIONS, Document, unique_name, write_options
+from tunemill.storage.files import Document, unique_name, write_options
 
 Partition = date | int | str | None
 Piece = tuple[str, Partition]
@@ -44,7 +44,6 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self.file_format = file_format
-        self._options = JSON_OPTIONS if file_format == "json" else {}
         self._versions = Document(spark, f"{path}/_versions")
 
     def version(self) -> int:
@@ -90,7 +89,7 @@ class Table:
         )
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self._options)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.load(folders, self.file_format).select(schema.names)
 
     def read_or_empty(
@@ -146,8 +145,7 @@ class Table:
             rows = self._arranged(rows)
             measures.append(F.collect_set(*columns).alias("partitions"))
             measures.append(F.count_if(F.isnull(*columns)).alias("unplaced"))
-        writer = rows.observe(observation, *measures).write
-        writer = writer.options(**write_options(self.spark), **self._options)
+        writer = rows.observe(observation, *measures).write.options(**write_options(self.spark))
         writer.save(f"{self.path}/write={write_id}", self.file_format, partitionBy=columns)
         seen = observation.get
         if seen.get("unplaced"):

@@ -85,11 +85,12 @@ def fact_ad_impressions(spark: SparkSession, data_dir: str, since: date | None =
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing users, songs, artists and ads that make the load drop clean events."""
     silver = open_silver(spark, data_dir)
+    # A catalog id is a member if any of its versions is accepted; which one wins doesn't matter.
     members = {
-        "user": silver.user_snapshots(),
-        "song": silver.read("songs"),
-        "artist": silver.read("artists"),
-        "ad": silver.read("ads"),
+        "user": silver.snapshots("users"),
+        "song": silver.clean("songs").accepted,
+        "artist": silver.clean("artists").accepted,
+        "ad": silver.clean("ads").accepted,
     }
     events = {
         name: silver.plays() if name == "fact_plays" else silver.read(fact.silver_table)
