@@ -88,7 +88,8 @@ def test_follows_need_a_time_but_not_a_readable_one_and_bad_files_are_set_aside(
     ]
     assert rows_of(lake.quarantine("follows").read(), "follow_id", "file_path") == [(3, "2.json")]
     set_aside = lake.quarantine("follows_files").read()
-    assert rows_of(set_aside, "content", "reject_reason") == [("[{", "unreadable_file")]
+    assert rows_of(set_aside, "file_path", "reject_reason") == [("3.json", "unreadable_file")]
+    assert "content" not in set_aside.columns
 
 
 def test_a_landing_folder_supplies_any_table_from_its_newest_snapshot(spark, tmp_path):

@@ -93,9 +93,11 @@ class SilverStore:
 
 
 def set_files_aside(lake: Lake, name: str, files: DataFrame, batch: str) -> None:
-    """Quarantine unreadable files of a table, with their content."""
-    with_reason = files.withColumn(REJECT_REASON, F.lit(UNREADABLE_FILE))
-    lake.quarantine(f"{name}_files").set_aside(with_reason, batch)
+    """List unreadable files in the quarantine, without their text, which may hold secrets."""
+    listed = files.withColumns(
+        {"characters": F.length("content"), REJECT_REASON: F.lit(UNREADABLE_FILE)}
+    )
+    lake.quarantine(f"{name}_files").set_aside(listed.drop("content"), batch)
 
 
 def _raw_day(table: SourceTable) -> Column:
