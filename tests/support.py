@@ -9,12 +9,14 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunemill.days import DayRange
+from tunemill.definitions import Definitions
 from tunemill.sources.base import Source
 from tunemill.sources.schemas import SourceTable
 
@@ -46,8 +48,8 @@ class RowSource(Source):
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = [map(_in_utc, table[name].to_pylist()) for name in columns or table.column_names]
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    values = [map(_in_utc, found[name].to_pylist()) for name in columns or found.column_names]
     return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -59,6 +61,15 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     return pa.table(_database(folder).sql(sql))
 
 
+def exact(folder: str, name: str) -> pd.DataFrame:
+    """A result as its SQL states it."""
+    return run_sql(folder, Definitions().sql(name)).to_pandas()
+
+
+def table(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert found.column_names == expected.column_names

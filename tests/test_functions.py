@@ -18,6 +18,7 @@ def applied(spark, value_type: str, values, expression) -> dict:
 
 def test_trimming_removes_all_outer_unicode_white_space(spark):
     expected = {"　 a b\xa0\t\n": "a b", "  ": "", "​a": "​a", None: None}
+    expected |= {"a b": "a b", "a\x85": "a", " a": "a", "é": "é", "": ""}
     assert applied(spark, "string", expected, text.trimmed) == expected
 
 

@@ -1,4 +1,4 @@
-"""Sketches against exact values, and models against held-out outcomes."""
+"""The models against held-out outcomes, brute force and awkward input."""
 
 from __future__ import annotations
 
@@ -9,11 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, run_sql
+from tests.support import data_dir, exact, table
 from tunemill.adhoc import open_plays, open_silver
-from tunemill.definitions import Definitions
-from tunemill.insights import queries as insights
-from tunemill.insights.sketches import PERCENTILES
 from tunemill.learning import churn, recommender, responses, segments
 from tunemill.learning import queries as learning
 from tunemill.learning.queries import CHURN_CUTOFF, TRAINING_CUTOFF
@@ -28,16 +25,7 @@ def folder() -> str:
 
 @pytest.fixture(scope="module")
 def plays(folder) -> pd.DataFrame:
-    plays = exact(folder, "silver_play_history")
-    return plays.assign(month_start=plays.played_at.dt.to_period("M").dt.start_time.dt.date)
-
-
-def exact(folder: str, name: str) -> pd.DataFrame:
-    return run_sql(folder, Definitions().sql(name)).to_pandas()
-
-
-def table(result) -> pd.DataFrame:
-    return result.toArrow().to_pandas()
+    return exact(folder, "silver_play_history")
 
 
 def auc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -50,53 +38,6 @@ def user_rates(training: pd.DataFrame, label: str, scored: pd.DataFrame) -> pd.S
     return scored.user_id.map(rates).fillna(training[label].mean())
 
 
-def test_estimated_active_users_are_within_five_percent(spark, folder, plays):
-    true = exact(folder, "mart_dau_wau_mau").set_index("activity_date").sort_index()
-    found = table(insights.approx_active_users(spark, folder))
-    found = found.set_index("activity_date").sort_index()
-    assert found.pop("plays").tolist() == plays.groupby(plays.played_at.dt.date).size().tolist()
-    assert ((found - true).abs() <= (0.05 * true).clip(lower=2)).all(axis=None)
-
-
-def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, folder, plays):
-    found = table(insights.approx_listen_percentiles(spark, folder))
-    groups = plays.groupby(["month_start", "genre_id"]).duration_played
-    assert len(found) == len(groups.size())
-    for row in found.to_dict("records"):
-        values = groups.get_group((row["month_start"], row["genre_id"])).to_numpy()
-        assert row["plays"] == len(values)
-        for name, share in PERCENTILES.items():
-            assert row[name] in values
-            assert (values <= row[name]).mean() >= share - 0.005
-            assert (values < row[name]).mean() <= share + 0.005
-
-
-def test_hits_include_every_large_song_and_no_small_one(spark, folder, plays):
-    key = ["month_start", "song_id"]
-    found = table(insights.approx_heavy_songs(spark, folder)).set_index(key)
-    counts = plays.groupby(key).size()
-    months = counts.groupby("month_start").transform("sum")
-    shares = counts / months
-    assert set(shares.index[shares >= 0.005]) <= set(found.index)
-    assert (shares[found.index] >= 0.003).all()
-    assert (found.month_plays == months[found.index]).all()
-    assert ((found.estimated_plays - counts[found.index]).abs() <= 0.001 * found.month_plays).all()
-
-
-def test_flow_scores_are_a_fixed_point_of_the_walk(spark, odd_dir):
-    found = table(insights.song_flow_rank(spark, odd_dir)).set_index("song_id").sort_index()
-    links = exact(odd_dir, "song_transitions")
-    assert set(found.index) == set(exact(odd_dir, "silver_play_history").song_id)
-
-    def total(values: pd.Series, end: str) -> pd.Series:
-        return values.groupby(links[end]).sum().reindex(found.index, fill_value=0)
-
-    assert found.in_weight.equals(total(links.weight, "target"))
-    assert found.out_weight.equals(total(links.weight, "origin"))
-    inflow = 0.85 * total(links.weight * links.origin.map(found.score / found.out_weight), "target")
-    assert (inflow + (1 - inflow.sum()) / len(found) - found.score).abs().sum() < 1e-7
-
-
 def test_skip_risk_beats_each_users_own_skip_rate(spark, folder, plays):
     found = table(learning.learned_skip_risk(spark, folder))
     assert len(found) == (plays.played_at >= CUTOFF).sum()
@@ -162,13 +103,26 @@ def test_recommendations_are_played_more_often_than_the_most_popular_songs(spark
     assert hits > popular_hits
 
 
-def test_a_listener_who_heard_nearly_everything_gets_what_is_left(spark, odd_dir):
-    heard = exact(odd_dir, "silver_play_history").groupby("user_id").song_id.agg(set)
-    catalog = set().union(*heard)
-    found = table(recommender.recommend(open_plays(spark, odd_dir)))
-    for user_id, songs in heard.items():
-        offered = set(found.song_id[found.user_id == user_id])
-        assert offered <= catalog - songs and len(offered) == min(10, len(catalog - songs))
+@pytest.mark.parametrize("count", [2, 10])
+def test_recommendations_are_the_best_of_all_unheard_songs(spark, odd_dir, monkeypatch, count):
+    weights = {"artist": 0.5, "genre": 0.3, "catalog": 0.2}
+    monkeypatch.setattr(recommender, "fit_weights", lambda heard: weights)
+    monkeypatch.setattr(recommender, "_PLACES_PER_ROW", 3)
+    plays = open_plays(spark, odd_dir).where("user_id < 4 or hour_of_day = 1")
+    found = table(recommender.recommend(plays, count))
+
+    heard = table(plays.select("user_id", "song_id", "artist_id", "genre_id")).drop_duplicates()
+    heard = heard.assign(catalog_id=0)
+    songs = heard.drop_duplicates("song_id").set_index("song_id")
+    for user_id, own in heard.groupby("user_id"):
+        pull = sum(
+            weight * songs[way].map(own[way].value_counts() / heard[way].value_counts()).fillna(0)
+            for way, weight in zip(("artist_id", "genre_id", "catalog_id"), weights.values())
+        )
+        scores = (pull * heard.song_id.value_counts() / len(own)).drop(own.song_id)
+        offered = found[found.user_id == user_id].sort_values("rec_rank")
+        assert offered.score.tolist() == pytest.approx(scores.nlargest(count).tolist())
+        assert offered.score.tolist() == pytest.approx(scores[offered.song_id].tolist())
 
 
 def test_outcomes_after_the_cutoff_do_not_change_predictions(spark, odd_dir):

@@ -15,7 +15,13 @@ _BEFORE_A_WORD = r"(?<!\p{L})(?=\p{L})"
 
 
 def trimmed(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without outer white space.
+
+    Trimming by a list of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def non_blank(text: Column | str) -> Column:

@@ -20,6 +20,7 @@ from tunemill.storage.files import Document, Folder
 
 log = logging.getLogger(__name__)
 
+_MESSAGE_LENGTH = 2000
 _OUTCOME = (
     "status string, started_at timestamp, seconds double, "
     "rows_in bigint, rows_out bigint, rows_error bigint, message string"
@@ -178,5 +179,5 @@ def _attempt(stage: str, table: str, work: Callable[[str], Outcome]) -> Step:
 
 
 def _headline(error: BaseException) -> str:
-    """The error without the Java stack trace that Spark appends to it."""
-    return f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
+    """The error without the stack trace or plan that Spark appends; the log has all of it."""
+    return f"{type(error).__name__}: {error}".partition("\n\tat ")[0][:_MESSAGE_LENGTH]
