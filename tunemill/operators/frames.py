@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -29,6 +30,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return conform(spark.range(1), schema).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a constant of the plan, so that reading them starts no Python worker."""
+    schema = T.StructType.fromDDL(columns)
+    records = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(records), T.ArrayType(schema)))
+    )
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that some frames lack is null in their rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
