@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, exact, table
+from tests.support import data_dir, exact, frame, table
 from tunemill.adhoc import open_plays, open_silver
 from tunemill.learning import churn, recommender, responses, segments
 from tunemill.learning import queries as learning
@@ -143,3 +143,14 @@ def test_models_bear_having_nothing_to_learn_from(spark, odd_dir):
     found = table(responses.click_probability(only_later, TRAINING_CUTOFF))
     assert len(found) > 0 and (found.click_probability == 0.5).all()
     assert segments.listener_clusters(open_plays(spark, odd_dir).limit(0)).isEmpty()
+
+
+def test_the_mixture_is_fitted_until_it_has_converged(spark, monkeypatch):
+    chances = np.random.default_rng(1).random((300, 3)) ** [3, 2, 2.5]
+    expected = np.full(3, 1 / 3)
+    for _ in range(5000):
+        explained = (chances * expected / (chances @ expected)[:, None]).sum(axis=0) + 1
+        expected = explained / explained.sum()
+    monkeypatch.setattr(recommender, "_chance", lambda way, leave_out: F.col(way))
+    heard = frame(spark, "artist double, genre double, catalog double", chances.tolist())
+    assert list(recommender.fit_weights(heard).values()) == pytest.approx(expected, abs=1e-7)

@@ -21,13 +21,15 @@ _COUNTS = ("recency_days", "tenure_days", "active_days", *(f"last_{n}" for n in
 _FEATURES = [f"log_{name}" for name in _COUNTS]
 
 
-def churn_risk(plays: DataFrame, cutoff: date) -> DataFrame:
+def churn_risk(plays: DataFrame, cutoff: date, periods: int = TRAINING_PERIODS) -> DataFrame:
     """Each earlier listener's risk of churning from `cutoff` on, and whether they did.
 
     The model answers the same question for earlier cutoffs, whose outcomes were known by `cutoff`.
+    `periods` bounds the labelled rows: one per listener for each of that many cutoffs, `QUIET_DAYS`
+    apart. Their features still cover all history, and every listener is scored.
     """
     user_days = materialize(plays.select("user_id", day_of("played_at").alias("day")).distinct())
-    earlier = [cutoff - timedelta(days=QUIET_DAYS * n) for n in range(1, TRAINING_PERIODS + 1)]
+    earlier = [cutoff - timedelta(days=QUIET_DAYS * n) for n in range(1, periods + 1)]
     risk = fit_probability(materialize(activity_at(user_days, earlier)), _FEATURES, "churned")
     return activity_at(user_days, [cutoff]).select(
         "user_id", "recency_days", "churned", risk.alias("churn_risk")

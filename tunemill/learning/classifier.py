@@ -14,7 +14,6 @@ from tunemill.operators.joins import lookup
 from tunemill.storage.scratch import materialize
 
 FOLDS = 5
-_GRID_STEP = 0.05
 _CERTAINTY_MARGIN = 1e-6
 
 
@@ -23,12 +22,12 @@ def fit_probability(
 ) -> Column:
     """Fit the boolean `label`, and return its probability as an expression of the features.
 
-    Examples are first counted on a fine grid of the features, so the fit passes over the grid and
-    not over the data. With `rising`, no feature may lower the probability. It is never exactly 0 or
-    1, and examples of only one outcome give the smoothed overall rate.
+    Equal examples are counted first, which changes nothing in the fit. With `rising`, no feature
+    may lower the probability. It is never exactly 0 or 1, and examples of only one outcome give
+    the smoothed overall rate.
     """
-    on_grid = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features)
-    cells = materialize(examples.groupBy(*on_grid, F.col(label).cast("int").alias("label")).count())
+    outcome = F.col(label).cast("int").alias("label")
+    cells = materialize(examples.groupBy(*features, outcome).count())
     outcomes = dict(cells.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
