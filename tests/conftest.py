@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 from tunemill.session import build_session
+from tunemill.storage.files import SKIP_CHECKSUMS_SETTING
 from tunemill.storage.lake import Lake
 from tunemill.storage.scratch import SHARED_FOLDER_SETTING
 
@@ -14,6 +15,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
+    SKIP_CHECKSUMS_SETTING: "true",
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }

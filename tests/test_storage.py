@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, rows_of
@@ -55,6 +56,23 @@ def test_compaction_rewrites_only_scattered_days(table, days):
     assert rows_of(table.read()) == before
 
 
+def test_compaction_leaves_what_it_has_merged_before(table, days):
+    for value in (4, 5):
+        table.append(days((ONE, value)))
+    table.compact(max_writes=2)
+    merged = set(table.read([ONE]).inputFiles())
+    for value in (6, 7, 8):
+        table.append(days((ONE, value)))
+        table.compact(max_writes=2)
+    assert merged < set(table.read([ONE]).inputFiles()) and len(table.read([ONE]).inputFiles()) == 2
+    assert table.read().count() == 8
+
+
+def test_a_plain_reader_fails_rather_than_see_old_versions(spark, table):
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+
+
 def test_a_failed_write_changes_nothing(table):
     failing = table.read().withColumn("value", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
@@ -65,7 +83,7 @@ def test_a_failed_write_changes_nothing(table):
 def test_rows_without_a_partition_are_refused_rather_than_lost(table, days):
     with pytest.raises(ValueError, match="process_date"):
         table.append(days((None, 4)))
-    assert table.version() == 1
+    assert table.version() == 1 and len(table.unused_folders()) == 1
 
 
 def test_an_emptied_table_keeps_its_columns_and_a_missing_one_raises(lake, days):
@@ -119,6 +137,19 @@ def test_a_run_has_one_audit_row_from_running_to_its_end(lake):
     assert lake.audit.start("example").run_id == 2
 
 
+def test_each_table_is_recorded_as_it_starts_and_ends(lake):
+    def progress() -> list[tuple]:
+        return rows_of(lake.audit.steps(), "table_name", "status", "rows_out")
+
+    killed = lake.audit.start("example")
+    killed.for_each("silver", ["a"], lambda _: Outcome(rows_out=3))
+    killed.for_each("silver", ["b"], lambda _: Outcome(status="failed", message=str(progress())))
+    assert killed.failures() == {"b": str([("a", "success", 3), ("b", "running", None)])}
+    assert lake.audit.finished_tables("example") == {"a"}
+    lake.audit.start("example").finish()
+    assert lake.audit.finished_tables("example") == set()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

@@ -51,10 +51,6 @@ class DayRange:
     def overlaps(self, first: date, last: date) -> bool:
         return (self.first or date.min) <= last and first <= (self.last or date.max)
 
-    @property
-    def label(self) -> str:
-        return f"{self.first or 'start'}_to_{self.last or 'end'}"
-
     @property
     def moments(self) -> tuple[datetime | None, datetime | None]:
         """The range's first instant and the first one after it."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +25,14 @@ def in_parallel(
         # Each wrapper holds its own copy of the caller's properties; threads must not share one.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def once(compute: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember results by argument. A thread waits for one that another is already computing."""
+    remembered, locks = cache(compute), {}
+
+    def shared(*arguments) -> Result:
+        with locks.setdefault(arguments, threading.Lock()):
+            return remembered(*arguments)
+
+    return shared

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+import threading
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -21,13 +21,14 @@ from tunemill.storage.files import Document, Folder
 log = logging.getLogger(__name__)
 
 _MESSAGE_LENGTH = 2000
+_DONE = ("success", "skipped")
 _OUTCOME = (
-    "status string, started_at timestamp, seconds double, "
+    "status string, started_at timestamp, ended_at timestamp, seconds double, "
     "rows_in bigint, rows_out bigint, rows_error bigint, message string"
 )
 _RUN_RECORD = (
     f"job string, run_id int, triggered_by string, {_OUTCOME}, "
-    f"steps array<struct<stage string, table_name string, {_OUTCOME}>>"
+    f"steps array<struct<stage string, table_name string, {_OUTCOME}, rows_held bigint>>"
 )
 
 
@@ -36,47 +37,72 @@ class RunFailed(RuntimeError):
 
 
 class Outcome(NamedTuple):
-    """What the work on one table reports."""
+    """What the work on one table reports. `rows_held` wait to be offered again by a later run."""
 
     rows_in: int = 0
     rows_out: int = 0
     rows_error: int = 0
     status: str = "success"
     message: str | None = None
+    rows_held: int = 0
 
 
 @dataclass(frozen=True)
 class Step:
+    """The work on one table. Its counts are null until it has ended."""
+
     stage: str
     table_name: str
     started_at: datetime
-    seconds: float
-    rows_in: int
-    rows_out: int
-    rows_error: int
-    status: str
-    message: str | None
+    status: str = "running"
+    ended_at: datetime | None = None
+    seconds: float | None = None
+    rows_in: int | None = None
+    rows_out: int | None = None
+    rows_error: int | None = None
+    rows_held: int | None = None
+    message: str | None = None
+
+
+Totals = Callable[[Sequence[Step]], Outcome]
+
+
+def summed(steps: Sequence[Step]) -> Outcome:
+    return Outcome(
+        sum(step.rows_in for step in steps),
+        sum(step.rows_out for step in steps),
+        sum(step.rows_error for step in steps),
+    )
 
 
 class Run:
     """A run in progress. As a context manager it records its end, also after an exception.
 
     Its status goes from 'running' to 'success', to `failure_status` if a step failed, or to
-    'error' if the job raised.
+    'error' if the job raised. Each step is saved as it starts and as it ends, so the record of a
+    run that was killed shows what it finished.
     """
 
     def __init__(
-        self, audit: AuditLog, job: str, run_id: int, triggered_by: str, failure_status: str
+        self,
+        audit: AuditLog,
+        job: str,
+        run_id: int,
+        triggered_by: str,
+        failure_status: str,
+        totals: Totals,
     ):
         self.job = job
         self.run_id = run_id
         self.status = "running"
-        self.steps: list[Step] = []
+        self._steps: dict[tuple[str, str], Step | None] = {}
         self._spark = audit.spark
         self._record = Document(audit.spark, f"{audit.path}/{job}/{run_id:010d}")
         self._triggered_by = triggered_by
         self._failure_status = failure_status
+        self._totals = totals
         self._started_at = datetime.now(timezone.utc)
+        self._saving = threading.Lock()
         self._save()
 
     def __enter__(self) -> Run:
@@ -85,13 +111,29 @@ class Run:
     def __exit__(self, _type, error: BaseException | None, _traceback) -> None:
         self.finish(error)
 
+    @property
+    def steps(self) -> list[Step]:
+        """The steps that have started, in the order in which their tables were given."""
+        return list(filter(None, self._steps.values()))
+
     def for_each(self, stage: str, tables: Iterable[str], work: Callable[[str], Outcome]) -> None:
         """Do `work` for all tables side by side. A table that fails doesn't stop the others."""
-        self.add(in_parallel(self._spark, lambda table: _attempt(stage, table, work), tables))
+        tables = list(tables)
+        self._steps |= dict.fromkeys((stage, table) for table in tables)
+        in_parallel(
+            self._spark, lambda table: self.add([_attempt(self.begin(stage, table), work)]), tables
+        )
+
+    def begin(self, stage: str, table: str) -> Step:
+        """Record that the work on a table is starting."""
+        step = Step(stage, table, datetime.now(timezone.utc))
+        self.add([step])
+        return step
 
     def add(self, steps: Iterable[Step]) -> None:
-        self.steps.extend(steps)
-        self._save()
+        with self._saving:
+            self._steps.update({(step.stage, step.table_name): step for step in steps})
+            self._save()
 
     def failures(self) -> dict[str, str | None]:
         """The error message of each table that failed."""
@@ -113,6 +155,8 @@ class Run:
         self._save(message)
 
     def _save(self, message: str | None = None) -> None:
+        now = datetime.now(timezone.utc)
+        totals = self._totals([step for step in self.steps if step.ended_at])
         self._record.save(
             {
                 "job": self.job,
@@ -120,10 +164,11 @@ class Run:
                 "triggered_by": self._triggered_by,
                 "status": self.status,
                 "started_at": self._started_at,
-                "seconds": (datetime.now(timezone.utc) - self._started_at).total_seconds(),
-                "rows_in": sum(step.rows_in for step in self.steps),
-                "rows_out": sum(step.rows_out for step in self.steps),
-                "rows_error": sum(step.rows_error for step in self.steps),
+                "ended_at": None if self.status == "running" else now,
+                "seconds": (now - self._started_at).total_seconds(),
+                "rows_in": totals.rows_in,
+                "rows_out": totals.rows_out,
+                "rows_error": totals.rows_error,
                 "message": message,
                 "steps": [asdict(step) for step in self.steps],
             }
@@ -141,12 +186,27 @@ class AuditLog:
         triggered_by: str = "manual",
         run_id: int | None = None,
         failure_status: str = "failed",
+        totals: Totals = summed,
     ) -> Run:
-        """Record the job's next run, or take over the record of `run_id` when repeating one."""
+        """Record the job's next run, or take over the record of `run_id` when repeating one.
+
+        `totals` gives the run's counts from its ended steps, for jobs whose steps share an input.
+        """
         if run_id is None:
             earlier = Folder(self.spark, f"{self.path}/{job}").names()
             run_id = int(earlier[-1]) + 1 if earlier else 1
-        return Run(self, job, run_id, triggered_by, failure_status)
+        return Run(self, job, run_id, triggered_by, failure_status, totals)
+
+    def finished_tables(self, job: str) -> set[str]:
+        """The tables that were completed by the stopped or failed runs since the last success."""
+        finished = set()
+        for name in reversed(Folder(self.spark, f"{self.path}/{job}").names()):
+            record = Document(self.spark, f"{self.path}/{job}/{name}").read()
+            if record.get("status") == "success":
+                break
+            done = (step for step in record.get("steps", []) if step["status"] in _DONE)
+            finished.update(step["table_name"] for step in done)
+        return finished
 
     def runs(self) -> DataFrame:
         """One row per job and run id, with its latest status and totals."""
@@ -166,16 +226,17 @@ class AuditLog:
         return newest.select(schema.names)
 
 
-def _attempt(stage: str, table: str, work: Callable[[str], Outcome]) -> Step:
-    started_at, clock = datetime.now(timezone.utc), time.monotonic()
+def _attempt(step: Step, work: Callable[[str], Outcome]) -> Step:
+    stage, table = step.stage, step.table_name
     try:
         outcome = work(table)
     except Exception as error:
         log.exception("%s %s failed", stage, table)
         outcome = Outcome(status="failed", message=_headline(error))
-    step = Step(stage, table, started_at, time.monotonic() - clock, **outcome._asdict())
-    log.info("%s %s: %s, %d rows, %.1f s", stage, table, step.status, step.rows_out, step.seconds)
-    return step
+    now = datetime.now(timezone.utc)
+    seconds = (now - step.started_at).total_seconds()
+    log.info("%s %s: %s, %d rows, %.1f s", stage, table, outcome.status, outcome.rows_out, seconds)
+    return replace(step, ended_at=now, seconds=seconds, **outcome._asdict())
 
 
 def _headline(error: BaseException) -> str:

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# On local and mounted disks, each file's hidden checksum twin takes a third of a write's time.
+SKIP_CHECKSUMS_SETTING = "spark.tunemill.skipLocalChecksums"
+
 
 def write_options(spark: SparkSession) -> dict[str, str]:
     """The options for every file that the library writes for itself."""
@@ -17,8 +20,7 @@ def write_options(spark: SparkSession) -> dict[str, str]:
         # Version files and sidecars mark a write as complete, so _SUCCESS files aren't needed.
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
-    # On local and mounted disks, each file's hidden checksum twin takes a third of a write's time.
-    if spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl") is None:
+    if spark.conf.get(SKIP_CHECKSUMS_SETTING, "false") == "true":
         options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
         options["fs.file.impl.disable.cache"] = "true"
     return options

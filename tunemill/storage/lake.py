@@ -39,12 +39,20 @@ class Lake:
     def silver(self, name: str) -> Table:
         return self.table(f"silver/{name}", _SILVER_PARTITIONS.get(name))
 
+    def first_by_id(self, name: str) -> Table:
+        """The first event of each id, for a silver table that then drops further repeats."""
+        return self.table(f"silver/{name}_by_id", PROCESS_DATE)
+
     def gold(self, name: str) -> Table:
         return self.table(f"gold/{name}", PROCESS_DATE)
 
     def warehouse(self, name: str) -> Table:
         return self.table(f"warehouse/{name}", "date_key" if name.startswith("fact_") else None)
 
+    def pending(self, fact: str) -> Table:
+        """The events that wait for a dimension member before they can enter a fact table."""
+        return self.table(f"warehouse/pending_{fact}")
+
     def mart(self, name: str) -> Table:
         return self.table(f"marts/{name}")
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.days import ALL_DAYS, DayRange
 from tunemill.storage.table import Table
 
 BATCH = "batch"
+UNDATED = "undated"
 
 
 class Quarantine(Table):
-    """Partitioned by the batch that rejected the rows. It has no file until it gets a row."""
+    """Partitioned by a day or a stream's batch. It has no file until it gets a row."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, BATCH, "json")
@@ -20,10 +24,16 @@ class Quarantine(Table):
         """Store a batch's rows in place of those of an earlier attempt, and return their number."""
         return self.replace(rejected.withColumn(BATCH, F.lit(batch)), [batch])
 
+    def replace_days(self, rejected: DataFrame, day: Column, days: DayRange) -> int:
+        """Store rows under their `day`, in place of what any earlier run stored for `days`.
+
+        Rows without a day are only read, and so only replaced, by a run over all days.
+        """
+        dated = self.partitions() - {UNDATED}
+        retired = None if days == ALL_DAYS else {x for x in dated if date.fromisoformat(x) in days}
+        label = F.coalesce(day.cast("string"), F.lit(UNDATED))
+        return self.replace(rejected.withColumn(BATCH, label), retired)
+
     def _commit(self, content: dict, based_on: int) -> None:
         if content["pieces"] or self.has_rows():
             super()._commit(content, based_on)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """All rows go to one partition, so each task writes its own without a shuffle."""
-        return rows

@@ -4,9 +4,10 @@ Spark's overwrite mode deletes the old files before the new ones are in place, s
 interrupted jobs can see half a table, and a table cannot be rewritten from itself. Here every
 write goes to a new folder, and a small version file then says which folders are current:
 
-    <table>/write=<id>/process_date=2025-03-01/part-*.parquet
+    <table>/_data/write=<id>/process_date=2025-03-01/part-*.parquet
     <table>/_versions/0000000007.json
 
+Readers that are pointed at the folder skip both, and so fail rather than see rows twice.
 Nothing is deleted. `unused_folders` lists what a retention job may remove.
 """
 
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunemill.operators.frames import empty_frame
-from tunemill.storage.files import Document, unique_name, write_options
+from tunemill.storage.files import Document, Folder, unique_name, write_options
 
 Partition = date | int | str | None
 Piece = tuple[str, Partition]
 
 # The note in which a derived table keeps the version of the table it was computed from.
 SOURCE_VERSION = "source_version"
+# A write's id ends in one of these for each time that its rows have been compacted.
+_COMPACTED = "-c"
 
 
 class Table:
@@ -44,6 +47,7 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self.file_format = file_format
+        self._data = f"{path}/_data"
         self._versions = Document(spark, f"{path}/_versions")
 
     def version(self) -> int:
@@ -55,6 +59,9 @@ class Table:
     def has_rows(self) -> bool:
         return bool(self.partitions())
 
+    def columns(self) -> list[str]:
+        return T.StructType.fromJson(self._versions.read()["schema"]).names
+
     def notes(self) -> dict:
         """Values that jobs saved together with the rows."""
         return self._versions.read().get("notes", {})
@@ -72,25 +79,26 @@ class Table:
         return {partition for _, partition in changed}
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions read."""
-        history = [self._pieces(self._versions.read(n)) for n in range(self.version() + 1)]
-        return sorted(map(self._folder, set().union(*history) - history[-1]))
+        """The folders of earlier versions, and of writes that failed or are still going on."""
+        pieces, unused = self._pieces(self._versions.read()), []
+        current, writes = set(map(self._folder, pieces)), {write_id for write_id, _ in pieces}
+        for name in Folder(self.spark, self._data).names():
+            write = Folder(self.spark, f"{self._data}/{name}")
+            if name.removeprefix("write=") not in writes:
+                unused.append(write.path)
+            elif self.partition_by:
+                unused += sorted({f"{write.path}/{child}" for child in write.names()} - current)
+        return unused
 
     def read(self, partitions: Container[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't change the result."""
         current = self._versions.read()
         if not current:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = T.StructType.fromJson(current["schema"])
-        folders = sorted(
-            self._folder(piece)
-            for piece in self._pieces(current)
-            if partitions is None or not self.partition_by or piece[1] in partitions
-        )
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.load(folders, self.file_format).select(schema.names)
+        pieces = self._pieces(current)
+        if partitions is not None and self.partition_by:
+            pieces = {piece for piece in pieces if piece[1] in partitions}
+        return self._load(current, pieces)
 
     def read_or_empty(
         self, schema: T.StructType, partitions: Container[Partition] | None = None
@@ -109,26 +117,47 @@ class Table:
     ) -> int:
         """Retire `partitions` (by default everything), add `rows`, and return their number."""
         version = self.version()
+        pieces = self._pieces(self._versions.read(version))
+        retired = {piece for piece in pieces if partitions is None or piece[1] in partitions}
+        return self._exchange(version, retired, rows, unique_name(), notes)
+
+    def compact(self, max_writes: int = 16) -> None:
+        """Merge a partition's writes of one generation once there are more than `max_writes`.
+
+        The result belongs to the next generation, so small recent writes are merged often and
+        large old ones seldom. A row is rewritten only a logarithmic number of times.
+        """
+        version = self.version()
         current = self._versions.read(version)
-        kept = {
-            piece
-            for piece in self._pieces(current)
-            if partitions is not None and piece[1] not in partitions
-        }
-        row_count, written = self._write(rows)
+        pieces = self._pieces(current)
+        group_of = {piece: (piece[0].count(_COMPACTED), piece[1]) for piece in pieces}
+        crowded = {group for group, size in Counter(group_of.values()).items() if size > max_writes}
+        if crowded:
+            youngest = min(generation for generation, _ in crowded)
+            crowded = {group for group in crowded if group[0] == youngest}
+            merged = {piece for piece, group in group_of.items() if group in crowded}
+            write_id = unique_name() + _COMPACTED * (youngest + 1)
+            self._exchange(version, merged, self._load(current, merged), write_id, None)
+
+    def _exchange(
+        self, version: int, old: set[Piece], rows: DataFrame, write_id: str, notes: Mapping | None
+    ) -> int:
+        current = self._versions.read(version)
+        row_count, written = self._write(rows, write_id)
         content = {
             "schema": rows.schema.jsonValue(),
-            "pieces": sorted(kept | written),
+            "pieces": sorted(self._pieces(current) - old | written),
             "notes": {**current.get("notes", {}), **(notes or {})},
         }
         self._commit(content, version)
         return row_count
 
-    def compact(self, max_writes: int = 16) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
-        writes = Counter(partition for _, partition in self._pieces(self._versions.read()))
-        if scattered := {partition for partition, count in writes.items() if count > max_writes}:
-            self.replace(self.read(scattered), scattered)
+    def _load(self, version: dict, pieces: set[Piece]) -> DataFrame:
+        schema = T.StructType.fromJson(version["schema"])
+        if not pieces:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.load(sorted(map(self._folder, pieces)), self.file_format).select(schema.names)
 
     def _commit(self, content: dict, based_on: int) -> None:
         self._versions.save(content, based_on)
@@ -137,8 +166,8 @@ class Table:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         return rows.hint("rebalance", self.partition_by)
 
-    def _write(self, rows: DataFrame) -> tuple[int, set[Piece]]:
-        write_id, observation = unique_name(), Observation()
+    def _write(self, rows: DataFrame, write_id: str) -> tuple[int, set[Piece]]:
+        observation = Observation()
         measures = [F.count("*").alias("rows")]
         columns = [self.partition_by] if self.partition_by else []
         if columns:
@@ -146,7 +175,7 @@ class Table:
             measures.append(F.collect_set(*columns).alias("partitions"))
             measures.append(F.count_if(F.isnull(*columns)).alias("unplaced"))
         writer = rows.observe(observation, *measures).write.options(**write_options(self.spark))
-        writer.save(f"{self.path}/write={write_id}", self.file_format, partitionBy=columns)
+        writer.save(f"{self._data}/write={write_id}", self.file_format, partitionBy=columns)
         seen = observation.get
         if seen.get("unplaced"):
             raise ValueError(f"Some rows for {self.path} have no {self.partition_by}")
@@ -163,5 +192,5 @@ class Table:
 
     def _folder(self, piece: Piece) -> str:
         write_id, partition = piece
-        folder = f"{self.path}/write={write_id}"
+        folder = f"{self._data}/write={write_id}"
         return f"{folder}/{self.partition_by}={partition}" if self.partition_by else folder
