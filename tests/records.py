@@ -29,6 +29,10 @@ def payment(payment_id: int, at: str, **changes) -> dict:
     return {"payment_id": payment_id, "paid_at": utc(at), **row, **changes}
 
 
+def like(like_id: int, at: str, **changes) -> dict:
+    return {"like_id": like_id, "liked_at": utc(at), "user_id": 1, "song_id": 1, **changes}
+
+
 def impression(impression_id: int, at: str, **changes) -> dict:
     row = {"ad_id": 1, "user_id": 1}
     return {"impression_id": impression_id, "shown_at": utc(at), **row, **changes}

@@ -101,7 +101,7 @@ def test_a_lookback_recovers_late_events_and_reopens_their_days(lake, source):
     lake.state.update(load_since=TWO)
     source.tables["play_history"] = [*PLAYS, play(7, "2025-03-01 20:00"), play(8, "2025-03-01")]
     extract(lake, source, SECOND, lookback=timedelta(days=1))
-    assert landed_play_ids(lake) == [None, 1, 1, 2, 2, 3, 7]
+    assert landed_play_ids(lake) == [None, 1, 1, 2, 3, 7]
     assert lake.state.read() == Progress(2, SECOND, ONE)
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from tests.support import frame, rows_of
-from tunemill.days import ALL_DAYS, utc
-from tunemill.silver.cleaner import Cleaner
+from tunemill.days import utc
+from tunemill.silver.cleaner import Cleaner, StagingCleaner
 from tunemill.silver.store import SilverStore
 from tunemill.sources.landed import FILE_COLUMNS, LandedFiles, file_audit, read_landing_folder
 
@@ -32,6 +32,9 @@ FORMS = {
     '{"a": 1}\n{"a":': ("unreadable", 0),
     '{"a": [1': ("unreadable", 0),
     "{'a': 1}": ("unreadable", 0),
+    '{"a": 1},null] junk': ("unreadable", 0),
+    '{"a": 1},{"row_count": "x"}] junk': ("unreadable", 0),
+    '{"a": NaN}': ("unreadable", 0),
 }
 
 
@@ -75,13 +78,21 @@ def test_only_json_true_makes_a_playlist_public(spark):
     assert rows_of(playlists, "playlist_id", "is_public") == [(n, n == 1) for n in range(1, 6)]
 
 
+def test_objects_and_arrays_are_no_text(spark):
+    names = ['{"x": 1}', "[]", "null", '"[]"', "1999"]
+    lines = [f'{{"playlist_id": {n}, "user_id": 1, "name": {x}}}' for n, x in enumerate(names, 1)]
+    playlists = Cleaner(landed(spark, "playlists", "\n".join(lines)), LATE).clean("playlists")
+    assert rows_of(playlists.rows, "playlist_id", "name") == [(4, "[]"), (5, "1999")]
+    assert rows_of(playlists.rejected, "reject_reason") == [("invalid_name",)] * 3
+
+
 def test_follows_need_a_time_but_not_a_readable_one_and_bad_files_are_set_aside(spark, lake):
     follows = [
         f'{{"follow_id": {n}, "user_id": {n}, "artist_id": 1, "followed_at": {time}}}'
         for n, time in enumerate(['"2025-03-01 07:00:00+07:00"', '"soon"', "null"], 1)
     ]
     store = SilverStore(lake)
-    store.publish(Cleaner(landed(spark, "follows", *follows, "[{"), LATE), "follows", ALL_DAYS)
+    store.publish(StagingCleaner(landed(spark, "follows", *follows, "[{"), LATE), "follows")
     assert rows_of(store.read("follows"), "follow_id", "followed_at", "process_date") == [
         (1, EARLY, LATE.date()),
         (2, None, LATE.date()),
@@ -106,3 +117,4 @@ def test_a_landing_folder_supplies_any_table_from_its_newest_snapshot(spark, tmp
     silver = Cleaner(LandedFiles(read_landing_folder(spark, str(tmp_path))), LATE)
     assert rows_of(silver.read("genres"), "genre_id", "name") == [(2, "New Wave")]
     assert rows_of(silver.read("payments"), "amount", "paid_at") == [(9.9, EARLY)]
+    assert all("/payments/" in file for file in silver.read("payments").inputFiles())

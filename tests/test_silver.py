@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.records import payment, play, song, user
+from tests.records import like, payment, play, song, user
 from tests.support import RowSource, data_files, frame, rows_of
 from tunemill.days import DayRange, utc
 from tunemill.gold.aggregates import daily_play_stats, hourly_stats
-from tunemill.silver.catalog import clean_genres
-from tunemill.silver.cleaner import Cleaner
+from tunemill.silver.catalog import clean_genres, clean_playlist_songs
+from tunemill.silver.cleaner import StagingCleaner
 from tunemill.silver.plays import EmptySongCatalog
 from tunemill.silver.store import SilverStore
 from tunemill.sources.parquet import ParquetSource
@@ -20,7 +20,7 @@ NOW = utc("2026-01-01")
 
 @pytest.fixture
 def silver(spark):
-    return lambda **tables: Cleaner(RowSource(spark, **tables), NOW)
+    return lambda **tables: StagingCleaner(RowSource(spark, **tables), NOW)
 
 
 def test_completion_flags_follow_the_rounded_rate(silver):
@@ -104,7 +104,7 @@ def test_an_address_goes_to_the_smallest_user_whose_newest_version_has_it(silver
 
 
 def test_password_hashes_reach_neither_silver_nor_the_quarantine(spark, lake, odd_dir):
-    outcome = SilverStore(lake).publish(Cleaner(ParquetSource(spark, odd_dir), NOW), "users")
+    outcome = SilverStore(lake).publish(StagingCleaner(ParquetSource(spark, odd_dir), NOW), "users")
     assert outcome.rows_error > 0
     assert not any(b"made-up-hash" in file.read_bytes() for file in data_files(lake.root))
     assert "password_hash" not in lake.silver("users").read().columns
@@ -146,3 +146,68 @@ def test_an_empty_delivery_leaves_the_stored_table(silver, lake):
     store.publish(silver(songs=[song(1)]), "songs")
     assert store.publish(silver(), "songs").status == "skipped"
     assert store.read("songs").count() == 1
+
+
+def test_likes_are_chosen_by_id_first_and_then_by_user_and_song(silver):
+    likes = [
+        like(1, "2025-03-02"),
+        like(1, "2025-03-01", user_id=2),
+        like(2, "2025-03-02"),
+        like(4, "2025-03-01", song_id=2),
+        like(3, "2025-03-05", song_id=2),
+        like(0, "2025-03-01"),
+        like(5, "2025-03-01", liked_at=None),
+    ]
+    cleaned = silver(likes=likes).clean("likes")
+    assert rows_of(cleaned.rows, "like_id", "user_id", "song_id") == [(1, 1, 1), (4, 1, 2)]
+    reasons = rows_of(cleaned.rejected, "like_id", "reject_reason")
+    assert reasons == [(0, "invalid_like_id"), (5, "invalid_liked_at")]
+
+
+def test_an_albums_newest_valid_version_wins_and_ties_go_by_its_columns(silver):
+    versions = [("Undated", None), (" b ", NOW), ("c", NOW), (" ", utc("2026-02-01"))]
+    albums = [{"album_id": 1, "artist_id": 1, "title": x, "updated_at": at} for x, at in versions]
+    kept = rows_of(silver(albums=albums).read("albums"), "title", "total_tracks", "is_active")
+    assert kept == [("b", 0, True)]
+
+
+def test_undated_ads_and_subscriptions_count_as_created_now(silver):
+    versions = [(1, "old", utc("2025-12-31")), (1, "Undated", None), (2, "Undated", None)]
+    versions += [(2, "future", utc("2026-01-02"))]
+    ads = [{"ad_id": key, "title": text, "created_at": at} for key, text, at in versions]
+    assert rows_of(silver(ads=ads).read("ads"), "ad_id", "title") == [(1, "Undated"), (2, "future")]
+    subscriptions = [
+        {"subscription_id": key, "user_id": 1, "plan": text, "start_date": NOW, "created_at": at}
+        for key, text, at in versions
+    ] + [{"subscription_id": 3, "user_id": 1, "plan": "no start"}]
+    kept = silver(subscriptions=subscriptions).read("subscriptions")
+    assert rows_of(kept, "subscription_id", "plan", "end_date", "status") == [
+        (1, "undated", None, "active"),
+        (2, "future", None, "active"),
+    ]
+
+
+def test_a_profile_moves_with_its_newest_version_and_a_user_keeps_the_smallest(silver):
+    versions = [(1, 1, None), (1, 2, NOW), (2, 2, utc("2026-02-01")), (3, 1, None)]
+    profiles = [
+        {"profile_id": key, "user_id": user_id, "updated_at": at, "snapshot_date": NOW.date()}
+        for key, user_id, at in versions
+    ]
+    kept = silver(user_profiles=profiles).read("user_profiles")
+    assert rows_of(kept, "profile_id", "user_id") == [(1, 2), (3, 1)]
+
+
+def test_an_entrys_id_goes_to_its_first_record_and_a_song_to_its_first_addition(spark):
+    early = utc("2025-01-01")
+    columns = "id long, song_id long, added_at timestamp, file_path string, record_no int"
+    records = [
+        (1, 7, early, "b", 0),
+        (1, 8, None, "a", 5),
+        (2, 8, early, "c", 0),
+        (None, 9, None, "a", 1),
+        (3, 9, None, "a", 2),
+        (None, 10, None, "a", 3),
+    ]
+    raw = frame(spark, columns, records).selectExpr("*", "1L AS playlist_id", "0L AS position")
+    kept = rows_of(clean_playlist_songs(raw, NOW).rows, "song_id", "id", "added_at")
+    assert kept == [(8, 2, early), (9, None, NOW), (10, None, NOW)]

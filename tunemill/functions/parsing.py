@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 
 from tunemill.functions.times import day_of
 
+_END_MARK = uuid.uuid4().hex
 _INTEGER = r"\A[+-]?\d+\z"
 _DATE = r"\A\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[ T]\d{2}:\d{2}:\d{2}(\.\d+)?"
@@ -43,18 +46,25 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def whole_json(text: Column, data_type: T.DataType) -> Column:
-    """The value of `text` if all of it is one JSON value of this type, otherwise null.
+def whole_json(text: Column, data_type: T.StructType | T.ArrayType) -> Column:
+    """The value of `text` if all of it is one JSON record (or array of them), otherwise null.
 
-    from_json stops after the first value and ignores the rest. Parsing `[text,null]` instead
-    makes it read to the end: the closing null comes second only if nothing else followed.
+    from_json stops after the first value and ignores the rest. Parsing `[text,mark]` instead makes
+    it read to the end: the mark, which no text can know, comes second only if nothing else
+    followed. The record's first field must be able to hold a string.
     """
+    is_array = isinstance(data_type, T.ArrayType)
+    record = {(data_type.elementType if is_array else data_type).names[0]: _END_MARK}
     wrapped = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
+        F.concat(F.lit("["), text, F.lit(f",{json.dumps([record] if is_array else record)}]")),
         T.ArrayType(data_type),
-        {"allowSingleQuotes": "false"},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.get(only_if(wrapped, lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull()), 0)
+
+    def is_closed(pair: Column) -> Column:
+        return (F.size(pair) == 2) & F.to_json(F.get(pair, 1)).contains(_END_MARK)
+
+    return F.get(only_if(wrapped, is_closed), 0)
 
 
 def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:

@@ -39,6 +39,10 @@ def literal_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> D
     )
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that some frames lack is null in their rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

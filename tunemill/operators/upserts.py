@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,33 +11,64 @@ from pyspark.sql import functions as F
 from tunemill.operators.frames import cached, union_all
 from tunemill.operators.joins import Key, with_keys, without_keys
 from tunemill.operators.ranking import keep_first, top_per_group
-from tunemill.storage.table import SOURCE_VERSION, Table
+from tunemill.storage.table import SOURCE_VERSION, Partition, Table
 
 _ID_BLOCK_BITS = 10
 MAX_BROADCAST_BLOCKS = 2_000_000
 
 
-def near_ids(stored: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The stored rows that could share an id with the batch, found without shuffling the history.
+def rivals(
+    table: Table, batch: DataFrame, id_column: str, partitions: Container[Partition] | None = None
+) -> DataFrame:
+    """The stored rows that could share a key with the batch, found without shuffling the history.
 
     Ids grow with time, so the batch's range of ids lets the scan skip most files. A few old ids can
     stretch that range, so stored rows are also matched against the batch's blocks of 1024 ids, as
-    long as those are few enough to broadcast.
+    long as those are few enough to broadcast. The key of a row without an id includes its time, so
+    such rows are looked for only in the partitions where the batch has some.
     """
     row_id, block = F.col(id_column), F.shiftright(id_column, _ID_BLOCK_BITS)
-    low, high, blocks = batch.agg(F.min(row_id), F.max(row_id), F.count_distinct(block)).first()
-    in_range = stored.where(row_id.between(low, high) | row_id.isNull())
-    if blocks > MAX_BROADCAST_BLOCKS:
-        return in_range
-    used = F.broadcast(batch.select(block.alias("_block")).distinct())
-    return in_range.join(used, block.eqNullSafe(F.col("_block")), "left_semi")
+    low, high, blocks, with_nulls = batch.agg(
+        F.min(row_id),
+        F.max(row_id),
+        F.count_distinct(block),
+        F.collect_set(F.when(row_id.isNull(), F.col(table.partition_by))),
+    ).first()
+    numbered = table.read(partitions).where(row_id.between(low, high))
+    if blocks <= MAX_BROADCAST_BLOCKS:
+        used = F.broadcast(batch.select(block.alias("_block")).distinct())
+        numbered = numbered.join(used, block == F.col("_block"), "left_semi")
+    own = {partition for partition in with_nulls if partitions is None or partition in partitions}
+    return numbered.unionByName(table.read(own).where(row_id.isNull()))
 
 
 def not_yet_stored(table: Table, batch: DataFrame, key: Key) -> DataFrame:
-    """The batch's rows whose key the table lacks. The key starts with the name of an id."""
-    if not table.exists():
+    """The batch's rows whose key a partitioned table lacks. The key starts with an id's name."""
+    if not table.has_rows():
         return batch
-    return without_keys(batch, near_ids(table.read(), batch, key[0]), key)
+    return without_keys(batch, rivals(table, batch, key[0]), key)
+
+
+def first_unless_stored(
+    table: Table, rows: DataFrame, key: Key, order: Sequence[str], replacing: Container[Partition]
+) -> DataFrame:
+    """Of `rows`, which are to replace some partitions, the one to keep for each key.
+
+    A row that the table already holds comes first, wherever it is stored; `order` decides among
+    the others. So a stored event never gives way, and offering the same rows again changes nothing.
+    """
+    here = {partition for partition in table.partitions() if partition in replacing}
+    if elsewhere := table.partitions() - here:
+        rows = without_keys(rows, rivals(table, rows, key[0], elsewhere), key)
+    if not here:
+        return top_per_group(rows, key, order, 1, "_first").select(rows.columns)
+    named = {term for term in (*key, *order) if isinstance(term, str)}
+    fields = [field for field in rows.schema if field.name in named]
+    content = F.struct(*(F.col(field.name).cast(field.dataType) for field in fields))
+    stored = table.read(here).select(content.alias("_stored"))
+    marked = rows.join(stored, content == F.col("_stored"), "left")
+    first = top_per_group(marked, key, [F.isnull("_stored"), *order], 1, "_first")
+    return first.select(rows.columns)
 
 
 def append_distinct(table: Table, batch: DataFrame) -> int:
@@ -68,7 +99,7 @@ def upsert_first(table: Table, batch: DataFrame, key: Key, order: Sequence[str])
 
 def _changes(table: Table, incoming: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """The incoming rows that come first for their key, and the stored rows that they displace."""
-    stored = near_ids(table.read(), incoming, key[0]).select(key[0], *order, table.partition_by)
+    stored = rivals(table, incoming, key[0]).select(key[0], *order, table.partition_by)
     contenders = union_all(
         [
             incoming.withColumn("_is_new", F.lit(True)),

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.days import PROCESS_DATE
-from tunemill.operators.joins import without_keys
-from tunemill.operators.upserts import near_ids
+from tunemill.operators.upserts import not_yet_stored
 from tunemill.silver.plays import clean_plays, play_key, require_songs
 from tunemill.sources.base import Source
 from tunemill.sources.bronze import Extraction
 from tunemill.storage.audit import Outcome, Run
 from tunemill.storage.lake import Lake
+from tunemill.storage.scratch import materialize
 from tunemill.storage.state import SavedState
 
 JOB = "incremental_plays"
@@ -60,10 +60,11 @@ class IncrementalPlays:
         raw = extraction.select(self._source.read(name, extraction.days), "played_at")
         songs = self._source.read("songs")
         require_songs(raw, songs)
-        cleaned = clean_plays(raw, songs)
+        cleaned = clean_plays(raw, songs, materialize)
         quarantine = self._lake.quarantine(JOB)
         rejected = quarantine.set_aside(cleaned.rejected, f"run_{extraction.run_id}")
-        stored = near_ids(self.table.read_or_empty(cleaned.rows.schema), raw, "play_id")
-        new_plays = without_keys(cleaned.rows, stored, play_key())
+        new_plays = cleaned.finish(
+            cleaned.first_rows(not_yet_stored(self.table, cleaned.candidates, play_key()))
+        )
         appended = self.table.append(new_plays.withColumn("run_id", F.lit(extraction.run_id)))
-        return Outcome(raw.count(), appended, rejected)
+        return Outcome(cleaned.checked.count(), appended, rejected)

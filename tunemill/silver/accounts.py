@@ -11,18 +11,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.numbers import or_default, positive
-from tunemill.functions.text import has_text, lower_or, title_case, trimmed
+from tunemill.functions.numbers import or_default
+from tunemill.functions.text import lower_or, title_case, trimmed
 from tunemill.operators.ranking import keep_first, keep_newest
-from tunemill.silver.checks import Cleaned, validate
+from tunemill.silver.checks import Cleaned, above_zero, not_blank, present, validate
 from tunemill.sources.schemas import SNAPSHOT_DATE
 
 
 def clean_users(raw: DataFrame, run_time: datetime) -> Cleaned:
     """The newest version of each account. An e-mail address stays with the smallest user_id."""
-    checked, accepted = validate(
-        raw, positive("user_id") & has_text("email") & has_text("display_name")
-    )
+    checked, accepted = validate(raw, above_zero("user_id") | not_blank("email", "display_name"))
     users = accepted.select(
         "user_id",
         F.lower(trimmed("email")).alias("email"),
@@ -41,7 +39,7 @@ def clean_users(raw: DataFrame, run_time: datetime) -> Cleaned:
 
 def clean_user_profiles(raw: DataFrame, run_time: datetime) -> Cleaned:
     """The newest version of each profile. A user with several keeps the smallest profile_id."""
-    checked, accepted = validate(raw, positive("profile_id", "user_id"))
+    checked, accepted = validate(raw, above_zero("profile_id", "user_id"))
     profiles = accepted.select(
         "profile_id",
         "user_id",
@@ -61,8 +59,7 @@ def clean_user_profiles(raw: DataFrame, run_time: datetime) -> Cleaned:
 def clean_subscriptions(raw: DataFrame, run_time: datetime) -> Cleaned:
     """The last created version of each subscription. It needs a start, but may have no end."""
     checked, accepted = validate(
-        raw,
-        positive("subscription_id", "user_id") & has_text("plan") & F.col("start_date").isNotNull(),
+        raw, above_zero("subscription_id", "user_id") | not_blank("plan") | present("start_date")
     )
     subscriptions = accepted.select(
         "subscription_id",

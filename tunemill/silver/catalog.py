@@ -11,20 +11,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.numbers import count_or_zero, or_default, positive
-from tunemill.functions.text import has_text, lower_or, title_case, trimmed
+from tunemill.functions.numbers import count_or_zero, or_default
+from tunemill.functions.text import lower_or, title_case, trimmed
 from tunemill.operators.ranking import keep_first, keep_newest
-from tunemill.silver.checks import Cleaned, validate
+from tunemill.silver.checks import Cleaned, above_zero, not_blank, not_negative, present, validate
 
 
 def clean_songs(raw: DataFrame) -> Cleaned:
     """The newest playable version of each song: one with a title, artist, length and file."""
     checked, accepted = validate(
         raw,
-        positive("song_id", "artist_id")
-        & (F.col("duration") >= 0)
-        & has_text("title")
-        & has_text("file_url"),
+        above_zero("song_id", "artist_id")
+        | not_negative("duration")
+        | not_blank("title", "file_url"),
     )
     songs = accepted.select(
         "song_id",
@@ -48,7 +47,7 @@ def clean_songs(raw: DataFrame) -> Cleaned:
 
 def clean_artists(raw: DataFrame) -> Cleaned:
     """The newest named version of each artist. Different artists may share a name."""
-    checked, accepted = validate(raw, positive("artist_id") & has_text("name"))
+    checked, accepted = validate(raw, above_zero("artist_id") | not_blank("name"))
     artists = accepted.select(
         "artist_id",
         *_trimmed("name", "bio", "image_url"),
@@ -62,7 +61,7 @@ def clean_artists(raw: DataFrame) -> Cleaned:
 
 def clean_albums(raw: DataFrame) -> Cleaned:
     """The newest version of each album that has a title and an artist."""
-    checked, accepted = validate(raw, positive("album_id", "artist_id") & has_text("title"))
+    checked, accepted = validate(raw, above_zero("album_id", "artist_id") | not_blank("title"))
     albums = accepted.select(
         "album_id",
         *_trimmed("title"),
@@ -81,7 +80,7 @@ def clean_albums(raw: DataFrame) -> Cleaned:
 def clean_genres(raw: DataFrame, run_time: datetime) -> Cleaned:
     """The oldest row of each id, and of those the oldest of each name."""
     genre_id = F.coalesce(*(name for name in ("genre_id", "id") if name in raw.columns))
-    checked, accepted = validate(raw, (genre_id > 0) & has_text("name"))
+    checked, accepted = validate(raw, {"genre_id": genre_id > 0} | not_blank("name"))
     genres = accepted.select(
         genre_id.alias("genre_id"),
         title_case("name").alias("name"),
@@ -94,13 +93,13 @@ def clean_genres(raw: DataFrame, run_time: datetime) -> Cleaned:
 
 def clean_song_genres(raw: DataFrame) -> Cleaned:
     """The distinct links between a song and a genre."""
-    checked, accepted = validate(raw, positive("song_id", "genre_id"))
+    checked, accepted = validate(raw, above_zero("song_id", "genre_id"))
     return Cleaned(checked, accepted.select("song_id", "genre_id").distinct())
 
 
 def clean_ads(raw: DataFrame, run_time: datetime) -> Cleaned:
     """The last created version of each ad. An undated one counts as created at `run_time`."""
-    checked, accepted = validate(raw, positive("ad_id") & has_text("title"))
+    checked, accepted = validate(raw, above_zero("ad_id") | not_blank("title"))
     ads = accepted.select(
         "ad_id",
         *_trimmed("title", "sponsor"),
@@ -114,7 +113,7 @@ def clean_ads(raw: DataFrame, run_time: datetime) -> Cleaned:
 
 def clean_playlists(raw: DataFrame) -> Cleaned:
     """The newest version of each playlist, private unless marked. Totals stay as delivered."""
-    checked, accepted = validate(raw, positive("playlist_id", "user_id") & has_text("name"))
+    checked, accepted = validate(raw, above_zero("playlist_id", "user_id") | not_blank("name"))
     playlists = accepted.select(
         "playlist_id",
         "user_id",
@@ -130,9 +129,7 @@ def clean_playlists(raw: DataFrame) -> Cleaned:
 
 def clean_playlist_songs(raw: DataFrame, run_time: datetime) -> Cleaned:
     """The first record delivered for each id, and of those each song's first addition to a list."""
-    checked, accepted = validate(
-        raw, positive("playlist_id", "song_id") & F.col("position").isNotNull()
-    )
+    checked, accepted = validate(raw, above_zero("playlist_id", "song_id") | present("position"))
     delivery_order = [name for name in ("file_path", "record_no") if name in raw.columns]
     entries = accepted.select(
         "id",

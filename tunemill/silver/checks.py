@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.functions.text import has_text
+from tunemill.operators.frames import unchanged
 from tunemill.operators.joins import Key
+from tunemill.operators.ranking import top_per_group
 
 REJECT_REASON = "reject_reason"
-INVALID_FIELDS = "invalid_fields"
+
+
+class Unique(NamedTuple):
+    """What no two events may share, and the columns that decide between those that do."""
+
+    key: Key
+    order: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -19,12 +31,18 @@ class Cleaned:
     """The result of cleaning one table.
 
     `checked` is every raw row, unchanged, with a reject_reason that is null if it was accepted.
-    `rows` is the clean table. For event tables, `keys` lists what is unique in it.
+    The clean table, `rows`, comes from the `candidates` by applying each of `uniques` in turn, and
+    then `finish`. These steps are kept apart so that a load can let stored events take part.
     """
 
     checked: DataFrame
-    rows: DataFrame
-    keys: Sequence[Key] = ()
+    candidates: DataFrame
+    uniques: Sequence[Unique] = ()
+    finish: Callable[[DataFrame], DataFrame] = unchanged
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.finish(self.first_rows(self.candidates))
 
     @property
     def accepted(self) -> DataFrame:
@@ -32,17 +50,39 @@ class Cleaned:
 
     @property
     def rejected(self) -> DataFrame:
-        return only_rejected(self.checked)
+        return self.checked.where(F.col(REJECT_REASON).isNotNull())
 
+    def first_rows(self, candidates: DataFrame) -> DataFrame:
+        for key, order in self.uniques:
+            candidates = top_per_group(candidates, key, order, 1, "_first").drop("_first")
+        return candidates
 
-def validate(raw: DataFrame, is_valid: Column) -> tuple[DataFrame, DataFrame]:
-    """All rows with their reject_reason, and the accepted rows. A null fails the test."""
-    return raw.withColumn(REJECT_REASON, unless(is_valid, INVALID_FIELDS)), raw.where(is_valid)
 
+def validate(raw: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """All rows with their reject_reason, and the accepted rows.
+
+    `rules` has a test for each checked column, which a null fails. The reason names the first
+    column that failed, as in `invalid_user_id`.
+    """
+    reason = F.coalesce(*(unless(passes, f"invalid_{name}") for name, passes in rules.items()))
+    return raw.withColumn(REJECT_REASON, reason), raw.where(reduce(and_, rules.values()))
 
-def unless(passes: Column, reason: str) -> Column:
-    return F.when(passes, None).otherwise(reason)
 
+def above_zero(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) > 0 for name in names}
 
-def only_rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col(REJECT_REASON).isNotNull())
+
+def not_negative(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) >= 0 for name in names}
+
+
+def not_blank(*names: str) -> dict[str, Column]:
+    return {name: has_text(name) for name in names}
+
+
+def present(*names: str) -> dict[str, Column]:
+    return {name: F.col(name).isNotNull() for name in names}
+
+
+def unless(passes: Column, reason: str) -> Column:
+    return F.when(passes, None).otherwise(reason)

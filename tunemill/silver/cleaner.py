@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tunemill.days import ALL_DAYS, DayRange
+from tunemill.parallel import once
 from tunemill.silver import accounts, catalog, events
 from tunemill.silver.checks import Cleaned
 from tunemill.silver.plays import check_plays, clean_plays, distinct_plays
 from tunemill.sources.base import Source, latest
 from tunemill.sources.schemas import SNAPSHOT_DATE, SOURCE_TABLES
+from tunemill.storage.scratch import materialize
 
 _RULES = {
     "ad_impressions": events.clean_ad_impressions,
@@ -35,39 +36,59 @@ _RULES_WITH_RUN_TIME = {
 }
 
 
-@dataclass(frozen=True)
 class Cleaner:
     """Applies each table's rules to `source`. `run_time` stands in for missing creation times."""
 
-    source: Source
-    run_time: datetime
+    def __init__(self, source: Source, run_time: datetime):
+        self.source = source
+        self.run_time = run_time
+
+    def raw(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
+        return self.source.read(name, days)
 
     def clean(self, name: str, days: DayRange = ALL_DAYS) -> Cleaned:
-        raw = self.source.read(name, days)
+        raw = self.raw(name, days)
         if not SOURCE_TABLES[name].has_snapshots:
-            return self._apply_rules(name, raw)
-        cleaned = self._apply_rules(name, latest(raw, SNAPSHOT_DATE))
-        return replace(cleaned, rows=cleaned.rows.drop(SNAPSHOT_DATE))
+            return self.apply_rules(name, raw)
+        cleaned = self.apply_rules(name, latest(raw, SNAPSHOT_DATE))
+        return Cleaned(cleaned.checked, cleaned.rows.drop(SNAPSHOT_DATE))
 
     def read(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         return self.clean(name, days).rows
 
     def plays(self, with_origin: bool = False) -> DataFrame:
         """The clean plays without the costly columns: session_id and, by default, the origin."""
-        valid = check_plays(self.source.read("play_history"), self.source.read("songs"))
+        valid = check_plays(self.raw("play_history"), self.raw("songs"))
         return distinct_plays(valid.rows, with_origin)
 
     def snapshots(self, name: str) -> DataFrame:
         """All snapshots of users or of profiles, each cleaned on its own."""
-        return self._apply_rules(name, self.source.read(name)).rows
+        return self.apply_rules(name, self.raw(name)).rows
 
     def user_snapshots(self) -> DataFrame:
         """Every snapshot's clean users, with country and gender."""
         return accounts.with_profiles(self.snapshots("users"), self.snapshots("user_profiles"))
 
-    def _apply_rules(self, name: str, raw: DataFrame) -> Cleaned:
+    def apply_rules(self, name: str, raw: DataFrame) -> Cleaned:
         if name == "play_history":
-            return clean_plays(raw, self.source.read("songs"))
+            return clean_plays(raw, self.raw("songs"), self._hold)
         if name in _RULES_WITH_RUN_TIME:
             return _RULES_WITH_RUN_TIME[name](raw, self.run_time)
         return _RULES[name](raw)
+
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class StagingCleaner(Cleaner):
+    """For a job that goes over its input several times: each table is parsed and checked once."""
+
+    def __init__(self, source: Source, run_time: datetime):
+        super().__init__(source, run_time)
+        self.delivery = once(source.deliver)
+
+    def raw(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
+        return self.delivery(name, days).rows
+
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.days import PROCESS_DATE
-from tunemill.functions.numbers import or_default, positive
-from tunemill.functions.text import has_text, lower_or, trimmed, upper_or
+from tunemill.functions.numbers import or_default
+from tunemill.functions.text import lower_or, trimmed, upper_or
 from tunemill.functions.times import day_of
-from tunemill.operators.ranking import keep_first
-from tunemill.silver.checks import Cleaned, validate
+from tunemill.silver.checks import (
+    Cleaned,
+    Unique,
+    above_zero,
+    not_blank,
+    not_negative,
+    present,
+    validate,
+)
 from tunemill.sources.schemas import SOURCE_TABLES
 
 IMPRESSION_KEY = ("impression_id",)
@@ -21,10 +28,10 @@ def clean_payments(raw: DataFrame) -> Cleaned:
     """One row per payment. Without a currency it is in VND, and without a status successful."""
     checked, accepted = validate(
         raw,
-        positive("payment_id", "user_id", "duration_days")
-        & (F.col("amount") >= 0)
-        & has_text("plan")
-        & F.col("paid_at").isNotNull(),
+        above_zero("payment_id", "user_id", "duration_days")
+        | not_negative("amount")
+        | not_blank("plan")
+        | present("paid_at"),
     )
     payments = accepted.select(
         "payment_id",
@@ -38,14 +45,14 @@ def clean_payments(raw: DataFrame) -> Cleaned:
         trimmed("note").alias("note"),
         day_of("paid_at").alias(PROCESS_DATE),
     )
-    key = ["payment_id"]
-    return Cleaned(checked, keep_first(payments, key, ["paid_at"]), [key])
+    others = [name for name in payments.columns if name not in ("payment_id", "paid_at")]
+    return Cleaned(checked, payments, [Unique(["payment_id"], ["paid_at", *others])])
 
 
-def check_ad_impressions(raw: DataFrame) -> Cleaned:
-    """Validate and normalise impressions but keep duplicates, which a stream resolves later."""
+def clean_ad_impressions(raw: DataFrame) -> Cleaned:
+    """One row per impression. Where copies differ only in the click, it counts as unclicked."""
     checked, accepted = validate(
-        raw, positive("impression_id", "ad_id", "user_id") & F.col("shown_at").isNotNull()
+        raw, above_zero("impression_id", "ad_id", "user_id") | present("shown_at")
     )
     impressions = accepted.select(
         "impression_id",
@@ -55,14 +62,7 @@ def check_ad_impressions(raw: DataFrame) -> Cleaned:
         or_default("is_clicked", False).alias("is_clicked"),
         day_of("shown_at").alias(PROCESS_DATE),
     )
-    return Cleaned(checked, impressions)
-
-
-def clean_ad_impressions(raw: DataFrame) -> Cleaned:
-    """One row per impression. Where copies differ only in the click, it counts as unclicked."""
-    valid = check_ad_impressions(raw)
-    impressions = keep_first(valid.rows, IMPRESSION_KEY, IMPRESSION_ORDER)
-    return Cleaned(valid.checked, impressions, [IMPRESSION_KEY])
+    return Cleaned(checked, impressions, [Unique(IMPRESSION_KEY, IMPRESSION_ORDER)])
 
 
 def clean_likes(raw: DataFrame) -> Cleaned:
@@ -78,8 +78,8 @@ def clean_follows(raw: DataFrame) -> Cleaned:
 
 def check_follows(raw: DataFrame) -> Cleaned:
     """Validate follows but keep duplicates."""
-    is_valid = positive("follow_id", "user_id", "artist_id") & _has_follow_time(raw)
-    return Cleaned(*validate(raw, is_valid))
+    ids = above_zero("follow_id", "user_id", "artist_id")
+    return Cleaned(*validate(raw, ids | {"followed_at": _has_follow_time(raw)}))
 
 
 def _has_follow_time(raw: DataFrame) -> Column:
@@ -94,10 +94,9 @@ def _first_reactions(
     """One row per event id, and of those each user's first reaction to a song or artist."""
     table = SOURCE_TABLES[name]
     pair = ["user_id", target_id]
-    checked, accepted = validate(raw, positive(event_id, *pair) & has_time)
+    checked, accepted = validate(raw, above_zero(event_id, *pair) | {table.event_time: has_time})
     reactions = accepted.select(
         event_id, *pair, table.event_time, day_of(table.filing_time(raw)).alias(PROCESS_DATE)
     )
-    one_per_id = keep_first(reactions, [event_id], [*pair, table.event_time])
-    first = keep_first(one_per_id, pair, [table.event_time, event_id])
-    return Cleaned(checked, first, [[event_id], pair])
+    per_id = Unique([event_id], [*pair, table.event_time, PROCESS_DATE])
+    return Cleaned(checked, reactions, [per_id, Unique(pair, [table.event_time, event_id])])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,24 @@ from tunemill.days import PROCESS_DATE
 from tunemill.functions.numbers import four_decimals, positive
 from tunemill.functions.text import lower_or, trimmed
 from tunemill.functions.times import day_of, hour_of, weekday_of
+from tunemill.operators.frames import unchanged
 from tunemill.operators.joins import Key, lookup
 from tunemill.operators.ranking import keep_newest, top_per_group
 from tunemill.operators.sessions import with_session_ids
-from tunemill.silver.checks import INVALID_FIELDS, REJECT_REASON, Cleaned, unless
+from tunemill.silver.checks import REJECT_REASON, Cleaned, Unique, unless
 
 # The share of a song that makes a play completed, and up to which it is a skip. The player's own
 # flags are unreliable and are replaced.
 COMPLETED_FROM = 0.8
 SKIPPED_UP_TO = 0.3
 
+INVALID_FIELDS = "invalid_fields"
 SONG_LOOKUP_FAILED = "song_lookup_failed"
 _ORIGIN = ("source", "device_type")
 PLAY_ORDER = ("user_id", "played_at", "song_id", "duration_played", *_ORIGIN)
 
+Hold = Callable[[DataFrame], DataFrame]
+
 
 class EmptySongCatalog(ValueError):
     """Without songs every play would be rejected, which points to a failed delivery."""
@@ -39,13 +45,14 @@ def play_key() -> Key:
     return ["play_id", F.when(F.col("play_id").isNull(), stand_in)]
 
 
-def check_plays(raw: DataFrame, raw_songs: DataFrame) -> Cleaned:
+def check_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) -> Cleaned:
     """Validate plays and add their song's artist, genre and duration. Duplicates stay.
 
     Songs are looked up in the raw catalog, so a song with a bad title doesn't cost its plays.
+    `hold` may store the joined rows, so that the several uses of the result don't repeat the join.
     """
     versions = raw_songs.select("song_id", "duration", "artist_id", "genre_id", "updated_at")
-    with_song = lookup(raw, keep_newest(versions, ["song_id"], "updated_at"), "song_id")
+    with_song = hold(lookup(raw, keep_newest(versions, ["song_id"], "updated_at"), "song_id"))
     is_valid = (
         positive("user_id", "song_id")
         & F.col("played_at").isNotNull()
@@ -64,6 +71,7 @@ def check_plays(raw: DataFrame, raw_songs: DataFrame) -> Cleaned:
         "artist_id",
         "genre_id",
         "duration",
+        day_of("played_at").alias(PROCESS_DATE),
     )
     return Cleaned(with_song.select(*raw.columns, reason.alias(REJECT_REASON)), accepted)
 
@@ -87,7 +95,7 @@ def with_measures(plays: DataFrame) -> DataFrame:
         rate.alias("completion_rate"),
         hour_of("played_at").alias("hour_of_day"),
         weekday_of("played_at").alias("day_of_week"),
-        day_of("played_at").alias(PROCESS_DATE),
+        PROCESS_DATE,
     )
 
 
@@ -102,9 +110,12 @@ def distinct_plays(accepted: DataFrame, with_origin: bool = True) -> DataFrame:
     return with_measures(top_per_group(accepted, play_key(), order, 1)).drop(*unused)
 
 
-def clean_plays(raw: DataFrame, raw_songs: DataFrame) -> Cleaned:
+def clean_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) -> Cleaned:
     """One row per accepted play, with its song's data, measures and session id."""
-    valid = check_plays(raw, raw_songs)
-    # A row that lost its play_id to another still shows that its user was listening.
-    plays = with_session_ids(distinct_plays(valid.rows), activity=valid.rows)
-    return Cleaned(valid.checked, plays, [play_key()])
+    valid = check_plays(raw, raw_songs, hold)
+
+    def finish(plays: DataFrame) -> DataFrame:
+        # A row that lost its play_id to another still shows that its user was listening.
+        return with_session_ids(with_measures(plays), activity=valid.rows)
+
+    return Cleaned(valid.checked, valid.rows, [Unique(play_key(), PLAY_ORDER)], finish)

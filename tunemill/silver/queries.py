@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.adhoc import open_silver
+from tunemill.adhoc import RUN_TIME, open_silver, open_source
 from tunemill.days import ALL_DAYS, PROCESS_DATE
+from tunemill.functions.times import day_of
 from tunemill.operators.frames import union_all
+from tunemill.silver.changes import snapshot_changes
 from tunemill.silver.checks import REJECT_REASON
+from tunemill.silver.cleaner import StagingCleaner
 from tunemill.silver.store import SilverStore
 from tunemill.sources.schemas import SOURCE_TABLES
 from tunemill.storage.lake import Lake
@@ -98,7 +101,7 @@ def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that fail validation or the song lookup, as the quarantine holds them."""
     quarantine = Lake.temporary(spark).quarantine("play_history")
     rejected = open_silver(spark, data_dir).clean("play_history").rejected
-    quarantine.set_aside(rejected, ALL_DAYS.label)
+    quarantine.replace_days(rejected, day_of("played_at"), ALL_DAYS)
     return quarantine.read_or_empty(rejected.schema).select(rejected.columns)
 
 
@@ -112,7 +115,12 @@ def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.groupBy("table_name", REJECT_REASON).agg(F.count("*").alias("rows_rejected"))
 
 
+def catalog_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, subscriptions, playlists and genre links that each snapshot changed."""
+    return snapshot_changes(open_silver(spark, data_dir))
+
+
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     store = SilverStore(Lake.temporary(spark))
-    store.publish(open_silver(spark, data_dir), name)
+    store.publish(StagingCleaner(open_source(spark, data_dir), RUN_TIME), name)
     return store.read(name).drop(PROCESS_DATE)

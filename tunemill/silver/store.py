@@ -5,22 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.days import ALL_DAYS, DayRange
 from tunemill.functions.times import day_of
-from tunemill.operators.joins import without_keys
-from tunemill.operators.upserts import near_ids
-from tunemill.silver.checks import REJECT_REASON, Cleaned, only_rejected
-from tunemill.silver.cleaner import Cleaner
+from tunemill.operators.upserts import first_unless_stored
+from tunemill.silver.checks import REJECT_REASON, Cleaned
+from tunemill.silver.cleaner import Cleaner, StagingCleaner
 from tunemill.silver.plays import require_songs
 from tunemill.sources.base import EmptySource
 from tunemill.sources.schemas import SNAPSHOT_DATE, SOURCE_TABLES, SourceTable
 from tunemill.storage.audit import Outcome
 from tunemill.storage.lake import USER_SNAPSHOTS, Lake
+from tunemill.storage.scratch import materialize
 from tunemill.storage.state import FIRST_WATERMARK
-from tunemill.storage.table import Table
 
 UNREADABLE_FILE = "unreadable_file"
 _RAW_DAYS = "raw_days"
@@ -46,27 +45,34 @@ class SilverStore:
         days = [day for name in names for day in self.lake.silver(name).notes().get(_RAW_DAYS, [])]
         return DayRange.spanning(map(date.fromisoformat, days))
 
-    def publish(self, cleaner: Cleaner, name: str, days: DayRange = ALL_DAYS) -> Outcome:
+    def publish(self, cleaner: StagingCleaner, name: str, days: DayRange = ALL_DAYS) -> Outcome:
         """Clean one table. An event table replaces `days`, a catalog table is replaced whole.
 
-        Without any input the stored table is left as it is.
+        Its quarantine is replaced likewise. A stored event wins against any repeat of it, so on
+        unchanged input nothing changes. Without any input the stored table is left as it is.
         """
         source_table, table = SOURCE_TABLES[name], self.lake.silver(name)
         days = days if source_table.event_time else ALL_DAYS
+        raw, unreadable = cleaner.delivery(name, days)
         if name == "play_history":
-            require_songs(cleaner.source.read(name, days), cleaner.source.read("songs"))
-        unreadable = cleaner.source.unreadable_files(source_table, days)
+            require_songs(raw, cleaner.raw("songs"))
         if unreadable is not None:
-            set_files_aside(self.lake, name, unreadable, days.label)
+            # A day's events may land at any later time, so all later files have been read.
+            self.lake.quarantine(f"{name}_files").replace_days(
+                as_rejected(unreadable), day_of("extracted_at"), DayRange(first=days.first)
+            )
 
+        raw_day = _raw_day(source_table)
         cleaned = cleaner.clean(name, days)
-        rows_in, rows_error, raw_days = self._quarantine(source_table, cleaned, days.label)
+        rows_in, *ends = cleaned.checked.agg(F.count("*"), F.min(raw_day), F.max(raw_day)).first()
+        day = day_of(source_table.filing_time(raw)) if source_table.event_time else raw_day
+        rows_error = self.lake.quarantine(name).replace_days(cleaned.rejected, day, days)
         if not rows_in:
             return Outcome(status="skipped", message="No input rows")
 
-        span = sorted({*table.notes().get(_RAW_DAYS, []), *map(str, raw_days)})
+        span = sorted({*table.notes().get(_RAW_DAYS, []), *map(str, filter(None, ends))})
         rows_out = table.replace(
-            _not_stored_on_other_days(cleaned, table, days),
+            cleaned.finish(self._first_events(name, cleaned, days)),
             days if source_table.event_time else None,
             {_RAW_DAYS: span[:1] + span[-1:]},
         )
@@ -74,43 +80,31 @@ class SilverStore:
 
     def publish_user_snapshots(self, cleaner: Cleaner) -> Outcome:
         """Store the source's user snapshots beside the earlier ones, for the user dimension."""
-        table, raw = self.lake.silver(USER_SNAPSHOTS), cleaner.source.read("users")
+        table, raw = self.lake.silver(USER_SNAPSHOTS), cleaner.raw("users")
         delivered = dict(raw.groupBy(SNAPSHOT_DATE).count().collect())
         return Outcome(sum(delivered.values()), table.replace(cleaner.user_snapshots(), delivered))
 
-    def _quarantine(
-        self, table: SourceTable, cleaned: Cleaned, batch: str
-    ) -> tuple[int, int, list[date]]:
-        """Set rejected rows aside. Returns the rows read and rejected, and the first and last day.
+    def _first_events(self, name: str, cleaned: Cleaned, days: DayRange) -> DataFrame:
+        """Remove repeats, among the candidates and of what is stored.
 
-        One pass does both. It has no shuffle, so Spark counts a retried task's rows only once.
+        Where that takes two steps, the outcome of the first is stored too: an event that loses the
+        second step still holds its id against later claims.
         """
-        observation, day = Observation(), _raw_day(table)
-        ends = F.array_compact(F.array(F.min(day), F.max(day)))
-        seen = cleaned.checked.observe(observation, F.count("*").alias("rows"), ends.alias("ends"))
-        rejected = self.lake.quarantine(table.name).set_aside(only_rejected(seen), batch)
-        return observation.get["rows"], rejected, observation.get["ends"]
+        rows, uniques = cleaned.candidates, cleaned.uniques
+        if len(uniques) > 1:
+            by_id = self.lake.first_by_id(name)
+            rows = materialize(first_unless_stored(by_id, rows, *uniques[0], days))
+            by_id.replace(rows, days)
+        if uniques:
+            rows = first_unless_stored(self.lake.silver(name), rows, *uniques[-1], days)
+        return rows
 
 
-def set_files_aside(lake: Lake, name: str, files: DataFrame, batch: str) -> None:
-    """List unreadable files in the quarantine, without their text, which may hold secrets."""
-    listed = files.withColumns(
-        {"characters": F.length("content"), REJECT_REASON: F.lit(UNREADABLE_FILE)}
-    )
-    lake.quarantine(f"{name}_files").set_aside(listed.drop("content"), batch)
+def as_rejected(unreadable_files: DataFrame) -> DataFrame:
+    return unreadable_files.withColumn(REJECT_REASON, F.lit(UNREADABLE_FILE))
 
 
 def _raw_day(table: SourceTable) -> Column:
     if table.event_time:
         return day_of(table.event_time)
     return F.col(SNAPSHOT_DATE) if table.has_snapshots else F.lit(None).cast("date")
-
-
-def _not_stored_on_other_days(cleaned: Cleaned, table: Table, days: DayRange) -> DataFrame:
-    """Keep keys unique across runs: an event that another day already holds stays there."""
-    rows = cleaned.rows
-    other_days = {day for day in table.partitions() if day is not None and day not in days}
-    for key in cleaned.keys if other_days else ():
-        stored = near_ids(table.read(other_days), cleaned.checked, key[0])
-        rows = without_keys(rows, stored, key)
-    return rows

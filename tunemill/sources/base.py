@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.days import ALL_DAYS, DayRange
+from tunemill.days import ALL_DAYS, DayRange, midnight
 from tunemill.operators.frames import empty_frame
-from tunemill.sources.schemas import SOURCE_TABLES, SourceTable
+from tunemill.sources.schemas import SNAPSHOT_DATE, SOURCE_TABLES, SourceTable
+
+
+class Delivery(NamedTuple):
+    """A table's rows, and the files that had to be skipped if its source can have any."""
+
+    rows: DataFrame
+    unreadable_files: DataFrame | None = None
 
 
 class Source(ABC):
@@ -26,16 +34,23 @@ class Source(ABC):
     def read(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         """An event table's rows of `days`, or a whole catalog table."""
         table = SOURCE_TABLES[name]
-        rows = self.scan(table, days)
-        return rows.where(days.covers(table.filing_time(rows))) if table.event_time else rows
+        return filed_on(days, table, self.scan(table, days))
 
     @abstractmethod
     def scan(self, table: SourceTable, days: DayRange) -> DataFrame:
         """At least the rows of `days`; the range only serves to skip files."""
 
-    def unreadable_files(self, table: SourceTable, days: DayRange) -> DataFrame | None:
-        """The files that `scan` had to skip, if this source can have any."""
-        return None
+    def deliver(self, name: str, days: DayRange = ALL_DAYS) -> Delivery:
+        """The rows of `read`, for use in several passes. Text is parsed and verified here, once."""
+        return Delivery(self.read(name, days))
+
+    def snapshots(self, table: SourceTable) -> dict[datetime, DataFrame]:
+        """Each full snapshot of a catalog table that the source has kept, by its time."""
+        if not table.has_snapshots:
+            return {}
+        rows = self.read(table.name)
+        days = rows.agg(F.collect_set(SNAPSHOT_DATE)).first()[0]
+        return {midnight(day): rows.where(F.col(SNAPSHOT_DATE) == day) for day in days}
 
 
 class EmptySource(Source):
@@ -56,6 +71,10 @@ class CatalogBefore(Source):
         return self._source.scan(table, days).where(F.col(changed_at) < self._moment)
 
 
+def filed_on(days: DayRange, table: SourceTable, rows: DataFrame) -> DataFrame:
+    return rows.where(days.covers(table.filing_time(rows))) if table.event_time else rows
+
+
 def latest(rows: DataFrame, column: str) -> DataFrame:
     """The rows of the newest snapshot, the one with the greatest `column`."""
     return rows.where(F.col(column) == rows.select(F.max(column)).scalar())

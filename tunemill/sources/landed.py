@@ -7,24 +7,28 @@ sidecar, `<name>_metadata.json`, that declares the number of records.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunemill.days import DayRange
+from tunemill.days import ALL_DAYS, DayRange, utc
 from tunemill.functions.parsing import only_if, parse_as, parse_time, whole_json
 from tunemill.functions.text import has_text
 from tunemill.functions.times import day_of
+from tunemill.operators.frames import union_all
 from tunemill.operators.joins import lookup
-from tunemill.sources.base import Source, latest
-from tunemill.sources.schemas import SNAPSHOT_DATE, SourceTable
+from tunemill.sources.base import Delivery, Source, filed_on, latest
+from tunemill.sources.schemas import SNAPSHOT_DATE, SOURCE_TABLES, SourceTable
+from tunemill.storage.files import Folder
+from tunemill.storage.scratch import materialize
 
 FILE_COLUMNS = "file_path string, source_table string, extracted_at timestamp, content string"
 SIDECAR_SUFFIX = "_metadata.json"
 UNREADABLE = "unreadable"
 
 _SIDECAR = T.StructType([T.StructField("row_count", T.StringType())])
-_LANDED_PATH = r"((?:events|catalog)/([^/]+)/[^/]+)\z"
 _NAME_WITH_TIME = r"\A(\d{4})_(\d\d)_(\d\d)_(\d\d)_(\d\d)_(\d\d).*"
 
 
@@ -39,13 +43,19 @@ class LandedFiles(Source):
         return []
 
     def scan(self, table: SourceTable, days: DayRange) -> DataFrame:
-        rows = records(self._current_files(table, days), table)
-        if table.has_snapshots:
-            rows = rows.withColumn(SNAPSHOT_DATE, F.coalesce(SNAPSHOT_DATE, day_of("extracted_at")))
-        return rows
+        return records(self._current_files(table, days), table)
+
+    def deliver(self, name: str, days: DayRange = ALL_DAYS) -> Delivery:
+        table = SOURCE_TABLES[name]
+        files = materialize(parsed(self._current_files(table, days), table))
+        rows, unreadable = unpacked(files, table)
+        return Delivery(filed_on(days, table, rows), unreadable)
 
-    def unreadable_files(self, table: SourceTable, days: DayRange) -> DataFrame:
-        return unreadable_files(self._current_files(table, days))
+    def snapshots(self, table: SourceTable) -> dict[datetime, DataFrame]:
+        files = data_files(self.files, table.name)
+        micros = files.agg(F.collect_set(F.unix_micros("extracted_at"))).first()[0]
+        times = (utc("1970-01-01") + timedelta(microseconds=since) for since in micros)
+        return {at: records(files.where(F.col("extracted_at") == at), table) for at in times}
 
     def _current_files(self, table: SourceTable, days: DayRange) -> DataFrame:
         files = data_files(self.files, table.name)
@@ -57,19 +67,24 @@ class LandedFiles(Source):
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """One row per file `<root>/<events|catalog>/<table>/<yyyy_MM_dd_HH_mm_ss>*.json`.
 
-    A file whose name holds no time counts as extracted when it was last modified.
+    A file whose name holds no time counts as extracted when it was last modified. Each table's
+    folder is a scan of its own, so a condition on `source_table` spares the others.
     """
-    files = spark.read.load(
-        root, "binaryFile", recursiveFileLookup="true", pathGlobFilter="*.json"
-    ).where(F.col("path").rlike(_LANDED_PATH))
     name = F.substring_index("path", "/", -1)
     named_time = parse_time(F.regexp_replace(name, _NAME_WITH_TIME, "$1-$2-$3 $4:$5:$6"))
-    return files.select(
-        F.regexp_extract("path", _LANDED_PATH, 1).alias("file_path"),
-        F.regexp_extract("path", _LANDED_PATH, 2).alias("source_table"),
-        F.coalesce(named_time, "modificationTime").alias("extracted_at"),
-        F.col("content").cast("string"),
-    )
+    tables = [
+        spark.read.load(f"{root}/{category}/{table}", "binaryFile", pathGlobFilter="*.json").select(
+            F.concat(F.lit(f"{category}/{table}/"), name).alias("file_path"),
+            F.lit(table).alias("source_table"),
+            F.coalesce(named_time, "modificationTime").alias("extracted_at"),
+            F.col("content").cast("string"),
+        )
+        for category in ("events", "catalog")
+        for table in Folder(spark, f"{root}/{category}").names()
+    ]
+    if not tables:
+        raise FileNotFoundError(f"No landed tables in {root}")
+    return union_all(tables)
 
 
 def data_files(files: DataFrame, table_name: str) -> DataFrame:
@@ -80,36 +95,57 @@ def records(files: DataFrame, table: SourceTable) -> DataFrame:
     """The records of data files, typed as declared; missing and unfit values are null.
 
     `file_path`, `extracted_at` and `record_no` tell where a record came from, and `landed_text`
-    holds its fields as they were written.
+    holds its fields as they were written. An object or array is unfit even for a text field.
     """
-    # Read as text, the JSON values true and "true" would look the same. A variant keeps the quotes.
-    flags = {field.name for field in table.schema if isinstance(field.dataType, T.BooleanType)}
+    return _typed(parsed(files, table), table)
+
+
+def unpacked(files: DataFrame, table: SourceTable) -> Delivery:
+    """The `records` of `parsed` files, and those of the files that are unreadable."""
+    return Delivery(_typed(files, table), files.where(F.isnull("records")).drop("records"))
+
+
+def parsed(files: DataFrame, table: SourceTable) -> DataFrame:
+    """The files with `records`, null if unreadable, in place of text that may hold secrets."""
+    # Read as text, true and "true" would look the same, and so would [] and "[]".
     layout = T.StructType()
-    for name in table.schema.names:
-        layout.add(name, T.VariantType() if name in flags else T.StringType())
+    for field in table.schema:
+        kind_matters = isinstance(field.dataType, (T.BooleanType, T.StringType))
+        layout.add(field.name, T.VariantType() if kind_matters else T.StringType())
+    found = F.coalesce(*_readings(layout).values())
+    return files.withColumns({"characters": F.length("content"), "records": found}).drop("content")
+
+
+def _typed(files: DataFrame, table: SourceTable) -> DataFrame:
     origin = ["file_path", "extracted_at"]
-    parsed = F.coalesce(*_readings(layout).values())
-    exploded = files.select(*origin, F.posexplode(parsed).alias("record_no", "record"))
-    text = {name: F.col("record")[name] for name in layout.names}
-    text.update({name: F.to_json(text[name]) for name in flags})
-    return exploded.select(
-        *(parse_as(text[field.name], field.dataType).alias(field.name) for field in table.schema),
+    # For a plain explode of a column, Spark would parse twice more just to skip empty arrays.
+    exploded = files.select(*origin, F.posexplode_outer("records").alias("record_no", "record"))
+    text = {field.name: _as_text(F.col("record")[field.name], field) for field in table.schema}
+    values = {field.name: parse_as(text[field.name], field.dataType) for field in table.schema}
+    if table.has_snapshots:
+        values[SNAPSHOT_DATE] = F.coalesce(values[SNAPSHOT_DATE], day_of("extracted_at"))
+    return exploded.where(F.col("record_no").isNotNull()).select(
+        *(value.alias(name) for name, value in values.items()),
         *origin,
         "record_no",
         F.struct([value.alias(name) for name, value in text.items()]).alias("landed_text"),
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    return files.where(F.coalesce(*_readings(_SIDECAR).values()).isNull())
+def _as_text(value: Column, field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.BooleanType):
+        return F.to_json(value)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.cast("string"))
+    return value
 
 
 def file_audit(files: DataFrame) -> DataFrame:
     """Each data file's form and number of records, compared with what its sidecar declares."""
     data = files.where(~_is_sidecar())
     shapes = [
-        only_if(_shape(form, F.array_size(parsed)), lambda shape: shape.record_count.isNotNull())
-        for form, parsed in _readings(_SIDECAR).items()
+        only_if(_shape(form, F.array_size(found)), lambda shape: shape.record_count.isNotNull())
+        for form, found in _readings(_SIDECAR).items()
     ]
     counted = data.select(
         "file_path",

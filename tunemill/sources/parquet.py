@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tunemill.days import DayRange
+from tunemill.days import ALL_DAYS, DayRange
 from tunemill.operators.frames import empty_frame
-from tunemill.sources.base import Source
+from tunemill.sources.base import Delivery, Source
 from tunemill.sources.landed import FILE_COLUMNS, LandedFiles
 from tunemill.sources.schemas import SOURCE_TABLES, SourceTable
 from tunemill.storage.files import Folder
@@ -42,8 +43,11 @@ class ParquetSource(Source):
             return self._export(table.name, table.schema)
         return self.landed.scan(table, days)
 
-    def unreadable_files(self, table: SourceTable, days: DayRange) -> DataFrame | None:
-        return None if table.name in self._exports else self.landed.unreadable_files(table, days)
+    def deliver(self, name: str, days: DayRange = ALL_DAYS) -> Delivery:
+        return (super() if name in self._exports else self.landed).deliver(name, days)
+
+    def snapshots(self, table: SourceTable) -> dict[datetime, DataFrame]:
+        return (super() if table.name in self._exports else self.landed).snapshots(table)
 
     def _export(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tunemill.gold.aggregates import daily_ad_stats
 from tunemill.operators.upserts import refresh_changed_days, upsert_first
-from tunemill.silver.events import IMPRESSION_KEY, IMPRESSION_ORDER, check_ad_impressions
+from tunemill.silver.events import IMPRESSION_KEY, IMPRESSION_ORDER, clean_ad_impressions
 from tunemill.storage.lake import Lake
 from tunemill.streaming.job import StreamJob
 
@@ -26,7 +26,7 @@ class DailyAdStats(StreamJob):
         self.stats = self.table("stats")
 
     def prepare(self, impressions: DataFrame) -> DataFrame:
-        return check_ad_impressions(impressions).rows
+        return clean_ad_impressions(impressions).candidates
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         upsert_first(self.impressions, batch, IMPRESSION_KEY, IMPRESSION_ORDER)
