@@ -11,6 +11,7 @@ from tests.support import RowSource, rows_of
 from tunemill.adhoc import open_silver
 from tunemill.days import DayRange, utc
 from tunemill.silver.cleaner import Cleaner
+from tunemill.storage.audit import Outcome
 from tunemill.warehouse import dimensions
 from tunemill.warehouse.facts import load_fact
 
@@ -96,9 +97,9 @@ def test_facts_load_once_and_orphans_load_when_their_member_arrives(silver, lake
     dimensions.load_user_dimension(lake, source.user_snapshots())
     events = source.plays(with_origin=True)
 
-    assert load_fact(lake, "fact_plays", events)[:3] == (4, 3, 1)
-    assert load_fact(lake, "fact_plays", events)[:3] == (1, 0, 1)
+    assert load_fact(lake, "fact_plays", events) == Outcome(3, 3, rows_held=1)
+    assert load_fact(lake, "fact_plays", events) == Outcome(0, 0, rows_held=1)
     dimensions.load_user_dimension(lake, silver(users=[user(3)]).user_snapshots())
-    assert load_fact(lake, "fact_plays", events)[:3] == (1, 1, 0)
+    assert load_fact(lake, "fact_plays", events) == Outcome(1, 1, rows_held=0)
     facts = lake.warehouse("fact_plays").read()
     assert rows_of(facts, "play_id", "genre_id") == [(None, 1), (None, 1), (1, None), (2, 1)]

@@ -16,7 +16,6 @@ from tunemill.sources.base import CatalogBefore
 from tunemill.sources.schemas import SNAPSHOT_DATE
 from tunemill.storage.audit import Outcome
 from tunemill.storage.lake import Lake
-from tunemill.storage.scratch import materialize
 from tunemill.warehouse import dimensions
 from tunemill.warehouse.facts import FACTS, load_fact, orphans
 
@@ -118,7 +117,7 @@ def _loaded_fact(spark: SparkSession, data_dir: str, name: str, since: date | No
         is_plays = table == "fact_plays"
         events = silver.plays(with_origin=True) if is_plays else silver.read(fact.silver_table)
         wanted = DayRange(first=since).covers(F.col(fact.event_time))
-        return load_fact(lake, table, materialize(events.where(wanted)))
+        return load_fact(lake, table, events.where(wanted))
 
     with lake.audit.start(name) as run:
         run.for_each("warehouse", [f"dim_{entity}" for entity in fact.entities], load_dimension)
