@@ -7,63 +7,65 @@ from pyspark.sql import functions as F
 
 from tunemill.adhoc import open_plays, open_silver
 from tunemill.marts import activity, charts, listeners, recommendations, revenue, subscribers
+from tunemill.marts.rollups import tallied
 from tunemill.sources.schemas import SNAPSHOT_DATE
+from tunemill.storage.scratch import materialize
 from tunemill.warehouse.dimensions import user_versions
 
 
 def mart_top_songs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """All songs of each day, ranked by plays."""
-    return charts.top_songs_daily(open_plays(spark, data_dir))
+    return charts.top_songs_daily(_tallies(spark, data_dir))
 
 
 def mart_top_songs_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """All songs of each week from Monday to Sunday, ranked by plays."""
-    return charts.top_songs_weekly(open_plays(spark, data_dir))
+    return charts.top_songs_weekly(_tallies(spark, data_dir))
 
 
 def mart_top_songs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """All songs of each month, ranked by plays."""
-    return charts.top_songs_monthly(open_plays(spark, data_dir))
+    return charts.top_songs_monthly(_tallies(spark, data_dir))
 
 
 def mart_genre_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's audience and share of plays per day."""
-    return charts.genre_stats_daily(open_plays(spark, data_dir))
+    return charts.genre_stats_daily(_tallies(spark, data_dir))
 
 
 def mart_genre_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's audience and share of plays per month."""
-    return charts.genre_stats_monthly(open_plays(spark, data_dir))
+    return charts.genre_stats_monthly(_tallies(spark, data_dir))
 
 
 def mart_artist_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's plays, listeners, songs and listening time per month."""
-    return charts.artist_stats_monthly(open_plays(spark, data_dir))
+    return charts.artist_stats_monthly(_tallies(spark, data_dir))
 
 
 def mart_completion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fully each genre's songs are heard, and how often they are skipped."""
-    return charts.completion_stats(open_plays(spark, data_dir))
+    return charts.completion_stats(_tallies(spark, data_dir))
 
 
 def mart_hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners by weekday and hour."""
-    return activity.hourly_heatmap(open_plays(spark, data_dir))
+    return activity.hourly_heatmap(_tallies(spark, data_dir))
 
 
 def mart_yoy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's plays and listeners beside those of a year before."""
-    return activity.yoy_comparison(open_plays(spark, data_dir))
+    return activity.yoy_comparison(_tallies(spark, data_dir))
 
 
 def mart_dau_wau_mau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact active users of each day and of the 7 and 30 days ending with it."""
-    return activity.dau_wau_mau(open_plays(spark, data_dir))
+    return activity.dau_wau_mau(_tallies(spark, data_dir))
 
 
 def mart_dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users with their moving average and daily change."""
-    return activity.dau_trend(open_plays(spark, data_dir))
+    return activity.dau_trend(_tallies(spark, data_dir))
 
 
 def mart_avg_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def mart_user_plan_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_user_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener as heavy, regular, casual, occasional, at risk or churned."""
-    return listeners.user_segmentation(open_plays(spark, data_dir))
+    return listeners.user_segmentation(_tallies(spark, data_dir))
 
 
 def mart_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +98,14 @@ def mart_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_user_personal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's lifetime totals."""
-    return listeners.user_personal_stats(open_plays(spark, data_dir))
+    tallies = tallied(materialize(open_plays(spark, data_dir)))
+    return listeners.user_personal_stats(tallies, tallies)
 
 
 def mart_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's favourite genre, artist, hour and place to start a play."""
-    return listeners.user_preferences(open_plays(spark, data_dir, with_origin=True))
+    tallies = tallied(materialize(open_plays(spark, data_dir, with_origin=True)))
+    return listeners.user_preferences(tallies, tallies)
 
 
 def mart_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +125,8 @@ def mart_revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten popular, unheard songs for each listener."""
-    return recommendations.song_recommendations(open_plays(spark, data_dir))
+    return recommendations.song_recommendations(_tallies(spark, data_dir))
+
+
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tallied(open_plays(spark, data_dir))
