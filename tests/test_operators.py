@@ -16,8 +16,9 @@ from tests.support import frame, rows_of
 from tunemill.operators import graphs, overlaps, upserts
 from tunemill.operators.ordered import ranked, sliced, with_earlier_max, with_running_sum
 from tunemill.operators.ranking import keep_newest
-from tunemill.operators.similarity import Similar, similar_sets
+from tunemill.operators.similarity import Similar, band_matches, similar_sets
 from tunemill.operators.upserts import refresh_changed_days, upsert_first
+from tunemill.storage.scratch import materialize
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -78,11 +79,13 @@ def test_running_values_continue_across_slices(spark, settings):
     ("broadcast_limit", "kept"),
     [(10, [*range(5, 1024), *range(87 * 1024, 90_001)]), (1, range(5, 90_001))],
 )
-def test_only_stored_ids_near_the_batchs_are_candidates(spark, monkeypatch, broadcast_limit, kept):
+def test_only_ids_near_the_batchs_are_rivals(spark, lake, monkeypatch, broadcast_limit, kept):
     monkeypatch.setattr(upserts, "MAX_BROADCAST_BLOCKS", broadcast_limit)
-    batch = frame(spark, "id long", [(5,), (90_000,), (None,)])
-    candidates = upserts.near_ids(spark.range(100_000).union(batch).distinct(), batch, "id")
-    assert [row_id for (row_id,) in rows_of(candidates)] == [None, *kept]
+    batch = frame(spark, "id long, day int", [(5, 1), (90_000, 1), (None, 1)])
+    table = lake.table("events", "day")
+    table.append(spark.range(100_000).withColumn("day", F.lit(2)))
+    table.append(frame(spark, batch.schema, [(None, 1), (None, 2)]))
+    assert rows_of(upserts.rivals(table, batch, "id")) == [(None, 1), *((n, 2) for n in kept)]
 
 
 def test_an_upsert_rewrites_only_days_that_change_and_derived_days_follow(spark, lake):
@@ -120,8 +123,32 @@ def test_similar_sets_finds_exactly_the_qualifying_pairs(
     assert rows_of(found) == expected
 
 
-@pytest.mark.parametrize("rare_up_to", [1, 12, 30, 1000])
-def test_top_overlaps_are_exact_wherever_common_members_begin(spark, rare_up_to):
+def test_minhash_bands_find_nearly_all_pairs_and_only_true_ones(spark):
+    chance = random.Random(1)
+    sets = {n: {0, *(n // 4 * 30 + x for x in chance.sample(range(30), 14))} for n in range(400)}
+    expected = {
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(sets.items(), 2)
+        if 10 * len(x & y) >= 3 * len(x | y)
+    }
+    found = set(rows_of(similar_sets(as_rows(spark, sets), Similar(Fraction(3, 10)), 0.005)))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 200
+
+
+def test_band_matches_grow_far_slower_than_the_pairs_that_share_a_member(spark):
+    def matches(size: int) -> int:
+        draws = spark.range(size * 20).select(F.floor(F.col("id") / 20).alias("set_id"), "id")
+        own = F.pmod(F.xxhash64("id"), F.lit(500))
+        sets = draws.select("set_id", F.when(F.col("id") % 20 > 1, own).otherwise(F.col("id") % 20))
+        sets = sets.toDF("set_id", "member")
+        return band_matches(sets, sets.select("set_id").distinct(), 0.3, 0.05).count()
+
+    assert matches(3200) < 16 * matches(400)
+
+
+@pytest.mark.parametrize("rare_up_to, listed", [(1, 16), (12, 16), (12, 3), (30, 0), (1000, 16)])
+def test_top_overlaps_are_exact_whatever_the_limits(spark, monkeypatch, rare_up_to, listed):
+    monkeypatch.setattr(overlaps, "MAX_LISTED_MEMBERS", listed)
     sets, expected = random_sets(rare_up_to), []
     for a, members in sets.items():
         others = sorted((-len(members & sets[b]), b) for b in sets if b != a)
@@ -129,6 +156,24 @@ def test_top_overlaps_are_exact_wherever_common_members_begin(spark, rare_up_to)
     assert rows_of(overlaps.top_overlaps(as_rows(spark, sets), 3, rare_up_to)) == sorted(expected)
 
 
+def test_long_lists_are_handled_without_a_table_of_their_pairs(spark, monkeypatch):
+    holds = np.random.default_rng(1).random((2000, 20)) < 0.25
+    shared, expected, stored = holds.astype(int) @ holds.T, [], []
+    np.fill_diagonal(shared, 0)
+    for a, counts in enumerate(shared):
+        best = enumerate(np.argsort(-counts, kind="stable")[:10], 1)
+        expected += [(a, b, counts[b], rank) for rank, b in best if counts[b] >= 2]
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(overlaps, "materialize", store)
+    sets = frame(spark, "set_id long, member long", np.argwhere(holds).tolist())
+    assert rows_of(overlaps.top_overlaps(sets, 10)) == sorted(expected)
+    assert max(rows.count() for rows in stored) <= 11 * 2000
+
+
 def test_two_members_of_every_set_do_not_pair_all_sets(spark):
     sets = spark.range(100_000).select(
         F.col("id").alias("set_id"), F.explode(F.lit([1, 2])).alias("member")

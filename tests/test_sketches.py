@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from tests.support import data_dir, exact, table
+from tests.support import data_dir, exact, rows_of, table
 from tunemill.insights import queries as insights
 from tunemill.insights.sketches import HIT_COUNTERS, PERCENTILES, monthly_hits
 
@@ -60,3 +60,12 @@ def test_hits_stay_within_bounds_when_there_are_far_more_songs_than_counters(spa
     plays = spark.range(total).selectExpr(song, "timestamp_seconds(0) as played_at")
     (hit,) = monthly_hits(plays).collect()
     assert hit.song_id == -1 and abs(hit.estimated_plays - 0.005 * total) <= 0.001 * total
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
+def test_similar_listeners_are_exact_and_nine_in_ten_are_found(spark, odd_dir, scale):
+    folder = odd_dir if scale == "odd" else data_dir(scale)
+    qualifying = set(exact(folder, "similar_listeners").itertuples(index=False, name=None))
+    found = rows_of(insights.approx_similar_listeners(spark, folder))
+    assert len(set(found)) == len(found) and set(found) <= qualifying
+    assert len(found) >= len(qualifying) * 9 // 10 > 0

@@ -32,10 +32,10 @@ def related_songs(entries: DataFrame, playlists: DataFrame) -> DataFrame:
     )
 
 
-def similar_listeners(plays: DataFrame) -> DataFrame:
-    """Every pair of listeners who played largely the same songs."""
+def similar_listeners(plays: DataFrame, miss_rate: float = 0.005) -> DataFrame:
+    """Pairs of listeners who played largely the same songs. Nearly all are found."""
     songs = as_sets(plays, "user_id", "song_id").distinct()
-    pairs = similar_sets(songs, NEIGHBOURS)
+    pairs = similar_sets(songs, NEIGHBOURS, miss_rate)
     return pairs.toDF("user_a", "user_b", "shared_songs", "similarity")
 
 

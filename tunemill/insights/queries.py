@@ -17,6 +17,7 @@ from tunemill.insights import (
     upkeep,
 )
 from tunemill.marts.listeners import user_segmentation
+from tunemill.marts.rollups import tallied
 from tunemill.operators.joins import lookup
 from tunemill.storage.lake import Lake
 from tunemill.storage.table import Table
@@ -113,7 +114,8 @@ def song_weights_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_segments_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's segment and country, exported as CSV and read back."""
     silver, folder = open_silver(spark, data_dir), Lake.temporary(spark).path("user_segments")
-    exports.export_segments(user_segmentation(silver.plays()), silver.read("user_profiles"), folder)
+    segments = user_segmentation(tallied(silver.plays()))
+    exports.export_segments(segments, silver.read("user_profiles"), folder)
     return exports.read_segments(spark, folder)
 
 
@@ -154,7 +156,7 @@ def songs_listed_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of listeners with largely the same songs. The filters used miss none."""
+    """Pairs of listeners with largely the same songs. All are verified; about 1% are missed."""
     return networks.similar_listeners(open_plays(spark, data_dir))
 
 

@@ -40,12 +40,13 @@ def genre_song_lists(songs: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def plan_audiences(users: DataFrame) -> DataFrame:
-    """Free accounts for ads and premium ones for billing, without staff and creators.
+    """Active free accounts for ads and premium ones for billing, without staff and creators.
 
     The MD5 of the address is the key that mailing tools match on. It does not anonymise anyone.
     """
     plan = F.col("plan")
     audience = F.when(plan == "free", "ads").when(plan == "premium", "billing")
-    return users.where((F.col("role") == "user") & audience.isNotNull()).select(
+    reachable = users.where((F.col("role") == "user") & F.col("is_active"))
+    return reachable.where(audience.isNotNull()).select(
         "user_id", audience.alias("audience"), F.md5("email").alias("email_md5")
     )

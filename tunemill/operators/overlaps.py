@@ -4,11 +4,16 @@ A rare member pairs its sets directly, at a bounded cost per row. A common one w
 For those, sets that have exactly the same common members form a class, and overlaps are counted
 between classes. Only a class's smallest ids can be among anyone's best through common members
 alone, so the rest of a class never has to be listed.
+
+Classes aren't paired either, as a rule. A class's best partners must be among the smallest ids that
+hold some subset of its members, so a class with few common members lists its subsets instead,
+however many sets those members have. Only a class for which that would cost more is joined with
+the others. No table of pairs is ever stored for common members.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.frames import union_all
@@ -16,6 +21,7 @@ from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import keep_first, top_per_group
 from tunemill.operators.sets import (
     SET_PAIR,
+    count_shared,
     identical_sets,
     join_on_member,
     with_frequency,
@@ -25,6 +31,8 @@ from tunemill.storage.scratch import materialize
 
 # A member of up to this many sets is rare. The limit affects speed only, never the result.
 RARE_UP_TO = 200
+# A class with up to this many common members may list their subsets. This too affects only speed.
+MAX_LISTED_MEMBERS = 16
 
 
 def top_overlaps(sets: DataFrame, limit: int, rare_up_to: int = RARE_UP_TO) -> DataFrame:
@@ -57,34 +65,70 @@ def _add_common_members(pairs: DataFrame, common: DataFrame, limit: int) -> Data
     classes = materialize(identical_sets(common))
     class_of_a, class_of_b = classes.toDF("a", "a_set_id"), classes.toDF("b", "b_set_id")
     pairs = materialize(lookup(lookup(pairs, class_of_a, "a"), class_of_b, "b"))
-    overlaps = materialize(
-        _overlaps(without_twins(common, classes), asked=pairs.select(SET_PAIR).dropna())
-    )
-    completed = lookup(pairs, overlaps, SET_PAIR).select(
+    class_members = materialize(without_twins(common, classes).select("set_id", "member"))
+    class_pairs = count_shared(pairs.select(SET_PAIR).dropna().distinct(), class_members)
+    completed = lookup(pairs, class_pairs.toDF(*SET_PAIR, "common"), SET_PAIR).select(
         "a", "b", (F.col("shared") + F.coalesce("common", F.lit(0))).alias("shared")
     )
 
     # One more than the limit, since a set is dropped from its own list.
     leaders = top_per_group(class_of_b, ["b_set_id"], ["b"], limit + 1).drop("rank")
-    offers = lookup(overlaps.where(F.col("common") >= 2), leaders, "b_set_id")
+    offers = lookup(_best_classes(class_members, limit + 1), leaders, "b_set_id")
     best = top_per_group(offers, ["a_set_id"], [F.desc("common"), "b"], limit + 1)
     common_only = lookup(class_of_a, best, "a_set_id", "inner").select("a", "b", "common")
     return completed.union(common_only).groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
-def _overlaps(sets: DataFrame, asked: DataFrame) -> DataFrame:
-    """The number of members in `common` for the `asked` pairs and all that have two or more.
+def _best_classes(sets: DataFrame, limit: int) -> DataFrame:
+    """For each class, the `limit` with most members in `common`, at least two, itself included."""
+    entries = with_frequency(sets)
+    cheaper = F.pow(2, F.count("*")) <= F.sum("frequency")
+    plans = entries.groupBy("set_id").agg(
+        (cheaper & (F.count("*") <= MAX_LISTED_MEMBERS)).alias("lists")
+    )
+    entries = materialize(lookup(entries, plans, "set_id"))
+    found = union_all(
+        [_by_subsets(entries.where("lists"), limit), _by_join(entries.where("not lists"), entries)]
+    )
+    overlaps = found.groupBy(SET_PAIR).agg(F.max("common").alias("common"))
+    best = top_per_group(overlaps, ["a_set_id"], [F.desc("common"), "b_set_id"], limit)
+    return materialize(best.drop("rank"))
+
+
+def _by_subsets(entries: DataFrame, limit: int) -> DataFrame:
+    """Each set with the smallest holders of each of its subsets; `common` is the subset's size."""
+
+    def doubled(subsets: Column, member: Column) -> Column:
+        def with_member(subset: Column) -> Column:
+            mark = subset["mark"].bitwiseXOR(F.xxhash64(member))
+            return F.struct(mark.alias("mark"), (subset["common"] + 1).alias("common"))
+
+        return F.concat(subsets, F.transform(subsets, with_member))
+
+    zero, key = F.lit(0).cast("long"), ["mark", "common"]
+    only_empty = F.array(F.struct(zero.alias("mark"), zero.alias("common")))
+    subsets = (
+        entries.groupBy("set_id")
+        .agg(F.collect_list("member").alias("members"))
+        .select("set_id", F.inline(F.aggregate("members", only_empty, doubled)))
+        .where(F.col("common") >= 2)
+    )
+    holders = top_per_group(subsets, key, ["set_id"], limit).select("set_id", *key)
+    return lookup(subsets.toDF("a_set_id", *key), holders.toDF("b_set_id", *key), key).drop("mark")
+
+
+def _by_join(asking: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs, in both directions, of an `asking` set and any with two or more members in `common`.
 
     Sets that share two members share one besides a's most frequent. That one therefore proposes no
     pairs, and is only looked up in the pairs found otherwise.
     """
-    entries = materialize(with_frequency(sets))
-    most_frequent = keep_first(entries, ["set_id"], [F.desc("frequency")]).drop("frequency")
-    others = entries.join(most_frequent, ["set_id", "member"], "left_anti")
-    matches = join_on_member(others, entries).select(*SET_PAIR, "a_member")
-    counted = union_all([matches, asked]).groupBy(SET_PAIR).agg(F.count("a_member").alias("common"))
+    most_frequent = keep_first(asking, ["set_id"], [F.desc("frequency")]).select("set_id", "member")
+    others = asking.join(most_frequent, ["set_id", "member"], "left_anti")
+    counted = join_on_member(others, entries).groupBy(SET_PAIR).agg(F.count("*").alias("common"))
     left_out = most_frequent.withColumnRenamed("set_id", "a_set_id")
     in_b = entries.select(F.col("set_id").alias("b_set_id"), "member", F.lit(1).alias("in_b"))
     checked = lookup(counted, left_out, "a_set_id").join(in_b, ["b_set_id", "member"], "left")
     common = F.col("common") + F.coalesce("in_b", F.lit(0))
-    return checked.select(*SET_PAIR, common.alias("common"))
+    both_ways = F.stack(F.lit(2), *SET_PAIR, *reversed(SET_PAIR)).alias(*SET_PAIR)
+    return checked.where(common >= 2).select(both_ways, common.alias("common"))

@@ -55,5 +55,15 @@ def join_on_member(a: DataFrame, b: DataFrame) -> DataFrame:
     return _prefixed(a, "a").join(_prefixed(b, "b").hint("merge"), same_tile)
 
 
+def count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to distinct `pairs` their number of `shared` members, dropping those without any.
+
+    The members of b are looked up in a, so b should be the smaller set.
+    """
+    members_of_b = pairs.join(sets.toDF("b_set_id", "member"), "b_set_id")
+    in_both = members_of_b.join(sets.toDF("a_set_id", "member"), ["a_set_id", "member"])
+    return in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared"))
+
+
 def _prefixed(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{side}_{name}" for name in rows.columns))

@@ -1,25 +1,36 @@
-"""All pairs of similar sets, found exactly but without pairing everything that shares a member.
+"""Pairs of similar sets, found without pairing everything that shares a member.
 
-With members ordered from rare to common, two sets that share enough of them must share some early
-ones (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So the common
-members, which would pair everything, seldom propose a pair. They still count when the proposed
-pairs are verified.
+The exact search orders members from rare to common. Two sets that share enough of them must then
+share an early one (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+That suits sets whose members are mostly rare.
+
+Where most members are fairly common, and the threshold is low, even early members pair nearly
+everything. MinHash bands then give up a stated share of the pairs for a cost that stays well below
+quadratic. Either way, every pair that is reported has been verified on the whole sets.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.frames import union_all
 from tunemill.operators.joins import lookup
 from tunemill.operators.ordered import ranked
-from tunemill.operators.sets import SET_PAIR, join_on_member, with_frequency
+from tunemill.operators.sets import SET_PAIR, count_shared, join_on_member, with_frequency
 from tunemill.storage.scratch import materialize
 
 _BITMAP_WORDS = 4
+_MINHASHES = 240
+_TRIAL_BANDS = 64
+_PAIRS_PER_SET_AND_BAND = 0.1
+_LEAST_GAIN = 2
 
 
 @dataclass(frozen=True)
@@ -39,15 +50,33 @@ class Similar:
         return F.greatest(_share_of(size, self.jaccard), F.lit(self.min_size))
 
 
-def similar_sets(sets: DataFrame, similar: Similar) -> DataFrame:
-    """Every similar pair as (a, b, shared, similarity), with a < b."""
+def similar_sets(sets: DataFrame, similar: Similar, miss_rate: float = 0.0) -> DataFrame:
+    """The similar pairs as (a, b, shared, similarity), with a < b.
+
+    By default all are found. With a `miss_rate`, about that share of the pairs right at the
+    threshold is missed, and fewer of the others.
+    """
     sets = materialize(sets.select("set_id", "member"))
-    # The smaller set's members are looked up in the larger, so a huge set is never expanded.
-    members_of_b = _candidates(sets, similar).join(sets.toDF("b_set_id", "member"), "b_set_id")
-    in_both = members_of_b.join(sets.toDF("a_set_id", "member"), ["a_set_id", "member"])
-    overlaps = in_both.groupBy(*SET_PAIR, "total_size").agg(F.count("*").alias("shared"))
-    shared, total_size = F.col("shared"), F.col("total_size")
-    return overlaps.where(shared >= similar.needed(total_size)).select(
+    summaries = materialize(
+        sets.groupBy("set_id")
+        .agg(F.count("*").alias("size"), *_parity_bitmap())
+        .where(F.col("size") >= max(similar.min_size, similar.min_shared))
+    )
+    if miss_rate:
+        matches = band_matches(sets, summaries, float(similar.jaccard), miss_rate)
+    else:
+        matches = _prefix_matches(sets, summaries, similar)
+
+    shared, total_size = F.col("shared"), F.col("a_size") + F.col("b_size")
+    needed = similar.needed(total_size)
+    differing_bits = sum(
+        F.bit_count(F.col(f"a_bits{word}").bitwiseXOR(F.col(f"b_bits{word}")))
+        for word in range(_BITMAP_WORDS)
+    )
+    possible = (F.col("b_size") >= needed) & (differing_bits <= total_size - 2 * needed)
+    candidates = matches.where(_b_is_smaller() & possible).select(*SET_PAIR, "a_size", "b_size")
+    overlaps = count_shared(candidates.distinct(), sets)
+    return overlaps.where(shared >= needed).select(
         F.least(*SET_PAIR).alias("a"),
         F.greatest(*SET_PAIR).alias("b"),
         shared,
@@ -55,49 +84,85 @@ def similar_sets(sets: DataFrame, similar: Similar) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, similar: Similar) -> DataFrame:
-    """The pairs, with b the smaller set, that two safe tests cannot rule out.
+def band_matches(
+    sets: DataFrame, summaries: DataFrame, jaccard: float, miss_rate: float
+) -> DataFrame:
+    """The rows of `summaries`, paired up where two sets agree in two or more bands of minhashes.
 
-    Their bitmaps must not differ in more bits than the sets may differ in members. And of the
-    members they need to share, the first eighth must come early enough in both sets to leave room
-    for the rest.
+    Bands are made longer, and more numerous, until one pairs up only a small share of the sets.
+    Buckets thus split as the sets multiply, and the matches never outnumber the band keys. Sets so
+    alike that longer bands can't part them end the splitting: their pairs are results.
+    Asking for a second band spares the verification of pairs that met by chance.
+    """
+    hashes = (F.min(F.xxhash64(F.lit(index), "member")) for index in range(_MINHASHES))
+    signatures = sets.groupBy("set_id").agg(F.array(*hashes).alias("signature"))
+    signatures = materialize(signatures.join(summaries, "set_id"))
+
+    def keys(length: int, bands: int) -> DataFrame:
+        # Each place in a band draws from its own part of the signature, so none is used twice.
+        pool, band = _MINHASHES // length, F.col("band")
+        picks = (place * pool + F.pmod(F.hash(band, F.lit(place)), pool) for place in range(length))
+        key = F.xxhash64(band, *(F.get("signature", pick) for pick in picks))
+        banded = signatures.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        return banded.select(*summaries.columns, key.alias("member"))
+
+    @cache
+    def pairs_per_band(length: int) -> float:
+        sizes, size = keys(length, _TRIAL_BANDS).groupBy("member").count(), F.col("count")
+        return (sizes.agg(F.sum(size / 2 * (size - 1))).first()[0] or 0) / _TRIAL_BANDS
+
+    length, affordable = 2, signatures.count() * _PAIRS_PER_SET_AND_BAND
+    while pairs_per_band(length) > affordable:
+        if pairs_per_band(length) < _LEAST_GAIN * pairs_per_band(length + 1):
+            break
+        length += 1
+    # What that length leaves unspent goes to some shorter bands, each of which saves several.
+    unspent = max(affordable - pairs_per_band(length), 0) if length > 2 else 0
+    short = unspent and unspent / (pairs_per_band(length - 1) - pairs_per_band(length))
+    bands = _meetings_needed(miss_rate) / jaccard**length / (1 - short + short / jaccard)
+    shares = {length: 1 - short, length - 1: short}
+    banded = union_all(keys(size, math.ceil(bands * part)) for size, part in shares.items() if part)
+    colliding = with_frequency(banded).where(F.col("frequency") > 1)
+    colliding = materialize(colliding.drop("frequency"))
+    met = join_on_member(colliding, colliding).where(F.col("a_set_id") != F.col("b_set_id"))
+    pairs = met.groupBy([f"{side}_{name}" for side in "ab" for name in summaries.columns]).count()
+    return pairs.where(F.col("count") >= 2).drop("count")
+
+
+def _meetings_needed(miss_rate: float) -> float:
+    """The mean of a Poisson count that stays below two with this probability."""
+    means = itertools.count(1, 0.1)
+    return next(mean for mean in means if (1 + mean) * math.exp(-mean) <= miss_rate)
+
+
+def _prefix_matches(sets: DataFrame, summaries: DataFrame, similar: Similar) -> DataFrame:
+    """Pairs with a shared member so early in both sets that enough others could follow.
+
+    Sets are keyed by their size class as well, so a member of a meets only those sizes of b for
+    which it comes early enough.
     """
 
-    def rest(total_size: Column) -> Column:
-        return F.floor(similar.needed(total_size) * 7 / 8)
-
-    entries, size, room = _entries(sets, similar), F.col("size"), F.col("room")
-    matches = join_on_member(
-        entries.where(room >= rest(size + similar.smallest_partner(size))),
-        entries.where(room >= rest(size + size)),
-    ).withColumn("total_size", F.col("a_size") + F.col("b_size"))
-
-    total_size = F.col("total_size")
-    needed = similar.needed(total_size)
-    differing_bits = sum(
-        F.bit_count(F.col(f"a_bits{word}").bitwiseXOR(F.col(f"b_bits{word}")))
-        for word in range(_BITMAP_WORDS)
-    )
-    return (
-        matches.where(_b_is_smaller())
-        .where(F.least("a_room", "b_room") >= rest(total_size))
-        .where(differing_bits <= total_size - 2 * needed)
-        .groupBy(*SET_PAIR, "total_size")
-        .count()
-        .where(F.col("count") >= needed - rest(total_size))
-    )
+    def leaves_room(room: Column, total_size: Column) -> Column:
+        return room + 1 >= similar.needed(total_size)
 
+    def size_class(size: Column) -> Column:
+        return F.length(F.bin(size)) - 1
 
-def _entries(sets: DataFrame, similar: Similar) -> DataFrame:
-    """The rows with their set's size and bitmap, and the `room` after them: its later members."""
-    summaries = materialize(
-        sets.groupBy("set_id")
-        .agg(F.count("*").alias("size"), *_parity_bitmap())
-        .where(F.col("size") >= max(similar.min_size, similar.min_shared))
-    )
+    size, room = F.col("size"), F.col("room")
     rare_first = ranked(with_frequency(sets), ["set_id"], ["frequency", "member"], "place")
-    entries = lookup(rare_first, summaries, "set_id", "inner")
-    return entries.withColumn("room", F.col("size") - F.col("place"))
+    entries = lookup(rare_first, summaries, "set_id", "inner").where(F.col("frequency") > 1)
+    entries = entries.withColumn("room", size - F.col("place"))
+
+    smallest = similar.smallest_partner(size)
+    classes = F.explode(F.sequence(size_class(smallest), size_class(size)))
+    partner = F.greatest(smallest, F.pow(2, "class").cast("long"))
+    larger = entries.withColumn("class", classes).where(leaves_room(room, size + partner))
+    smaller = entries.withColumn("class", size_class(size)).where(leaves_room(room, size + size))
+    matches = join_on_member(
+        *(side.withColumn("member", F.xxhash64("member", "class")) for side in (larger, smaller))
+    )
+    total_size = F.col("a_size") + F.col("b_size")
+    return matches.where(leaves_room(F.least("a_room", "b_room"), total_size))
 
 
 def _parity_bitmap() -> list[Column]:
