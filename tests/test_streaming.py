@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -11,10 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tunemill.adhoc import open_silver, open_source
+from tunemill.days import utc
 from tunemill.gold.aggregates import daily_ad_stats
 from tunemill.silver.events import check_follows
+from tunemill.sources.landed import FILE_COLUMNS
 from tunemill.storage.table import Table
 from tunemill.streaming.ads import DailyAdStats
 from tunemill.streaming.job import StreamJob, read_stream
@@ -132,3 +135,18 @@ def test_followers_count_once_and_unreadable_files_are_set_aside(spark, lake, od
     expected = [(a, len(users[a]), min(times[a]), max(times[a])) for a in sorted(users)]
     assert replay(ArtistFollowers(lake), "known_pairs", "counts") == expected
     assert lake.quarantine("artist_followers_files").read().count() == 2
+
+
+def test_a_small_batch_of_follows_rewrites_only_its_own_buckets(spark, lake):
+    def take_in(job: ArtistFollowers, batch_id: int, *pairs: tuple[int, int]) -> None:
+        follow = {"follow_id": 1, "followed_at": "2025-03-01"}
+        content = json.dumps([{"artist_id": a, "user_id": u, **follow} for a, u in pairs])
+        files = frame(spark, FILE_COLUMNS, [("a.json", "follows", utc("2025-03-01"), content)])
+        job.take_in(job.prepare(files), batch_id)
+
+    take_in(ArtistFollowers(lake, buckets=8), 0, *((artist, 1) for artist in range(1, 100)))
+    job = ArtistFollowers(lake)
+    take_in(job, 1, (7, 1), (7, 2))
+    assert len(job.counts.partitions()) == 8
+    assert len(job.counts.changed_since(1)) == len(job.known_pairs.changed_since(1)) == 1
+    assert rows_of(job.result().where("followers > 1"), "artist_id", "followers") == [(7, 2)]

@@ -12,7 +12,7 @@ from tunemill.functions.times import MICROS_PER_SECOND, day_of, micros_from, slo
 from tunemill.operators.frames import cached, union_all
 from tunemill.operators.upserts import append_distinct, refresh_changed_days
 from tunemill.silver.events import check_follows
-from tunemill.silver.store import set_files_aside
+from tunemill.silver.store import as_rejected
 from tunemill.sources import landed
 from tunemill.sources.parquet import LANDED_FILES
 from tunemill.sources.schemas import SOURCE_TABLES
@@ -25,6 +25,7 @@ ATTRIBUTION_SECONDS = 30 * 60
 
 _USER_AND_SONG = ["user_id", "song_id"]
 _ARTIST_AND_USER = ["artist_id", "user_id"]
+_BUCKET = "bucket"
 
 
 class LikeAttribution(StreamJob):
@@ -59,55 +60,69 @@ class LikeAttribution(StreamJob):
 
 
 class ArtistFollowers(StreamJob):
-    """Each artist's distinct followers, from follow files as they land."""
+    """Each artist's distinct followers, from follow files as they land.
+
+    Known pairs and counts are both kept in hash buckets. A batch reads only the buckets of its own
+    pairs, appends the new ones, and rewrites only the buckets of its own artists' counts. A lake
+    keeps the number of `buckets` that it started with.
+    """
 
     name = "artist_followers"
     inputs = (LANDED_FILES,)
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, buckets: int = 64):
         super().__init__(lake)
-        self.known_pairs = self.table("known_pairs", partition_by=None)
-        self.counts = self.table("counts", partition_by=None)
+        self.known_pairs = self.table("known_pairs", partition_by=_BUCKET)
+        self.counts = self.table("counts", partition_by=_BUCKET)
+        self.buckets = self.counts.notes().get("buckets", buckets)
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return landed.data_files(files, "follows")
+        return landed.parsed(landed.data_files(files, "follows"), SOURCE_TABLES["follows"])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        follows = check_follows(landed.records(batch, SOURCE_TABLES["follows"]))
-        set_files_aside(self.lake, self.name, landed.unreadable_files(batch), f"batch_{batch_id}")
-        self.lake.quarantine(self.name).set_aside(follows.rejected, f"batch_{batch_id}")
+        records, unreadable = landed.unpacked(batch, SOURCE_TABLES["follows"])
+        follows, label = check_follows(records), f"batch_{batch_id}"
+        self.lake.quarantine(f"{self.name}_files").set_aside(as_rejected(unreadable), label)
+        self.lake.quarantine(self.name).set_aside(follows.rejected, label)
 
         pairs = follows.rows.groupBy(_ARTIST_AND_USER).agg(
             F.min("followed_at").alias("first_followed_at"),
             F.max("followed_at").alias("last_followed_at"),
         )
-        version = self.known_pairs.version()
+        pairs, version = self._bucketed(pairs, *_ARTIST_AND_USER), self.known_pairs.version()
         with cached(pairs), cached(self._with_gains(pairs)) as gains:
             # The counts are written first and note which pairs they were checked against. If the
             # job stops before the pairs are written too, the repeated batch is not added again.
             if self.counts.notes().get(SOURCE_VERSION) != version:
-                self.counts.replace(self._added_to_counts(gains), notes={SOURCE_VERSION: version})
-            self.known_pairs.append(gains.where(F.col("followers") == 1).select(_ARTIST_AND_USER))
+                self._add_to_counts(self._bucketed(gains, "artist_id"), version)
+            new_pairs = gains.where(F.col("followers") == 1)
+            self.known_pairs.append(new_pairs.select(*_ARTIST_AND_USER, _BUCKET))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop(_BUCKET)
+
+    def _bucketed(self, rows: DataFrame, *key: str) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.pmod(F.hash(*key), F.lit(self.buckets)))
 
     def _with_gains(self, pairs: DataFrame) -> DataFrame:
         """Add `followers`: 1 for a new pair and 0 for a known one.
 
         The semi join lets a small batch filter the known pairs without shuffling them.
         """
-        stored = self.known_pairs.read_or_empty(pairs.select(_ARTIST_AND_USER).schema)
-        known = stored.join(pairs, _ARTIST_AND_USER, "left_semi").withColumn("followers", F.lit(0))
+        stored = self.known_pairs.read_or_empty(pairs.schema, self.known_pairs.partitions_of(pairs))
+        known = stored.select(_ARTIST_AND_USER).join(pairs, _ARTIST_AND_USER, "left_semi")
+        known = known.withColumn("followers", F.lit(0))
         return pairs.join(known, _ARTIST_AND_USER, "left").fillna(1, ["followers"])
 
-    def _added_to_counts(self, gains: DataFrame) -> DataFrame:
-        rows = union_all([gains, self.counts.read()]) if self.counts.exists() else gains
-        return rows.groupBy("artist_id").agg(
+    def _add_to_counts(self, gains: DataFrame, version: int) -> None:
+        touched = self.counts.partitions_of(gains)
+        rows = union_all([gains, self.counts.read(touched)]) if self.counts.exists() else gains
+        counts = rows.groupBy("artist_id", _BUCKET).agg(
             F.sum("followers").alias("followers"),
             F.min("first_followed_at").alias("first_followed_at"),
             F.max("last_followed_at").alias("last_followed_at"),
         )
+        self.counts.replace(counts, touched, {SOURCE_VERSION: version, "buckets": self.buckets})
 
 
 def attribute_likes(events: DataFrame) -> DataFrame:
