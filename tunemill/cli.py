@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tunemill.days import DayRange, utc
 from tunemill.insights import exports
-from tunemill.plans.bronze_to_silver import bronze_to_silver
+from tunemill.plans.bronze_to_silver import ALL_TABLES, bronze_to_silver, unfinished_tables
 from tunemill.plans.catalog_upkeep import repair_catalog
+from tunemill.plans.erasure import erase_users, folders_to_remove
 from tunemill.plans.extract import extract
 from tunemill.plans.full_etl import full_etl
 from tunemill.plans.incremental_plays import IncrementalPlays
@@ -64,6 +65,8 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "help": "process only this day"},
     "--since": {"type": date.fromisoformat, "help": "process this day and all later ones"},
     "--no-json": {"action": "store_false", "dest": "mirrors", "help": "skip the JSON mirrors"},
+    "--resume": {"action": "store_true", "help": "skip what a stopped run on this input finished"},
+    "--users": {"required": True, "help": "a Parquet table with the column user_id"},
     "--database": {"required": True, "help": "the reporting database's jdbc: address"},
     "--to": {"required": True, "help": "a folder that doesn't hold an export yet"},
     "--deliveries": {"required": True, "help": "a folder with a subfolder of files per table"},
@@ -93,7 +96,8 @@ def run_silver(lake: Lake, args: Arguments) -> Run:
     """Clean the bronze layer, and any files that the source delivers already landed."""
     bronze = Bronze(lake, upstream=_source(lake.spark, args))
     options = {"json_mirrors": args.mirrors, "triggered_by": args.triggered_by}
-    return bronze_to_silver(lake, bronze, args.start, _days(args), **options)
+    tables = unfinished_tables(lake) if args.resume else ALL_TABLES
+    return bronze_to_silver(lake, bronze, args.start, _days(args), tables, **options)
 
 
 def run_gold(lake: Lake, args: Arguments) -> Run:
@@ -122,6 +126,13 @@ def run_upkeep(lake: Lake, args: Arguments) -> Run:
     return repair_catalog(lake, args.triggered_by)
 
 
+def run_erase(lake: Lake, args: Arguments) -> Run:
+    """Erase accounts from every layer, and print the old folders that must then be removed."""
+    run = erase_users(lake, lake.spark.read.parquet(args.users), args.triggered_by)
+    print(*folders_to_remove(lake), sep="\n")
+    return run
+
+
 def run_publish(lake: Lake, args: Arguments) -> Run:
     """Copy the warehouse and the audit log to the reporting database."""
     return publish(lake, _database(lake.spark, args.database), args.triggered_by)
@@ -156,12 +167,13 @@ def run_audit(lake: Lake, args: Arguments) -> None:
 _COMMANDS: dict[Callable[[Lake, Arguments], Run | None], list] = {
     run_etl: [_SOURCE, "--start", "--reset", "--lookback-days", "--no-json"],
     run_extract: [_SOURCE, "--start", "--reset", "--lookback-days"],
-    run_silver: [_SOURCE, "--start", _DAYS, "--no-json"],
+    run_silver: [_SOURCE, "--start", _DAYS, "--no-json", "--resume"],
     run_gold: [_DAYS, "--no-json"],
     run_warehouse: ["--since"],
     run_marts: [],
     run_plays: [_SOURCE, "--start"],
     run_upkeep: [],
+    run_erase: ["--users"],
     run_publish: ["--database"],
     run_export: ["--to"],
     run_stream: ["name", "--deliveries", "--every", _SOURCE],

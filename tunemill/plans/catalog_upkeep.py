@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
-from tunemill.insights.upkeep import link_main_genres, recount_songs, retotal_playlists
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunemill.functions.numbers import count_or_zero
+from tunemill.insights import upkeep
 from tunemill.silver.store import SilverStore
 from tunemill.storage.audit import Outcome, Run
 from tunemill.storage.lake import Lake, json_mirror, update_json_mirror
 
 JOB = "catalog_upkeep"
 
-_REPAIRS = {
-    "songs": (recount_songs, ("play_history", "likes")),
-    "playlists": (retotal_playlists, ("playlist_songs", "songs")),
-    "song_genres": (link_main_genres, ("songs", "genres")),
+
+class Repair(NamedTuple):
+    """How a table is repaired, and from which others. Without `counters` it only gains rows."""
+
+    apply: Callable[..., int]
+    inputs: Sequence[str]
+    key: list[str]
+    counters: Sequence[str] = ()
+
+
+REPAIRS = {
+    "songs": Repair(
+        upkeep.recount_songs, ("play_history", "likes"), ["song_id"], upkeep.SONG_COUNTERS
+    ),
+    "playlists": Repair(
+        upkeep.retotal_playlists,
+        ("playlist_songs", "songs"),
+        ["playlist_id"],
+        upkeep.PLAYLIST_TOTALS,
+    ),
+    "song_genres": Repair(upkeep.link_main_genres, ("songs", "genres"), upkeep.GENRE_LINK),
 }
+UPKEEP_INPUTS = sorted(set(REPAIRS).union(*(repair.inputs for repair in REPAIRS.values())))
 
 
 def repair_catalog(lake: Lake, triggered_by: str = "manual") -> Run:
@@ -21,14 +46,36 @@ def repair_catalog(lake: Lake, triggered_by: str = "manual") -> Run:
     silver = SilverStore(lake)
 
     def repair(name: str) -> Outcome:
-        (apply, inputs), table = _REPAIRS[name], lake.silver(name)
+        table = lake.silver(name)
         if not table.exists():
             return Outcome(status="skipped", message="No such silver table")
-        written = apply(table, *map(silver.read, inputs))
+        written = REPAIRS[name].apply(table, *map(silver.read, REPAIRS[name].inputs))
         if json_mirror(table).exists():
             update_json_mirror(table)
         return Outcome(rows_out=written)
 
     with lake.audit.start(JOB, triggered_by) as run:
-        run.for_each("silver", _REPAIRS, repair)
+        run.for_each("silver", REPAIRS, repair)
     return run
+
+
+def repair_effects(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each repaired column of a table: its rows and sum before and after, and rows changed."""
+    repair, old, new = REPAIRS[name], F.col("old"), F.col("new")
+    both = before.select(*repair.key, F.struct("*").alias("old")).join(
+        after.select(*repair.key, F.struct("*").alias("new")), repair.key, "full"
+    )
+    is_counter = F.lit(bool(repair.counters))
+    effects = (
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.count(old).alias("rows_before"),
+            F.count(new).alias("rows_after"),
+            F.count_if(~old[column].eqNullSafe(new[column])).alias("rows_changed"),
+            F.when(is_counter, count_or_zero(F.sum(old[column]))).alias("total_before"),
+            F.when(is_counter, count_or_zero(F.sum(new[column]))).alias("total_after"),
+        )
+        for column in repair.counters or repair.key[-1:]
+    )
+    measured = both.agg(F.array(*effects).alias("effects"))
+    return measured.select(F.lit(name).alias("table_name"), F.inline("effects"))

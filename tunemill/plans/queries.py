@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.adhoc import PREVIOUS_RUN_TIME, RUN_TIME, open_source
 from tunemill.days import PROCESS_DATE, utc
+from tunemill.functions.numbers import count_or_zero
 from tunemill.operators.frames import union_all
-from tunemill.plans.bronze_to_silver import bronze_to_silver
+from tunemill.plans.bronze_to_silver import JOB as CLEANING_JOB
+from tunemill.plans.bronze_to_silver import bronze_to_silver, table_cleaning, unfinished_tables
+from tunemill.plans.catalog_upkeep import REPAIRS, UPKEEP_INPUTS, repair_catalog, repair_effects
+from tunemill.plans.erasure import deleted_accounts, erase_users
 from tunemill.plans.extract import extract
-from tunemill.plans.full_etl import full_etl
+from tunemill.plans.full_etl import built_tables, full_etl, stage_totals
 from tunemill.plans.incremental_plays import IncrementalPlays
 from tunemill.plans.late_data import RestatedAggregate, missed_by_daily_extraction
 from tunemill.plans.mart_refresh import MARTS, refresh_marts
@@ -20,8 +25,8 @@ from tunemill.plans.silver_to_gold import daily_counts, silver_to_gold
 from tunemill.plans.warehouse_load import WAREHOUSE_INPUTS, load_warehouse
 from tunemill.silver.store import SilverStore
 from tunemill.sources.landed import file_audit
-from tunemill.sources.schemas import SOURCE_TABLES
-from tunemill.storage.audit import Run
+from tunemill.sources.schemas import EVENT_TABLES, SOURCE_TABLES
+from tunemill.storage.audit import Run, RunFailed
 from tunemill.storage.lake import USER_SNAPSHOTS, Lake
 from tunemill.warehouse.dimensions import load_user_dimension
 from tunemill.warehouse.facts import FACT_SOURCES, FACTS
@@ -45,6 +50,64 @@ def run_full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def etl_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and summed counts of each stage of one full run, from the audit log."""
+    lake = Lake.temporary(spark)
+    with suppress(RunFailed):
+        full_etl(lake, open_source(spark, data_dir), RUN_TIME)
+    return stage_totals(lake)
+
+
+def etl_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: cleaning stops at its first event table, and a second run resumes."""
+    lake, source = Lake.temporary(spark), open_source(spark, data_dir)
+    catalog = [name for name in SOURCE_TABLES if name not in EVENT_TABLES]
+    stopped = lake.audit.start(CLEANING_JOB)
+    stopped.for_each("silver", catalog, table_cleaning(lake, source, RUN_TIME))
+    stopped.begin("silver", "ad_impressions")
+    bronze_to_silver(lake, source, RUN_TIME, tables=unfinished_tables(lake, SOURCE_TABLES))
+    runs = lake.audit.runs().select("run_id", F.col("status").alias("run_status"))
+    outcome = ("table_name", "status", "rows_in", "rows_out", "rows_error", "run_status")
+    return lake.audit.steps().join(runs, "run_id").select("run_id", *outcome)
+
+
+def run_catalog_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog repairs, run twice: what each run did to each repaired column."""
+    lake = lake_with_silver(spark, data_dir, *UPKEEP_INPUTS)
+    silver, reports = SilverStore(lake), []
+    for _ in range(2):
+        before = {name: silver.read(name) for name in REPAIRS}
+        run = repair_catalog(lake)
+        run.raise_on_failure()
+        effects = (repair_effects(name, before[name], silver.read(name)) for name in before)
+        run_id, status = F.lit(run.run_id).alias("run_id"), F.lit(run.status).alias("status")
+        reports.append(union_all(effects).select(run_id, "*", status))
+    return union_all(reports)
+
+
+def run_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake and erase the accounts deleted at the source: the loss of each personal table."""
+    lake, source = Lake.temporary(spark), open_source(spark, data_dir)
+    full_etl(lake, source, RUN_TIME).raise_on_failure()
+    before = _owners_of_rows(lake)
+    erase_users(lake, deleted_accounts(source.read("users"))).raise_on_failure()
+    after = _owners_of_rows(lake)
+
+    def loss(name: str) -> DataFrame:
+        both = union_all([before[name].withColumn("was", F.lit(1)), after[name]])
+        accounts = both.groupBy("user_id").agg(
+            F.count("was").alias("before"), F.count_if(F.isnull("was")).alias("after")
+        )
+        return accounts.agg(
+            F.lit(name).alias("table_name"),
+            count_or_zero(F.sum("before")).alias("rows_before"),
+            count_or_zero(F.sum("after")).alias("rows_after"),
+            F.count_if(F.col("after") < F.col("before")).alias("accounts_erased"),
+        )
+
+    return union_all(map(loss, before))
+
+
 def run_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two extractions, the second resuming from the first: the rows landed per run and table."""
     lake, source, reports = Lake.temporary(spark), open_source(spark, data_dir), []
@@ -97,7 +160,7 @@ def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name",
         kind.alias("kind"),
         F.col("rows_out").alias("rows_loaded"),
-        F.col("rows_error").alias("rows_dropped"),
+        F.col("rows_held").alias("rows_dropped"),
     )
     added = _steps(lake, rerun).select("table_name", F.col("rows_out").alias("rows_added_on_rerun"))
     return loaded.join(added, "table_name")
@@ -166,6 +229,15 @@ def lake_with_silver(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     return lake
 
 
+def _owners_of_rows(lake: Lake) -> dict[str, DataFrame]:
+    """For each table of a full run whose rows belong to accounts, the `user_id` of each row."""
+    tables = built_tables(lake)
+    entries, playlists = tables["silver_playlist_songs"], tables["silver_playlists"]
+    tables["silver_playlist_songs"] = entries.join(playlists, "playlist_id", "left")
+    personal = (name for name, rows in tables.items() if "user_id" in rows.columns)
+    return {name: tables[name].select("user_id") for name in personal}
+
+
 def _steps(lake: Lake, run: Run) -> DataFrame:
     return lake.audit.steps().where((F.col("job") == run.job) & (F.col("run_id") == run.run_id))
 
