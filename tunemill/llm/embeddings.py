@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.buckets import TILE_ROWS, likeliest_leaders, open_tiles, shared_buckets
 from tunemill.llm.columns import let
-from tunemill.llm.tasks import map_groups
+from tunemill.llm.tasks import map_tiles
 from tunemill.operators.graphs import connected_components
 from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import top_per_group
@@ -110,9 +110,8 @@ def near_duplicate_vectors(
     clusters = materialize(_clusters(points, likeliest_leaders(members), threshold))
     tiles = open_tiles(members.drop("leader").join(clusters, "id"), tile_rows)
     crossings = materialize(
-        map_groups(
+        map_tiles(
             tiles.join(points.select("id", "unit"), "id"),
-            "tile",
             lambda tile: _links_in_tile(tile, planes, threshold),
             "id long, reached long, links long",
         )

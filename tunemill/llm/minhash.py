@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.buckets import TILE_ROWS, likeliest_leaders, open_tiles, shared_buckets
 from tunemill.llm.columns import whole_text
-from tunemill.llm.tasks import map_groups, map_texts, run_bounds
+from tunemill.llm.tasks import map_texts, map_tiles, run_bounds
 from tunemill.llm.words import scramble, words_by_text
 from tunemill.operators.graphs import connected_components
 from tunemill.operators.joins import lookup
@@ -82,7 +82,7 @@ class MinHash:
         Sizes and parity bits only rule out pairs that can't reach the threshold. A pair is left to
         the first table in which it collides.
         """
-        order = np.argsort(tile.n_shingles)
+        order = np.argsort(tile.n_shingles, kind="stable")
         tile = SimpleNamespace(**{name: values[order] for name, values in vars(tile).items()})
         sizes = tile.n_shingles
         possible = np.triu(
@@ -112,9 +112,9 @@ class MinHash:
     def confirm(self, tile: SimpleNamespace) -> Iterator[tuple]:
         """Links that hold on the full sets, without those between already connected members."""
         sets = list(self.shingle_sets(pa.array(tile.text, pa.large_string())))
-        clusters, by_id = tile.cluster.copy(), np.argsort(tile.id)
+        clusters = tile.cluster.copy()
         for row, partners in enumerate(tile.partners):
-            others = by_id[np.searchsorted(tile.id, partners, sorter=by_id)]
+            others = np.searchsorted(tile.id, partners)
             for other in others[clusters[others] != clusters[row]]:
                 if clusters[other] == clusters[row]:
                     continue
@@ -181,7 +181,7 @@ def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     def confirmed(shortlists: DataFrame) -> DataFrame:
         with_texts = shortlists.join(colliding.drop("leader"), "id")
-        return map_groups(with_texts, "tile", minhash.confirm, "a long, b long")
+        return map_tiles(with_texts, minhash.confirm, "a long, b long")
 
     both = F.array(
         F.struct("id", F.array("leader").alias("partners")),
@@ -200,8 +200,8 @@ def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     tiles = tiles.select(
         "tile", "side", "id", "cluster", "n_shingles", "parities", earlier.alias("earlier_halves")
     )
-    shortlists = map_groups(
-        tiles, "tile", minhash.shortlist, "tile long, id long, cluster long, partners array<long>"
+    shortlists = map_tiles(
+        tiles, minhash.shortlist, "tile long, id long, cluster long, partners array<long>"
     )
     return followed.unionByName(confirmed(shortlists))
 

@@ -53,23 +53,24 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def map_groups(
-    rows: DataFrame, key: str, work: Callable[[SimpleNamespace], Iterable[tuple]], returns: str
+def map_tiles(
+    rows: DataFrame, work: Callable[[SimpleNamespace], Iterable[tuple]], returns: str
 ) -> DataFrame:
-    """The rows that `work` yields for each group, which it gets as one NumPy array per column.
+    """The rows that `work` yields for each `tile`, which it gets as one NumPy array per column.
 
-    Unlike `applyInArrow` this passes many groups in one Arrow batch, which matters when most have
-    two or three rows. The caller must bound the size of a group.
+    Unlike `applyInArrow` this passes many tiles in one Arrow batch, which matters when most have
+    two or three rows. A tile's rows come in order of `id`, so a task that is run again after the
+    loss of an executor gives the very same rows. The caller must bound the size of a tile.
     """
     schema = T.StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        results = (row for group in _groups(batches, key) for row in work(group))
+        results = (row for tile in _groups(batches, "tile") for row in work(tile))
         for chunk in batched(results, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return rows.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(run, schema)
 
 
 def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[SimpleNamespace]:
