@@ -87,7 +87,7 @@ def _scans(
     size = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 1
     parts = math.ceil(size / automaton_bytes)
     for part in range(parts):
-        own = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
+        own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(parts)) == part)
         yield _findings(benchmark.sparkSession.sparkContext.broadcast(_compile(own.collect())))
 
 
