@@ -2,11 +2,13 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `documents`,
 `labels` and `benchmark` tables. All but the last return the columns that they were given. Any
-stage may get or give no rows.
+stage may get or give no rows. To run it: `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tunemill.llm.pieces import encode_documents, load_model
 from tunemill.llm.pii import redact_personal_data
 from tunemill.llm.quality import drop_low_quality
 from tunemill.llm.queries import read_table, training_labels
+from tunemill.session import build_session
 from tunemill.storage.scratch import materialize
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
