@@ -1,3 +1,3 @@
 """A data lake, warehouse and reporting jobs for a music streaming service, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

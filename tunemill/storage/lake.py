@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tunemill.days import PROCESS_DATE
+from tunemill.session import tune
 from tunemill.sources.schemas import EVENT_TABLES, SNAPSHOT_DATE
 from tunemill.storage.audit import AuditLog
 from tunemill.storage.quarantine import Quarantine
@@ -20,7 +21,7 @@ class Lake:
     """Every layer, the audit log and the saved state, under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = root.rstrip("/")
         self.audit = AuditLog(spark, self.path("audit"))
         self.state = SavedState(spark, self.path("state/etl"))
