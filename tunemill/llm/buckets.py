@@ -15,11 +15,16 @@ from tunemill.operators.joins import lookup
 TILE_ROWS = 512
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows (id, bucket, ...) of buckets with several ids, and the smallest id as `leader`."""
-    ends = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = ends.where(F.col("leader") < F.col("last")).drop("last")
-    return lookup(members, shared, "bucket", "inner")
+def shared_buckets(members: DataFrame, weight: str | None = None) -> DataFrame:
+    """The rows (id, bucket, ...) of buckets with several, adding `bucket_size` and `leader`.
+
+    The leader is the member with the greatest `weight`, if that names a column, and the least id.
+    """
+    precedence = F.struct(-F.col(weight), "id") if weight else F.col("id")
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("bucket_size"), F.min_by("id", precedence).alias("leader")
+    )
+    return lookup(members, buckets.where(F.col("bucket_size") > 1), "bucket", "inner")
 
 
 def likeliest_leaders(members: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def near_duplicate_vectors(
 
     keys = points.select("id", "scope", F.posexplode("keys").alias("table", "key"))
     buckets = keys.select("id", "table", F.xxhash64("scope", "table", "key").alias("bucket"))
-    members = materialize(shared_buckets(buckets))
+    members = materialize(shared_buckets(buckets).drop("bucket_size"))
     clusters = materialize(_clusters(points, likeliest_leaders(members), threshold))
     tiles = open_tiles(members.drop("leader").join(clusters, "id"), tile_rows)
     crossings = materialize(

@@ -173,7 +173,8 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Confirmed links (a, b), enough to connect all colliding sets that reach the threshold."""
-    members = materialize(shared_buckets(_table_keys(sets)))
+    members = shared_buckets(_table_keys(sets), weight="centrality")
+    members = materialize(members.drop("centrality", "bucket_size"))
     leaders = likeliest_leaders(members).join(sets.select("id", "version"), "id")
     # Texts are shuffled this once; later steps read only those of documents that collide.
     colliding = top_per_group(texts.join(leaders, ["id", "version"]), ["id", "version"], ["id"], 1)
@@ -207,10 +208,17 @@ def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
-    """(id, bucket, first, second) for each pair of a set's half keys that other sets have too."""
+    """(id, bucket, first, second) for each pair of a set's half keys that other sets have too.
+
+    `centrality` tells how widely its half keys are shared. Among edited copies it is highest for
+    the least edited, which as their leader links with most of them.
+    """
     halves = sets.select("id", F.posexplode("halves").alias("index", "bucket"))
-    shared = shared_buckets(halves).groupBy("id")
-    shared = shared.agg(F.sort_array(F.collect_list(F.struct("index", "bucket"))).alias("halves"))
+    by_set = shared_buckets(halves).groupBy("id")
+    shared = by_set.agg(
+        F.sort_array(F.collect_list(F.struct("index", "bucket"))).alias("halves"),
+        F.sum("bucket_size").alias("centrality"),
+    )
     seconds = materialize(shared.where(F.size("halves") > 1)).select(
         "*", F.posexplode("halves").alias("before", "second")
     )
@@ -220,6 +228,7 @@ def _table_keys(sets: DataFrame) -> DataFrame:
         F.xxhash64("first", "second").alias("bucket"),
         F.col("first.index").alias("first"),
         F.col("second.index").alias("second"),
+        "centrality",
     )
 
 
