@@ -24,6 +24,8 @@ from heapq import merge
 from itertools import pairwise
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 # SentencePiece's mark for a space, and the extra cost that it gives to an unknown character.
@@ -31,7 +33,6 @@ SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 _Kind = ModelProto.SentencePiece
-_WORD = re.compile(" *[^ ]+| +")
 _SPACES = re.compile(" +")
 _REMEMBERED_PAIRS = 1 << 19
 _NO_PIECE = -1
@@ -51,16 +52,18 @@ class PieceModel:
 
 
 def parse_model(content: bytes) -> PieceModel:
+    """Read a BPE or unigram model with byte fallback, identity normalisation and plain pieces."""
     model = ModelProto.FromString(content)
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     if (
         trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
+        or not trainer.byte_fallback
         or trainer.treat_whitespace_as_suffix
         or normaliser.precompiled_charsmap
         or not normaliser.escape_whitespaces
         or any(piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in model.pieces)
     ):
-        raise ValueError("Only plain BPE and unigram models with identity normalisation work")
+        raise ValueError("This kind of SentencePiece model is not supported")
     pieces, surfaces, byte_ids = {}, [], {}
     for number, piece in enumerate(model.pieces):
         text = piece.piece.replace(SPACE_MARK, " ")
@@ -94,18 +97,31 @@ class Transducer:
         dearest = max(cost for _, cost in model.pieces.values())
         self.fallback = (1, _NO_PIECE, 0.0 if model.merges else dearest + _UNKNOWN_PENALTY)
         self.merge_order = _MergeOrder(model) if model.merges else None
-        self.splits_at_spaces = " " in self.alphabet and not any(
-            " " in text.lstrip(" ") for text in model.pieces
-        )
+        # Every path has a state between two bytes that no piece has in a row, unless they belong
+        # to one character.
+        self.can_cut = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+        joined = {pair for text in model.pieces for pair in pairwise(text.encode())}
+        self.can_cut[tuple(zip(*joined))] = False
 
-    def segments(self, text: str) -> list[str]:
-        """The normalised text, cut at states that every path goes through."""
+    def normalise(self, text: str) -> str:
         if self.model.squeezes_spaces:
             text = _SPACES.sub(" ", text).lstrip(" ").rstrip(" " + SPACE_MARK)
         if text and self.model.adds_space:
             text = " " + text
-        text = text.replace(SPACE_MARK, " ")
-        return _WORD.findall(text) if self.splits_at_spaces else [text]
+        return text.replace(SPACE_MARK, " ")
+
+    def segments(self, texts: list[str]) -> pa.ListArray:
+        """Each normalised text, cut at states that every path goes through."""
+        contents = [self.normalise(text).encode() for text in texts]
+        tape = np.frombuffer(b"".join(contents), np.uint8)
+        ends = np.cumsum([0, *map(len, contents)])
+        cuts = np.ones(len(tape) + 1, bool)
+        cuts[1:-1] = self.can_cut[tape[:-1], tape[1:]]
+        cuts[ends] = True
+        offsets = np.flatnonzero(cuts)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(tape)
+        parts = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+        return pa.ListArray.from_arrays(offsets.searchsorted(ends), parts)
 
     def shortest_path(self, segment: str) -> bytes:
         """The ids along the best path, as 32-bit integers.
@@ -134,10 +150,8 @@ class Transducer:
             length, piece, _ = entered_by[end]
             if piece != _NO_PIECE:
                 ids.append(piece)
-            elif self.model.byte_ids:
+            else:
                 ids.extend(self.model.byte_ids[byte] for byte in reversed(segment[end].encode()))
-            elif not ids or ids[-1] != self.model.unknown_id:
-                ids.append(self.model.unknown_id)
             end -= length
         ids.reverse()
         return ids.tobytes()

@@ -43,10 +43,12 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
         paths = _Paths(transducer)
 
         def encode(texts: pa.Array) -> pa.Array:
-            packed = [
-                b"".join(map(paths.__getitem__, transducer.segments(text)))
-                for text in texts.to_pylist()
-            ]
+            segments = transducer.segments(texts.to_pylist())
+            distinct = segments.values.dictionary_encode()
+            found = [paths[part] for part in distinct.dictionary.to_numpy(zero_copy_only=False)]
+            in_order = pa.array(found, pa.binary()).take(distinct.indices)
+            by_text = pa.ListArray.from_arrays(segments.offsets, in_order)
+            packed = pc.binary_join(by_text, b"").to_pylist()
             offsets = np.cumsum([0, *map(len, packed)]) // np.dtype(np.int32).itemsize
             ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
             same = pc.equal(decode(ids), texts.cast(pa.binary()))
