@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 6
+CONCURRENT_JOBS = 10
 
 
 def in_parallel(

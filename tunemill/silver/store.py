@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tunemill.days import ALL_DAYS, DayRange
 from tunemill.functions.times import day_of
 from tunemill.operators.upserts import first_unless_stored
+from tunemill.parallel import in_parallel
 from tunemill.silver.checks import REJECT_REASON, Cleaned
 from tunemill.silver.cleaner import Cleaner, StagingCleaner
 from tunemill.silver.plays import require_songs
@@ -62,21 +64,27 @@ class SilverStore:
                 as_rejected(unreadable), day_of("extracted_at"), DayRange(first=days.first)
             )
 
-        raw_day = _raw_day(source_table)
-        cleaned = cleaner.clean(name, days)
-        rows_in, *ends = cleaned.checked.agg(F.count("*"), F.min(raw_day), F.max(raw_day)).first()
-        day = day_of(source_table.filing_time(raw)) if source_table.event_time else raw_day
-        rows_error = self.lake.quarantine(name).replace_days(cleaned.rejected, day, days)
-        if not rows_in:
-            return Outcome(status="skipped", message="No input rows")
-
-        span = sorted({*table.notes().get(_RAW_DAYS, []), *map(str, filter(None, ends))})
-        rows_out = table.replace(
-            cleaned.finish(self._first_events(name, cleaned, days)),
-            days if source_table.event_time else None,
-            {_RAW_DAYS: span[:1] + span[-1:]},
-        )
-        return Outcome(rows_in, rows_out, rows_error)
+        cleaned, raw_day = cleaner.clean(name, days), _raw_day(source_table)
+        filing_day = day_of(source_table.filing_time(raw)) if source_table.event_time else raw_day
+
+        def set_rejects_aside() -> int:
+            return self.lake.quarantine(name).replace_days(cleaned.rejected, filing_day, days)
+
+        def store() -> Outcome:
+            measured = cleaned.checked.agg(F.count("*"), F.min(raw_day), F.max(raw_day))
+            rows_in, *ends = measured.first()
+            if not rows_in:
+                return Outcome(status="skipped", message="No input rows")
+            span = sorted({*table.notes().get(_RAW_DAYS, []), *map(str, filter(None, ends))})
+            rows_out = table.replace(
+                cleaned.finish(self._first_events(name, cleaned, days)),
+                days if source_table.event_time else None,
+                {_RAW_DAYS: span[:1] + span[-1:]},
+            )
+            return Outcome(rows_in, rows_out)
+
+        outcome, rejected = in_parallel(self.lake.spark, call, [store, set_rejects_aside])
+        return outcome._replace(rows_error=rejected)
 
     def publish_user_snapshots(self, cleaner: Cleaner) -> Outcome:
         """Store the source's user snapshots beside the earlier ones, for the user dimension."""
