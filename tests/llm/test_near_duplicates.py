@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, components, documents, prose, spaced_wor
 from tests.support import frame, rows_of
 from tunemill.llm.buckets import open_tiles
 from tunemill.llm.embeddings import near_duplicate_vectors
+from tunemill.llm.hyperplanes import SIGNS, SignTables
 from tunemill.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -84,6 +85,28 @@ def test_vector_links_equal_those_from_all_pairs(spark, tile_rows):
     assert rows_of(found) == expected
 
 
+def test_pairs_just_above_the_threshold_link_and_those_just_below_do_not(spark):
+    pairs = 1500
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(2 * pairs, 64, 2))).Q
+    angles = np.arccos(np.repeat([0.93001, 0.92999], pairs))[:, None]
+    turned = planes[..., 0] * np.cos(angles) + planes[..., 1] * np.sin(angles)
+    vectors = np.stack([planes[..., 0], turned], axis=1).reshape(-1, 64)
+    rows = frame(spark, "vec_id long, embedding array<float>", list(enumerate(vectors.tolist())))
+    links = [count for _, count in rows_of(near_duplicate_vectors(rows), "vec_id", "n_links")]
+    assert links[: 2 * pairs].count(1) >= 0.995 * 2 * pairs
+    assert not any(links[2 * pairs :])
+
+
+@pytest.mark.parametrize("vectors", [100, 10**6, 10**10])
+def test_tables_keep_the_miss_rate_at_any_size(vectors):
+    tables = SignTables.for_search(vectors, threshold=0.93, miss_rate=0.01, seed=0)
+    flipped = np.random.default_rng(3).random((50_000, SIGNS)) < math.acos(0.93) / math.pi
+    differing = np.packbits(flipped, axis=1).view(np.int64)
+    separated = np.logical_and.reduce([(differing & mask).any(axis=1) for mask in tables.masks])
+    missed = separated | (flipped.sum(axis=1) > tables.most_differing)
+    assert 0.004 < missed.mean() < 0.013
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -1,4 +1,6 @@
-"""Near-duplicate vectors, by random-hyperplane hashing (Charikar, 2002) and exact cosines.
+"""Near-duplicate vectors, by random-hyperplane hashing in several tables and exact cosines.
+
+The search runs on short signatures. A vector itself is shuffled only once it has a likely partner.
 
 Vectors within half the threshold's angle of one leader are all within the threshold of each other.
 Such a cluster's inner links are counted rather than listed, so a crowd of near copies costs no
@@ -9,65 +11,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.llm.buckets import TILE_ROWS, likeliest_leaders, open_tiles, shared_buckets
-from tunemill.llm.columns import let
+from tunemill.llm.hyperplanes import SIGN_WORDS, SignTables, cosine, signature, unit_rows
 from tunemill.llm.tasks import map_tiles
 from tunemill.operators.graphs import connected_components
 from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import top_per_group
 from tunemill.storage.scratch import materialize
 
-# With this many bits beyond log2(vectors), unrelated vectors rarely share a bucket.
-_SPARE_BITS = 4
-_VECTORS_PER_STEP = 1024
 _ROUNDING_MARGIN = 1e-9
-
-
-@dataclass(frozen=True)
-class Hyperplanes:
-    """`tables` independent keys for a vector, each the signs of `bits` random projections."""
-
-    tables: int
-    bits: int
-    seed: int
-    _normals: dict[int, np.ndarray] = field(default_factory=dict, compare=False, repr=False)
-
-    @classmethod
-    def for_search(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> Hyperplanes:
-        """Enough tables that a pair at the threshold is missed no more often than `miss_rate`."""
-        bits = vectors.bit_length() + _SPARE_BITS
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits, seed)
-
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        length = vectors.shape[1]
-        if length not in self._normals:
-            random = np.random.default_rng(self.seed)
-            self._normals[length] = random.normal(size=(length, self.tables * self.bits))
-        signs = (vectors @ self._normals[length] > 0).reshape(-1, self.tables, self.bits)
-        return signs @ (1 << np.arange(self.bits))
-
-    def key_column(self, vector: Column | str) -> Column:
-        def hash_batch(vectors):
-            lengths = pc.list_value_length(vectors).to_numpy()
-            keys = np.zeros((len(vectors), self.tables), np.int64)
-            for length in np.unique(lengths):
-                alike = np.flatnonzero(lengths == length)
-                for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_PER_STEP)):
-                    values = vectors.take(rows).flatten().to_numpy()
-                    keys[rows] = self.keys(values.reshape(-1, length))
-            return pa.array(list(keys), pa.list_(pa.int64()))
-
-        return F.arrow_udf(hash_batch, "array<long>")(vector)
+_TILE_COLUMNS = ("tile", "side", "table", "id", "cluster", *SIGN_WORDS)
 
 
 def near_duplicate_vectors(
@@ -92,47 +51,31 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    rows = materialize(_directions(embeddings, F.col(within) if within else F.lit(0)))
-    usable = rows.where(F.col("digest").isNotNull())
-    largest_scope = usable.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    planes = Hyperplanes.for_search(largest_scope, threshold, miss_rate, seed)
+    vectors = _scoped(embeddings, F.col(within) if within else F.lit(0))
+    rows = materialize(_signed(vectors, seed))
     # Equal vectors are searched once, under their smallest id.
-    points = usable.groupBy("digest").agg(
-        F.min("id").alias("id"),
-        F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("scope", "unit")),
-    )
-    points = materialize(points.withColumn("keys", planes.key_column("unit")))
-
-    keys = points.select("id", "scope", F.posexplode("keys").alias("table", "key"))
-    buckets = keys.select("id", "table", F.xxhash64("scope", "table", "key").alias("bucket"))
-    members = materialize(shared_buckets(buckets).drop("bucket_size"))
-    clusters = materialize(_clusters(points, likeliest_leaders(members), threshold))
-    tiles = open_tiles(members.drop("leader").join(clusters, "id"), tile_rows)
+    copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "scope", *SIGN_WORDS)
+    points = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    largest_scope = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    tables = SignTables.for_search(largest_scope, threshold, miss_rate, seed)
+
+    buckets = tables.members(points).groupBy("bucket").count()
+    crowded = materialize(buckets.where(F.col("count") > tile_rows))
+    leaders = materialize(_leaders(tables.members(points).join(crowded, "bucket")))
+    followers = _followers(leaders, _vectors_of(leaders, points, vectors), threshold)
+    points = points.join(followers, "id", "left")
+    points = materialize(points.withColumn("cluster", F.coalesce("cluster", "id")))
+
+    shortlisted = materialize(_shortlisted(points, tables, crowded, tile_rows))
     crossings = materialize(
         map_tiles(
-            tiles.join(points.select("id", "unit"), "id"),
-            lambda tile: _links_in_tile(tile, planes, threshold),
+            shortlisted.join(_vectors_of(shortlisted, points, vectors), "id"),
+            lambda tile: _links_in_tile(tile, tables, threshold),
             "id long, reached long, links long",
         )
     )
-
-    sizes = clusters.groupBy("cluster").agg((F.sum("copies") - 1).alias("links"))
-    inner = lookup(clusters, sizes, "cluster").select("id", "cluster", "links")
-    links = crossings.union(inner)
-    components = connected_components(links.select("id", "reached").toDF("a", "b"))
-    classes = (
-        points.select("id", "digest", "copies")
-        .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(components.toDF("id", "component"), "id", "left")
-        .select(
-            "digest",
-            F.coalesce("links", F.col("copies") - 1).alias("links"),
-            F.coalesce("component", "id").alias("component"),
-        )
-    )
     component = F.coalesce("component", "id")
-    return lookup(rows, classes, "digest").select(
+    return lookup(rows, _classes(points, crossings), "digest").select(
         F.col("id").alias("vec_id"),
         F.zeroifnull("links").alias("n_links"),
         component.alias("component_id"),
@@ -140,58 +83,97 @@ def near_duplicate_vectors(
     )
 
 
-def _directions(embeddings: DataFrame, group: Column) -> DataFrame:
-    """One row per id: its scope of comparison, and its unit vector and digest if it has one."""
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = group.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    digest = F.struct(*(F.xxhash64(F.lit(half), group, vector) for half in range(2)))
-    rows = embeddings.where(F.col("vec_id").isNotNull()).select(
+def _scoped(embeddings: DataFrame, group: Column) -> DataFrame:
+    """(id, scope, digest, vector): only vectors of one scope are compared."""
+    vector = F.col("embedding")
+    if embeddings.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
+    scope = F.xxhash64(group, F.size(vector))
+    return embeddings.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("id"),
-        F.xxhash64(group, F.size(vector)).alias("scope"),
-        F.when(usable, digest).alias("digest"),
-        F.when(usable, _unit(vector)).alias("unit"),
+        scope.alias("scope"),
+        F.struct(*(F.xxhash64(F.lit(half), scope, vector) for half in range(2))).alias("digest"),
+        F.when(group.isNotNull(), vector).alias("vector"),
     )
-    return top_per_group(rows, ["id"], ["digest"], 1).drop("rank")
 
 
-def _unit(vector: Column) -> Column:
-    def divide(values: Column, divisor: Column) -> Column:
-        return let(divisor, lambda by: F.transform(values, lambda value: value / by))
+def _signed(vectors: DataFrame, seed: int) -> DataFrame:
+    """One row per id, with signs in place of its vector, and with no digest if it can't link."""
+    signed = vectors.withColumn("signs", signature("vector", seed))
+    digest = F.when(F.col("signs").isNotNull(), F.col("digest"))
+    signed = signed.select("id", "scope", digest.alias("digest"), "signs.*")
+    return top_per_group(signed, ["id"], ["digest"], 1).drop("rank")
+
+
+def _vectors_of(wanted: DataFrame, points: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(id, copies, vector), once for each point whose id is among the `wanted` rows."""
+    chosen = materialize(points.join(wanted, "id", "left_semi").select("id", "digest", "copies"))
+    found = top_per_group(vectors.join(chosen, ["id", "digest"]), ["id", "digest"], ["copies"], 1)
+    return found.select("id", "copies", "vector")
 
-    # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-    scaled = divide(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
-    return let(scaled, lambda values: divide(values, F.sqrt(_dot(values, values))))
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """(id, leader) for the members (id, bucket, count) of crowded buckets.
 
-def _dot(a: Column | str, b: Column | str) -> Column:
-    products = F.zip_with(a, b, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    The vector whose buckets are fullest leads: it lies near the middle of its crowd.
+    """
+    ranked = members.groupBy("id").agg(
+        F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
+    )
+    ranked = ranked.select("id", "centrality", F.explode("buckets").alias("bucket"))
+    return likeliest_leaders(shared_buckets(ranked, weight="centrality"))
 
 
-def _clusters(points: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
-    """(id, copies, cluster): the leader if within half the threshold's angle, else the id."""
+def _followers(leaders: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """(id, cluster): the leader of each vector that is within half the threshold's angle of it."""
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
-    leading = points.select(F.col("id").alias("leader"), F.col("unit").alias("leading"))
-    paired = leaders.join(points, "id").join(leading, "leader")
-    cluster = F.when(_dot("unit", "leading") >= half_angle_cosine, F.col("leader"))
-    return paired.select("id", "copies", cluster.otherwise(F.col("id")).alias("cluster"))
+    led = materialize(vectors.join(leaders, "id"))
+    leading = led.select(F.col("id").alias("leader"), F.col("vector").alias("leading"))
+    leading = leading.join(leaders.select("leader").distinct(), "leader", "left_semi")
+    paired = lookup(led, leading, "leader", "inner")
+    close = paired.where(cosine("vector", "leading") >= half_angle_cosine)
+    return close.select("id", F.col("leader").alias("cluster"))
+
+
+def _shortlisted(
+    points: DataFrame, tables: SignTables, crowded: DataFrame, tile_rows: int
+) -> DataFrame:
+    """The members of each tile that, by their signatures, may have a link in it."""
+
+    def shortlist(tile: SimpleNamespace) -> Iterator[tuple]:
+        chosen = np.union1d(*tables.candidates(tile))
+        return zip(*(getattr(tile, name)[chosen].tolist() for name in _TILE_COLUMNS))
 
+    members = tables.members(points.select("id", "cluster", "scope", *SIGN_WORDS))
+    split = open_tiles(members.join(crowded, "bucket", "left_semi"), tile_rows)
+    whole = members.join(crowded, "bucket", "left_anti").withColumnRenamed("bucket", "tile")
+    tiles = split.unionByName(whole.withColumn("side", F.lit(0)))
+    return map_tiles(tiles, shortlist, ", ".join(f"{name} long" for name in _TILE_COLUMNS))
 
-def _links_in_tile(tile: SimpleNamespace, planes: Hyperplanes, threshold: float) -> Iterator[tuple]:
+
+def _links_in_tile(tile: SimpleNamespace, tables: SignTables, threshold: float) -> Iterator[tuple]:
     """For each member with links here: its id, an id that it is connected to, and their number."""
-    units = np.stack(tile.unit)
-    close = units @ units.T >= threshold
-    close &= (tile.side[:, None] == -tile.side) & (tile.cluster[:, None] < tile.cluster)
-    if not close.any():
-        return
-    # A pair counts in the first table in which it collides.
-    for key in planes.keys(units).T[: tile.table[0]]:
-        close &= key[:, None] != key
-    close |= close.T
+    units, (a, b) = unit_rows(np.stack(tile.vector)), tables.candidates(tile)
+    close = np.zeros((len(units), len(units)), bool)
+    close[a, b] = close[b, a] = (units @ units.T)[a, b] >= threshold
     linked, reached = np.flatnonzero(close.any(axis=1)), tile.cluster.copy()
     for row in linked:
         joined = np.append(reached[close[row]], reached[row])
         if joined.min() < joined.max():
             reached[np.isin(reached, joined)] = joined.min()
     yield from zip(tile.id[linked], reached[linked], close[linked] @ tile.copies)
+
+
+def _classes(points: DataFrame, crossings: DataFrame) -> DataFrame:
+    """(digest, links, component), from the links within clusters and the `crossings` between."""
+    sizes = points.groupBy("cluster").agg((F.sum("copies") - 1).alias("links"))
+    inner = lookup(points, sizes.where(F.col("links") > 0), "cluster", "inner")
+    # A cluster's only member is still linked to its leader, which may have joined another.
+    led = points.select("id", "cluster")
+    components = connected_components(crossings.drop("links").union(led).toDF("a", "b"))
+    links = crossings.select("id", "links").union(inner.select("id", "links"))
+    return (
+        points.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .join(components.toDF("id", "component"), "id", "left")
+        .select("digest", "links", F.coalesce("component", "id").alias("component"))
+    )
