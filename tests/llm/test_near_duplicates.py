@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, spaced_words, with_clashes
 from tests.support import frame, rows_of
@@ -62,7 +63,15 @@ def test_documents_with_repeated_and_null_ids(spark):
     rows = with_clashes(frame(spark, "text string, doc_id long", given))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert rows_of(kept, "doc_id") == [(None,), (1,), (1,), (3,), (3,), (4,), (5,)]
+    expected = [(None, "a"), (1, "a"), (3, "b"), (3, "c"), (4, ""), (5, "")]
+    assert rows_of(kept, "doc_id", "text") == expected
+
+
+def test_a_document_delivered_several_times_stays_once(spark):
+    given = [(1, "a", "web"), (1, "a", "books"), (1, "a", "web"), (2, None, "web")] * 2
+    rows = frame(spark, "doc_id long, text string, source string", given)
+    kept = drop_near_duplicates(rows.withColumn("count", F.create_map("source", "doc_id")))
+    assert rows_of(kept, *rows.columns) == [(1, "a", "books"), (2, None, "web")]
 
 
 @pytest.mark.parametrize("tile_rows", [8, 512])

@@ -166,9 +166,21 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows whose id `near_duplicates` keeps, and those without an id, with all columns."""
+    """The rows whose id `near_duplicates` keeps, and those without an id, with all columns.
+
+    Of rows that repeat both id and text, one stays: the first by its columns as JSON.
+    """
     dropped = near_duplicates(documents, minhash).where(~F.col("kept")).select("doc_id")
-    return documents.join(materialize(dropped), "doc_id", "left_anti").select(documents["*"])
+    dropped = materialize(dropped)
+    uses = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = uses.where(F.col("count") > 1).select("doc_id").join(dropped, "doc_id", "left_anti")
+    repeated = materialize(repeated)
+    single = documents.join(dropped.union(repeated), "doc_id", "left_anti").select(documents["*"])
+    if repeated.isEmpty():
+        return single
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id")
+    first = top_per_group(rows, ["doc_id", F.xxhash64("row.text")], [F.to_json("row")], 1)
+    return single.union(first.select("row.*"))
 
 
 def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
