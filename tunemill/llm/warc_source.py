@@ -65,7 +65,9 @@ _CONDITIONS = {
 
 
 def register(spark: SparkSession) -> SparkSession:
-    """Make the format known to this session, and let Spark push conditions into it."""
+    """Make the format known to this session and thread, and let Spark push conditions into it."""
+    # Spark looks Python sources up in the thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark
