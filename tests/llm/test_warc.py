@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support import frame, rows_of
-from tunemill.adhoc import RUN_TIME
 from tunemill.days import utc
 from tunemill.llm.warc_format import encode_record, read_records
 from tunemill.llm.warc_pages import archive_inventory, archive_pages, archived_pages
@@ -134,7 +133,6 @@ def test_a_cut_off_file_fails(compress, with_blocks, length):
 
 def test_archives_are_written_and_read_from_other_threads(spark, tmp_path):
     given = [(1, "https://example.com/", "<p>one</p>")]
-    pages = frame(spark, "page_id long, url string, html string", given)
-    paths = [str(tmp_path / "archive")]
-    in_parallel(spark, lambda path: archive_pages(pages, path, RUN_TIME), paths)
+    pages, paths = frame(spark, PAGES, given), [str(tmp_path / "archive")]
+    in_parallel(spark, lambda path: archive_pages(pages, path, CAPTURED), paths)
     assert in_parallel(spark, lambda path: rows_of(archived_pages(spark, path)), paths) == [given]
