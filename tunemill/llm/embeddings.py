@@ -59,14 +59,14 @@ def near_duplicate_vectors(
     largest_scope = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     tables = SignTables.for_search(largest_scope, threshold, miss_rate, seed)
 
-    buckets = tables.members(points).groupBy("bucket").count()
-    crowded = materialize(buckets.where(F.col("count") > tile_rows))
-    leaders = materialize(_leaders(tables.members(points).join(crowded, "bucket")))
+    crowds = materialize(_in_crowds(tables.members(points), tile_rows))
+    ranked = crowds.select("id", "centrality", F.explode("crowded").alias("bucket"))
+    leaders = materialize(likeliest_leaders(shared_buckets(ranked, weight="centrality")))
     followers = _followers(leaders, _vectors_of(leaders, points, vectors), threshold)
-    points = points.join(followers, "id", "left")
+    points = points.join(followers, "id", "left").join(crowds.drop("centrality"), "id", "left")
     points = materialize(points.withColumn("cluster", F.coalesce("cluster", "id")))
 
-    shortlisted = materialize(_shortlisted(points, tables, crowded, tile_rows))
+    shortlisted = materialize(_shortlisted(points, tables, tile_rows))
     crossings = materialize(
         map_tiles(
             shortlisted.join(_vectors_of(shortlisted, points, vectors), "id"),
@@ -112,16 +112,18 @@ def _vectors_of(wanted: DataFrame, points: DataFrame, vectors: DataFrame) -> Dat
     return found.select("id", "copies", "vector")
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """(id, leader) for the members (id, bucket, count) of crowded buckets.
+def _in_crowds(members: DataFrame, tile_rows: int) -> DataFrame:
+    """(id, crowded, centrality) for each point in buckets too large for a tile, one per table.
 
-    The vector whose buckets are fullest leads: it lies near the middle of its crowd.
+    `centrality` is their summed size. It is highest near the middle of a crowd, the best place for
+    its leader.
     """
-    ranked = members.groupBy("id").agg(
-        F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
+    sizes = members.groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > tile_rows))
+    by_point = members.join(crowded, "bucket").groupBy("id")
+    return by_point.agg(
+        F.collect_list("bucket").alias("crowded"), F.sum("count").alias("centrality")
     )
-    ranked = ranked.select("id", "centrality", F.explode("buckets").alias("bucket"))
-    return likeliest_leaders(shared_buckets(ranked, weight="centrality"))
 
 
 def _followers(leaders: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -135,18 +137,17 @@ def _followers(leaders: DataFrame, vectors: DataFrame, threshold: float) -> Data
     return close.select("id", F.col("leader").alias("cluster"))
 
 
-def _shortlisted(
-    points: DataFrame, tables: SignTables, crowded: DataFrame, tile_rows: int
-) -> DataFrame:
+def _shortlisted(points: DataFrame, tables: SignTables, tile_rows: int) -> DataFrame:
     """The members of each tile that, by their signatures, may have a link in it."""
 
     def shortlist(tile: SimpleNamespace) -> Iterator[tuple]:
         chosen = np.union1d(*tables.candidates(tile))
         return zip(*(getattr(tile, name)[chosen].tolist() for name in _TILE_COLUMNS))
 
-    members = tables.members(points.select("id", "cluster", "scope", *SIGN_WORDS))
-    split = open_tiles(members.join(crowded, "bucket", "left_semi"), tile_rows)
-    whole = members.join(crowded, "bucket", "left_anti").withColumnRenamed("bucket", "tile")
+    members = tables.members(points.select("id", "cluster", "crowded", "scope", *SIGN_WORDS))
+    in_crowd = F.col("crowded").isNotNull() & F.array_contains("crowded", F.col("bucket"))
+    split = open_tiles(members.where(in_crowd).drop("crowded"), tile_rows)
+    whole = members.where(~in_crowd).drop("crowded").withColumnRenamed("bucket", "tile")
     tiles = split.unionByName(whole.withColumn("side", F.lit(0)))
     return map_tiles(tiles, shortlist, ", ".join(f"{name} long" for name in _TILE_COLUMNS))
 
