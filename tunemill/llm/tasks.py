@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
 from types import SimpleNamespace
@@ -36,10 +38,18 @@ def map_texts(
         for batch in batches:
             for texts in _slices(batch):
                 yield pa.array(work(texts), arrow_type)
+            _release_freed_memory()
 
     return F.arrow_udf(run, data_type)(whole_text(text))
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and would otherwise stay as large as their largest batch made them."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     for first, stop in pairwise(run_bounds(ends // SLICE_BYTES)):
@@ -69,6 +79,7 @@ def map_tiles(
         results = (row for tile in _groups(batches, "tile") for row in work(tile))
         for chunk in batched(results, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        _release_freed_memory()
 
     return rows.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(run, schema)
 
