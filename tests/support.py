@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -57,6 +59,21 @@ def data_files(path: str) -> list[Path]:
     return sorted(Path(path).rglob("part-*"))
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """What the Spark jobs that `work` starts write to shuffle files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     return pa.table(_database(folder).sql(sql))
 

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.records import play
-from tests.support import RowSource, data_files, rows_of
+from tests.support import RowSource, data_files, rows_of, shuffled_bytes
 from tunemill.days import utc
 from tunemill.plans.extract import extract
 from tunemill.sources.bronze import Bronze
@@ -48,3 +48,10 @@ def test_a_finished_write_leaves_no_shuffle_files(spark, lake):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_a_mirror_is_written_without_a_shuffle(spark, lake):
+    table, rows = lake.table("numbers", "part"), spark.range(99).withColumn("part", F.col("id") % 3)
+    assert shuffled_bytes(spark, lambda: table.replace(rows)) > 0
+    assert shuffled_bytes(spark, lambda: update_json_mirror(table)) == 0
+    assert rows_of(json_mirror(table).read()) == rows_of(rows)
