@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from tests.records import play, song
 from tests.support import RowSource, shuffled_bytes
+from tunemill.days import utc
 from tunemill.operators.upserts import first_unless_stored
+from tunemill.plans.bronze_to_silver import table_cleaning
 from tunemill.silver.plays import PLAY_ORDER, check_plays, play_key, with_measures
 from tunemill.storage.scratch import materialize
 
@@ -47,3 +49,9 @@ def test_only_contested_events_are_shuffled_to_find_the_first(spark, lake, passe
 
     assert 0 < passes(choose) < 0.5
     assert sorted(row.play_id for row in kept) == list(range(PLAYS + 1, 2 * PLAYS - 9))
+
+
+def test_cleaning_shuffles_plays_only_to_their_song_and_to_their_day(spark, lake, passes):
+    clean = table_cleaning(lake, wide_source(spark, "2025-02-01"), utc("2025-03-01"))
+    assert 0 < passes(lambda: clean("play_history")) < 2.5
+    assert lake.silver("play_history").read().count() == PLAYS

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.functions.times import MICROS_PER_SECOND, date_key, day_of, micros_from, slot_of
+from tunemill.operators.frames import union_all
+from tunemill.operators.sieves import sift
+from tunemill.storage.scratch import materialize
 
 GAP_SECONDS = 30 * 60
 
@@ -46,10 +49,11 @@ def merge_spans(spans: DataFrame, group: Sequence[str], *measures: Column) -> Da
     ).drop("session_no")
 
 
-def with_session_ids(plays: DataFrame, activity: DataFrame) -> DataFrame:
+def with_session_ids(plays: DataFrame, activity: DataFrame, stored: bool = False) -> DataFrame:
     """Label `plays` u<user>_<yyyyMMdd>_s<n>, counting sessions anew on each UTC day.
 
-    Gaps are measured in `activity`, which must include every play.
+    Gaps are measured in `activity`, which must include every play. If the plays are `stored`, and
+    so cheap to read twice, those of a day's first session are not shuffled.
     """
     spans = half_hour_spans(activity).withColumn("day", day_of("session_start"))
     # Most plays are in their day's first session, so only the others need looking up.
@@ -57,6 +61,11 @@ def with_session_ids(plays: DataFrame, activity: DataFrame) -> DataFrame:
     in_slots = plays.withColumn("slot", slot_of("played_at", GAP_SECONDS))
     day, session_no = date_key(day_of("played_at")), F.coalesce("session_no", F.lit(1))
     session_id = F.concat(F.lit("u"), "user_id", F.lit("_"), day, F.lit("_s"), session_no)
-    return in_slots.join(later_sessions, ["user_id", "slot"], "left").select(
-        *plays.columns, session_id.alias("session_id")
-    )
+    key = ["user_id", "slot"]
+    if stored:
+        later_sessions = materialize(later_sessions.select(*key, "session_no"))
+        maybe_later, in_first = sift(in_slots, key, later_sessions.select(key))
+        labelled = union_all([maybe_later.join(later_sessions, key, "left"), in_first])
+    else:
+        labelled = in_slots.join(later_sessions, key, "left")
+    return labelled.select(*plays.columns, session_id.alias("session_id"))

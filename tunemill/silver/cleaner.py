@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tunemill.days import ALL_DAYS, DayRange
+from tunemill.operators.frames import unchanged
 from tunemill.parallel import once
 from tunemill.silver import accounts, catalog, events
 from tunemill.silver.checks import Cleaned
@@ -39,6 +40,8 @@ _RULES_WITH_RUN_TIME = {
 class Cleaner:
     """Applies each table's rules to `source`. `run_time` stands in for missing creation times."""
 
+    _hold = staticmethod(unchanged)
+
     def __init__(self, source: Source, run_time: datetime):
         self.source = source
         self.run_time = run_time
@@ -76,19 +79,15 @@ class Cleaner:
             return _RULES_WITH_RUN_TIME[name](raw, self.run_time)
         return _RULES[name](raw)
 
-    def _hold(self, rows: DataFrame) -> DataFrame:
-        return rows
-
 
 class StagingCleaner(Cleaner):
     """For a job that goes over its input several times: each table is parsed and checked once."""
 
+    _hold = staticmethod(materialize)
+
     def __init__(self, source: Source, run_time: datetime):
         super().__init__(source, run_time)
         self.delivery = once(source.deliver)
 
     def raw(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         return self.delivery(name, days).rows
-
-    def _hold(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows)

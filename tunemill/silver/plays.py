@@ -116,6 +116,6 @@ def clean_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) ->
 
     def finish(plays: DataFrame) -> DataFrame:
         # A row that lost its play_id to another still shows that its user was listening.
-        return with_session_ids(with_measures(plays), activity=valid.rows)
+        return with_session_ids(with_measures(plays), valid.rows, stored=hold is not unchanged)
 
     return Cleaned(valid.checked, valid.rows, [Unique(play_key(), PLAY_ORDER)], finish)
