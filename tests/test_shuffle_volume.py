@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.records import play, song
 from tests.support import RowSource, shuffled_bytes
@@ -55,3 +56,14 @@ def test_cleaning_shuffles_plays_only_to_their_song_and_to_their_day(spark, lake
     clean = table_cleaning(lake, wide_source(spark, "2025-02-01"), utc("2025-03-01"))
     assert 0 < passes(lambda: clean("play_history")) < 2.5
     assert lake.silver("play_history").read().count() == PLAYS
+
+
+def test_derived_columns_are_stored_but_not_shuffled(spark, lake, passes):
+    table = lake.table("texts", "part")
+    rows = spark.range(PLAYS).withColumn("part", F.col("id") % 3)
+
+    def derive(arranged: DataFrame) -> DataFrame:
+        return arranged.withColumn("text", F.randstr(TEXT_BYTES, 1))
+
+    assert 0 < passes(lambda: table.append(rows, derive=derive)) < 0.1
+    assert table.read().where(F.length("text") == TEXT_BYTES).count() == PLAYS

@@ -49,8 +49,14 @@ def merge_spans(spans: DataFrame, group: Sequence[str], *measures: Column) -> Da
     ).drop("session_no")
 
 
-def with_session_ids(plays: DataFrame, activity: DataFrame, stored: bool = False) -> DataFrame:
-    """Label `plays` u<user>_<yyyyMMdd>_s<n>, counting sessions anew on each UTC day.
+def session_id() -> Column:
+    """The label u<user>_<yyyyMMdd>_s<n> for the rows of `with_session_numbers`."""
+    day = date_key(day_of("played_at"))
+    return F.concat(F.lit("u"), "user_id", F.lit("_"), day, F.lit("_s"), "session_no")
+
+
+def with_session_numbers(plays: DataFrame, activity: DataFrame, stored: bool = False) -> DataFrame:
+    """Add `session_no` to `plays`, counting sessions anew on each UTC day.
 
     Gaps are measured in `activity`, which must include every play. If the plays are `stored`, and
     so cheap to read twice, those of a day's first session are not shuffled.
@@ -59,8 +65,6 @@ def with_session_ids(plays: DataFrame, activity: DataFrame, stored: bool = False
     # Most plays are in their day's first session, so only the others need looking up.
     later_sessions = numbered(spans, ["user_id", "day"]).where(F.col("session_no") > 1)
     in_slots = plays.withColumn("slot", slot_of("played_at", GAP_SECONDS))
-    day, session_no = date_key(day_of("played_at")), F.coalesce("session_no", F.lit(1))
-    session_id = F.concat(F.lit("u"), "user_id", F.lit("_"), day, F.lit("_s"), session_no)
     key = ["user_id", "slot"]
     if stored:
         later_sessions = materialize(later_sessions.select(*key, "session_no"))
@@ -68,4 +72,4 @@ def with_session_ids(plays: DataFrame, activity: DataFrame, stored: bool = False
         labelled = union_all([maybe_later.join(later_sessions, key, "left"), in_first])
     else:
         labelled = in_slots.join(later_sessions, key, "left")
-    return labelled.select(*plays.columns, session_id.alias("session_id"))
+    return labelled.select(*plays.columns, F.coalesce("session_no", F.lit(1)).alias("session_no"))

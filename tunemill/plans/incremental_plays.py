@@ -66,5 +66,9 @@ class IncrementalPlays:
         new_plays = cleaned.finish(
             cleaned.first_rows(not_yet_stored(self.table, cleaned.candidates, play_key()))
         )
-        appended = self.table.append(new_plays.withColumn("run_id", F.lit(extraction.run_id)))
+
+        def derive(plays: DataFrame) -> DataFrame:
+            return cleaned.derive(plays).withColumn("run_id", F.lit(extraction.run_id))
+
+        appended = self.table.append(new_plays, derive=derive)
         return Outcome(cleaned.checked.count(), appended, rejected)

@@ -31,18 +31,20 @@ class Cleaned:
     """The result of cleaning one table.
 
     `checked` is every raw row, unchanged, with a reject_reason that is null if it was accepted.
-    The clean table, `rows`, comes from the `candidates` by applying each of `uniques` in turn, and
-    then `finish`. These steps are kept apart so that a load can let stored events take part.
+    The clean table, `rows`, comes from the `candidates` by applying each of `uniques` in turn, then
+    `finish`, and then `derive`, which works row by row. These steps are kept apart so that a load
+    can let stored events take part, and need not shuffle the derived columns.
     """
 
     checked: DataFrame
     candidates: DataFrame
     uniques: Sequence[Unique] = ()
     finish: Callable[[DataFrame], DataFrame] = unchanged
+    derive: Callable[[DataFrame], DataFrame] = unchanged
 
     @property
     def rows(self) -> DataFrame:
-        return self.finish(self.first_rows(self.candidates))
+        return self.derive(self.finish(self.first_rows(self.candidates)))
 
     @property
     def accepted(self) -> DataFrame:

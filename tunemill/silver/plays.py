@@ -14,7 +14,7 @@ from tunemill.functions.times import day_of, hour_of, weekday_of
 from tunemill.operators.frames import unchanged
 from tunemill.operators.joins import Key, lookup
 from tunemill.operators.ranking import keep_newest, top_per_group
-from tunemill.operators.sessions import with_session_ids
+from tunemill.operators.sessions import session_id, with_session_numbers
 from tunemill.silver.checks import REJECT_REASON, Cleaned, Unique, unless
 
 # The share of a song that makes a play completed, and up to which it is a skip. The player's own
@@ -76,8 +76,8 @@ def check_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) ->
     return Cleaned(with_song.select(*raw.columns, reason.alias(REJECT_REASON)), accepted)
 
 
-def with_measures(plays: DataFrame) -> DataFrame:
-    """Derive completion and calendar columns for the rows of `check_plays`."""
+def with_measures(plays: DataFrame, *more: Column) -> DataFrame:
+    """Derive completion and calendar columns, and any `more`, for the rows of `check_plays`."""
     rate = four_decimals(F.least(F.col("duration_played") / F.col("duration"), F.lit(1.0)))
     return plays.select(
         "play_id",
@@ -96,6 +96,7 @@ def with_measures(plays: DataFrame) -> DataFrame:
         hour_of("played_at").alias("hour_of_day"),
         weekday_of("played_at").alias("day_of_week"),
         PROCESS_DATE,
+        *more,
     )
 
 
@@ -116,6 +117,9 @@ def clean_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) ->
 
     def finish(plays: DataFrame) -> DataFrame:
         # A row that lost its play_id to another still shows that its user was listening.
-        return with_session_ids(with_measures(plays), valid.rows, stored=hold is not unchanged)
+        return with_session_numbers(plays, valid.rows, stored=hold is not unchanged)
 
-    return Cleaned(valid.checked, valid.rows, [Unique(play_key(), PLAY_ORDER)], finish)
+    def derive(plays: DataFrame) -> DataFrame:
+        return with_measures(plays, session_id().alias("session_id"))
+
+    return Cleaned(valid.checked, valid.rows, [Unique(play_key(), PLAY_ORDER)], finish, derive)

@@ -80,6 +80,7 @@ class SilverStore:
                 cleaned.finish(self._first_events(name, cleaned, days)),
                 days if source_table.event_time else None,
                 {_RAW_DAYS: span[:1] + span[-1:]},
+                cleaned.derive,
             )
             return Outcome(rows_in, rows_out)
 

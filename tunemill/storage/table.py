@@ -14,14 +14,14 @@ Nothing is deleted. `unused_folders` lists what a retention job may remove.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Container, Mapping
+from collections.abc import Callable, Container, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunemill.operators.frames import empty_frame
+from tunemill.operators.frames import empty_frame, unchanged
 from tunemill.storage.files import (
     PARQUET_COMPRESSION,
     Document,
@@ -33,6 +33,7 @@ from tunemill.storage.files import (
 
 Partition = date | int | str | None
 Piece = tuple[str, Partition]
+Derive = Callable[[DataFrame], DataFrame]
 
 # The note in which a derived table keeps the version of the table it was computed from.
 SOURCE_VERSION = "source_version"
@@ -112,21 +113,27 @@ class Table:
     ) -> DataFrame:
         return self.read(partitions) if self.exists() else empty_frame(self.spark, schema)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
+    def append(
+        self, rows: DataFrame, notes: Mapping | None = None, derive: Derive = unchanged
+    ) -> int:
         """Add `rows` and return how many there were."""
-        return self.replace(rows, (), notes)
+        return self.replace(rows, (), notes, derive)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Container[Partition] | None = None,
         notes: Mapping | None = None,
+        derive: Derive = unchanged,
     ) -> int:
-        """Retire `partitions` (by default everything), add `rows`, and return their number."""
+        """Retire `partitions` (by default everything), add `rows`, and return their number.
+
+        `derive` works out further columns once the rows have been shuffled to their partitions.
+        """
         version = self.version()
         pieces = self._pieces(self._versions.read(version))
         retired = {piece for piece in pieces if partitions is None or piece[1] in partitions}
-        return self._exchange(version, retired, rows, unique_name(), notes)
+        return self._exchange(version, retired, rows, unique_name(), notes, derive)
 
     def compact(self, max_writes: int = 16) -> None:
         """Merge a partition's writes of one generation once there are more than `max_writes`.
@@ -147,12 +154,18 @@ class Table:
             self._exchange(version, merged, self._load(current, merged), write_id, None)
 
     def _exchange(
-        self, version: int, old: set[Piece], rows: DataFrame, write_id: str, notes: Mapping | None
+        self,
+        version: int,
+        old: set[Piece],
+        rows: DataFrame,
+        write_id: str,
+        notes: Mapping | None,
+        derive: Derive = unchanged,
     ) -> int:
         current = self._versions.read(version)
-        row_count, written = self._write(rows, write_id)
+        row_count, written = self._write(rows, write_id, derive)
         content = {
-            "schema": rows.schema.jsonValue(),
+            "schema": derive(rows).schema.jsonValue(),
             "pieces": sorted(self._pieces(current) - old | written),
             "notes": {**current.get("notes", {}), **(notes or {})},
         }
@@ -176,7 +189,7 @@ class Table:
     def _compression(self, rows: DataFrame) -> str:
         return json_compression(rows) if self.file_format == "json" else PARQUET_COMPRESSION
 
-    def _write(self, rows: DataFrame, write_id: str) -> tuple[int, set[Piece]]:
+    def _write(self, rows: DataFrame, write_id: str, derive: Derive) -> tuple[int, set[Piece]]:
         observation, compression = Observation(), self._compression(rows)
         measures = [F.count("*").alias("rows")]
         columns = [self.partition_by] if self.partition_by else []
@@ -184,8 +197,8 @@ class Table:
             rows = self._arranged(rows)
             measures.append(F.collect_set(*columns).alias("partitions"))
             measures.append(F.count_if(F.isnull(*columns)).alias("unplaced"))
-        writer = rows.observe(observation, *measures).write.options(**write_options(self.spark))
-        writer = writer.option("compression", compression)
+        writer = derive(rows).observe(observation, *measures).write
+        writer = writer.options(**write_options(self.spark), compression=compression)
         writer.save(f"{self._data}/write={write_id}", self.file_format, partitionBy=columns)
         seen = observation.get
         if seen.get("unplaced"):
