@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.operators.frames import union_all
@@ -56,7 +56,8 @@ def similar_sets(sets: DataFrame, similar: Similar, miss_rate: float = 0.0) -> D
     By default all are found. With a `miss_rate`, about that share of the pairs right at the
     threshold is missed, and fewer of the others.
     """
-    sets = materialize(sets.select("set_id", "member"))
+    # With its members scattered, a set would get a partial signature from each of many tasks.
+    sets = materialize(sets.select("set_id", "member").hint("rebalance", "set_id"))
     summaries = materialize(
         sets.groupBy("set_id")
         .agg(F.count("*").alias("size"), *_parity_bitmap())
@@ -96,7 +97,7 @@ def band_matches(
     """
     hashes = (F.min(F.xxhash64(F.lit(index), "member")) for index in range(_MINHASHES))
     signatures = sets.groupBy("set_id").agg(F.array(*hashes).alias("signature"))
-    signatures = materialize(signatures.join(summaries, "set_id"))
+    signatures = materialize(signatures.join(summaries, "set_id", "left_semi"))
 
     def keys(length: int, bands: int) -> DataFrame:
         # Each place in a band draws from its own part of the signature, so none is used twice.
@@ -104,7 +105,7 @@ def band_matches(
         picks = (place * pool + F.pmod(F.hash(band, F.lit(place)), pool) for place in range(length))
         key = F.xxhash64(band, *(F.get("signature", pick) for pick in picks))
         banded = signatures.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        return banded.select(*summaries.columns, key.alias("member"))
+        return banded.select("set_id", key.alias("member"))
 
     @cache
     def pairs_per_band(length: int) -> float:
@@ -122,11 +123,17 @@ def band_matches(
     bands = _meetings_needed(miss_rate) / jaccard**length / (1 - short + short / jaccard)
     shares = {length: 1 - short, length - 1: short}
     banded = union_all(keys(size, math.ceil(bands * part)) for size, part in shares.items() if part)
-    colliding = with_frequency(banded).where(F.col("frequency") > 1)
-    colliding = materialize(colliding.drop("frequency"))
-    met = join_on_member(colliding, colliding).where(F.col("a_set_id") != F.col("b_set_id"))
-    pairs = met.groupBy([f"{side}_{name}" for side in "ab" for name in summaries.columns]).count()
-    return pairs.where(F.col("count") >= 2).drop("count")
+    # Band keys far outnumber sets, so they are shuffled once and with nothing but the set's id.
+    counted = banded.withColumn("frequency", F.count("*").over(Window.partitionBy("member")))
+    colliding = materialize(counted.where(F.col("frequency") > 1).drop("frequency"))
+    met = join_on_member(colliding, colliding).where(F.col("a_set_id") < F.col("b_set_id"))
+    pairs = met.groupBy(SET_PAIR).count().where(F.col("count") >= 2)
+    both_ways = F.stack(F.lit(2), *SET_PAIR, *reversed(SET_PAIR))
+    pairs = pairs.select(both_ways.alias(*SET_PAIR))
+    for side in "ab":
+        described = summaries.toDF(*(f"{side}_{name}" for name in summaries.columns))
+        pairs = pairs.join(described, f"{side}_set_id")
+    return pairs.select([f"{side}_{name}" for side in "ab" for name in summaries.columns])
 
 
 def _meetings_needed(miss_rate: float) -> float:
