@@ -15,6 +15,7 @@ from tunemill.operators.upserts import first_unless_stored
 from tunemill.plans.bronze_to_silver import table_cleaning
 from tunemill.silver.plays import PLAY_ORDER, check_plays, play_key, with_measures
 from tunemill.storage.scratch import materialize
+from tunemill.warehouse.facts import FACTS, load_fact
 
 PLAYS = 1000
 TEXT_BYTES = 2000
@@ -67,3 +68,13 @@ def test_derived_columns_are_stored_but_not_shuffled(spark, lake, passes):
 
     assert 0 < passes(lambda: table.append(rows, derive=derive)) < 0.1
     assert table.read().where(F.length("text") == TEXT_BYTES).count() == PLAYS
+
+
+def test_loaded_events_are_not_joined_with_the_dimensions_again(spark, lake, passes):
+    events = stored_plays(wide_source(spark, "2025-02-01"))
+    for entity in FACTS["fact_plays"].entities:
+        members = spark.range(PLAYS).select("id", "id").toDF(f"{entity}_id", f"{entity}_key")
+        lake.warehouse(f"dim_{entity}").replace(members)
+    loads = [load_fact(lake, "fact_plays", events)]
+    assert 0 < passes(lambda: loads.append(load_fact(lake, "fact_plays", events))) < 0.5
+    assert [(load.rows_out, load.rows_held) for load in loads] == [(PLAYS - 1, 1), (0, 1)]
