@@ -13,6 +13,7 @@ from tests.support import RowSource, shuffled_bytes
 from tunemill.days import utc
 from tunemill.operators.upserts import first_unless_stored
 from tunemill.plans.bronze_to_silver import table_cleaning
+from tunemill.plans.incremental_plays import IncrementalPlays
 from tunemill.silver.plays import PLAY_ORDER, check_plays, play_key, with_measures
 from tunemill.storage.scratch import materialize
 from tunemill.warehouse.facts import FACTS, load_fact
@@ -78,3 +79,10 @@ def test_loaded_events_are_not_joined_with_the_dimensions_again(spark, lake, pas
     loads = [load_fact(lake, "fact_plays", events)]
     assert 0 < passes(lambda: loads.append(load_fact(lake, "fact_plays", events))) < 0.5
     assert [(load.rows_out, load.rows_held) for load in loads] == [(PLAYS - 1, 1), (0, 1)]
+
+
+def test_a_later_incremental_load_shuffles_plays_only_twice(spark, lake, passes):
+    IncrementalPlays(lake, wide_source(spark, "2025-02-01")).run(utc("2025-02-02"))
+    job = IncrementalPlays(lake, wide_source(spark, "2025-02-03", first_id=PLAYS))
+    assert 0 < passes(lambda: job.run(utc("2025-03-01"))) < 2.5
+    assert job.table.read().count() == 2 * PLAYS - 1

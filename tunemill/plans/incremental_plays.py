@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.days import PROCESS_DATE
-from tunemill.operators.upserts import not_yet_stored
-from tunemill.silver.plays import clean_plays, play_key, require_songs
+from tunemill.operators.upserts import first_unless_stored
+from tunemill.silver.plays import PLAY_ORDER, clean_plays, play_key, require_songs
 from tunemill.sources.base import Source
 from tunemill.sources.bronze import Extraction
 from tunemill.storage.audit import Outcome, Run
@@ -64,7 +64,7 @@ class IncrementalPlays:
         quarantine = self._lake.quarantine(JOB)
         rejected = quarantine.set_aside(cleaned.rejected, f"run_{extraction.run_id}")
         new_plays = cleaned.finish(
-            cleaned.first_rows(not_yet_stored(self.table, cleaned.candidates, play_key()))
+            first_unless_stored(self.table, cleaned.candidates, play_key(), PLAY_ORDER, ())
         )
 
         def derive(plays: DataFrame) -> DataFrame:
