@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.frames import union_all
+from tunemill.operators.frames import cached, union_all
 from tunemill.operators.joins import lookup
 from tunemill.storage.scratch import materialize
 
 _STEPS_PER_PASS = 5
 _LINKS_PER_SHARD = 100_000
+_MOVE_KEY = ["node", "shard"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,6 +76,14 @@ def page_rank(
             (damping * F.col("weight") / F.col("total")).alias("chance"),
         )
     )
+    # Held by their join key, the links are shuffled once and not in every pass.
+    with cached(moves.repartition(*_MOVE_KEY).sortWithinPartitions(*_MOVE_KEY)) as placed:
+        return _walk_until_settled(nodes, placed, damping, tolerance)
+
+
+def _walk_until_settled(
+    nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     node_count, jumping = nodes.agg(F.count("*"), F.avg("jumps")).first()
     scores, score = nodes.withColumn("score", F.lit(1 / max(node_count, 1))), F.col("score")
     shrink = damping**_STEPS_PER_PASS
@@ -98,7 +107,7 @@ def _walk_one_step(scores: DataFrame, moves: DataFrame, landing: DataFrame) -> D
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
     inflow = (
         scores.select("node", "score", every_shard.alias("shard"))
-        .join(moves, ["node", "shard"])
+        .join(moves, _MOVE_KEY)
         .select(F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score"))
     )
     carried = (F.max(name).alias(name) for name in ("shards", "jumps", "previous"))
