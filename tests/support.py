@@ -61,6 +61,21 @@ def data_files(path: str) -> list[Path]:
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     """What the Spark jobs that `work` starts write to shuffle files."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def most_rows_gathered(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most rows that a shuffle brings to one task of the jobs that `work` starts."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, work):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for metrics in (tasks.apply(index).taskMetrics() for index in range(tasks.size())):
+            if metrics.isDefined():
+                most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
+    return most
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -71,7 +86,7 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

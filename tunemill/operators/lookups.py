@@ -1,15 +1,46 @@
-"""Adding a catalog's columns to stored events without shuffling most of the events."""
+"""Adding a catalog's columns to events without shuffling the events of much used keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.operators.joins import lookup
 from tunemill.storage.scratch import materialize
 
 # With a few numbers per key, a broadcast of this many stays near 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The rows from which a key counts as hot, and how many such keys are broadcast: a few MB at most.
+HOT_FROM_ROWS = 1000
+MAX_HOT_KEYS = 100_000
+
+
+def lookup_evenly(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    hot_from: int = HOT_FROM_ROWS,
+    limit: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left join `rows` to a narrow table with one row per key, gathering no hot key in a task.
+
+    Rows with a hot key or none stay where they are and meet a broadcast. Of n rows, a key that is
+    shuffled has at most max(hot_from, n / limit), whatever the session's skew settings. Nothing
+    runs until the result is used; `rows` are then read three times, once for the key alone, and
+    must be the same each time.
+    """
+    has_key, uses = F.col(on).isNotNull(), F.col("_uses")
+    counted = rows.where(has_key).groupBy(on).agg(F.count("*").alias("_uses"))
+    hot = F.broadcast(counted.where(uses >= hot_from).orderBy(uses.desc(), on).limit(limit))
+    marked, stays = rows.join(hot, on, "left"), uses.isNotNull() | ~has_key
+    entries = table.where(has_key)
+    hot_entries = F.broadcast(entries.join(hot, on, "left_semi"))
+    in_place = marked.where(stays).drop("_uses").join(hot_entries, on, "left")
+    # A hash join holds only a task's share of the table, where a merge would sort all its rows.
+    shuffled = lookup(marked.where(~stays).drop("_uses"), entries.hint("shuffle_hash"), on)
+    return in_place.unionByName(shuffled)
+
 
 def lookup_in_place(
     rows: DataFrame, table: DataFrame, on: str, limit: int = MAX_BROADCAST_KEYS

@@ -12,8 +12,8 @@ from tunemill.functions.numbers import four_decimals, positive
 from tunemill.functions.text import lower_or, trimmed
 from tunemill.functions.times import day_of, hour_of, weekday_of
 from tunemill.operators.frames import unchanged
-from tunemill.operators.joins import Key, lookup
-from tunemill.operators.lookups import lookup_in_place
+from tunemill.operators.joins import Key
+from tunemill.operators.lookups import lookup_evenly, lookup_in_place
 from tunemill.operators.ranking import keep_newest, top_per_group
 from tunemill.operators.sessions import session_id, with_session_numbers
 from tunemill.silver.checks import REJECT_REASON, Cleaned, Unique, unless
@@ -54,7 +54,7 @@ def check_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) ->
     """
     versions = raw_songs.select("song_id", "duration", "artist_id", "genre_id", "updated_at")
     songs = keep_newest(versions, ["song_id"], "updated_at").drop("updated_at")
-    join = lookup if hold is unchanged else lookup_in_place
+    join = lookup_evenly if hold is unchanged else lookup_in_place
     with_song = hold(join(raw, songs, "song_id"))
     is_valid = (
         positive("user_id", "song_id")
