@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, frame, most_rows_gathered, run_sql
 from tunemill.days import utc
 from tunemill.definitions import Definitions
+from tunemill.marts import queries as marts
 from tunemill.plans import queries as jobs
 from tunemill.sources.schemas import SOURCE_TABLES
 
@@ -20,6 +21,7 @@ LARGE_CATALOG_WITHOUT_SKEW_HANDLING = {
 }
 EXACT_REPORTS = [
     jobs.restate_late_days,
+    marts.mart_user_personal_stats,
 ]
 
 
