@@ -22,6 +22,7 @@ LARGE_CATALOG_WITHOUT_SKEW_HANDLING = {
 EXACT_REPORTS = [
     jobs.restate_late_days,
     marts.mart_user_personal_stats,
+    marts.mart_user_preferences,
 ]
 
 
