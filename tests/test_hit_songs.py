@@ -23,6 +23,7 @@ EXACT_REPORTS = [
     jobs.restate_late_days,
     marts.mart_user_personal_stats,
     marts.mart_user_preferences,
+    marts.mart_completion_stats,
 ]
 
 
