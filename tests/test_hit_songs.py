@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, frame, most_rows_gathered, run_sql
 from tunemill.days import utc
 from tunemill.definitions import Definitions
+from tunemill.insights import queries as insights
 from tunemill.marts import queries as marts
 from tunemill.plans import queries as jobs
 from tunemill.sources.schemas import SOURCE_TABLES
@@ -58,3 +59,11 @@ def test_no_task_of_a_report_gathers_the_plays_of_a_hit(spark, hit_dir, settings
     expected = run_sql(hit_dir, Definitions().sql(report.__name__))
     gathered = most_rows_gathered(spark, lambda: assert_same_rows(report(spark, hit_dir), expected))
     assert expected.num_rows > 0 and 0 < gathered < PLAYS / 2
+
+
+def test_no_task_gathers_the_plays_of_a_hit_for_percentiles(spark, hit_dir, settings):
+    settings(LARGE_CATALOG_WITHOUT_SKEW_HANDLING)
+    percentiles = insights.approx_listen_percentiles(spark, hit_dir)
+    assert 0 < most_rows_gathered(spark, percentiles.collect) < PLAYS / 2
+    clean_plays = run_sql(hit_dir, Definitions().sql("silver_play_history"))
+    assert sum(row.plays for row in percentiles.collect()) == clean_plays.num_rows
