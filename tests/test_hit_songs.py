@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, frame, most_rows_gathered, run_sql
 from tunemill.days import utc
 from tunemill.definitions import Definitions
+from tunemill.gold import queries as gold
 from tunemill.insights import queries as insights
 from tunemill.marts import queries as marts
 from tunemill.plans import queries as jobs
@@ -25,6 +26,7 @@ EXACT_REPORTS = [
     marts.mart_user_personal_stats,
     marts.mart_user_preferences,
     marts.mart_completion_stats,
+    gold.gold_daily_play_stats,
 ]
 
 
