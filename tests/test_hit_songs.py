@@ -27,6 +27,7 @@ EXACT_REPORTS = [
     marts.mart_user_preferences,
     marts.mart_completion_stats,
     gold.gold_daily_play_stats,
+    marts.mart_genre_stats_monthly,
 ]
 
 
