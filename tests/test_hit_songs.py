@@ -28,6 +28,7 @@ EXACT_REPORTS = [
     marts.mart_completion_stats,
     gold.gold_daily_play_stats,
     marts.mart_genre_stats_monthly,
+    insights.hot_songs_by_genre,
 ]
 
 
