@@ -29,6 +29,7 @@ EXACT_REPORTS = [
     gold.gold_daily_play_stats,
     marts.mart_genre_stats_monthly,
     insights.hot_songs_by_genre,
+    gold.gold_daily_genre_stats,
 ]
 
 
