@@ -30,6 +30,7 @@ EXACT_REPORTS = [
     marts.mart_genre_stats_monthly,
     insights.hot_songs_by_genre,
     gold.gold_daily_genre_stats,
+    marts.mart_genre_stats_daily,
 ]
 
 
