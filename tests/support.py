@@ -64,6 +64,11 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the jobs of `work` read from files. Each batch of a cache counts as one."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
 def most_rows_gathered(spark: SparkSession, work: Callable[[], object]) -> int:
     """The most rows that a shuffle brings to one task of the jobs that `work` starts."""
     store, most = spark.sparkContext._jsc.sc().statusStore(), 0

@@ -5,15 +5,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, shuffled_bytes
+from tests.records import play, song
+from tests.support import RowSource, frame, rows_of, rows_read, shuffled_bytes
 from tests.test_shuffle_volume import PLAYS, TEXT_BYTES, wide_source
 from tests.varied_plays import store_varied_plays
 from tunemill.days import utc
-from tunemill.marts.rollups import tallied
+from tunemill.marts.recommendations import song_recommendations
+from tunemill.marts.rollups import ROLLUPS, tallied
 from tunemill.operators.lookups import lookup_in_place
 from tunemill.plans import mart_refresh
 from tunemill.plans.bronze_to_silver import table_cleaning
 from tunemill.silver import listeners
+from tunemill.silver.store import SilverStore
 from tunemill.storage.scratch import materialize
 
 
@@ -68,3 +71,49 @@ def test_a_dominant_account_is_not_gathered_in_one_task(lake, monkeypatch):
     plays = store_varied_plays(lake, count=1000, users=2)
     with listeners.by_listener(plays, ()) as held:
         assert held is plays
+
+
+@pytest.fixture
+def rollup_marts(monkeypatch) -> dict[str, mart_refresh.Mart]:
+    """Limits a refresh to the marts that are built from rollups."""
+    marts = {name: mart for name, mart in mart_refresh.MARTS.items() if mart.inputs[0] in ROLLUPS}
+    monkeypatch.setattr(mart_refresh, "MARTS", marts)
+    return marts
+
+
+def test_each_rollup_is_added_up_once_and_released(spark, lake, monkeypatch, rollup_marts):
+    # With a dominant account the plays are not cached, so every pass over them reads their files.
+    monkeypatch.setattr(listeners, "PLAYS_PER_TASK", 100)
+    count = store_varied_plays(lake, users=2).count()
+    caches = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(caches())
+    read = rows_read(spark, lambda: mart_refresh.refresh_marts(lake).raise_on_failure())
+    assert count < read < (len(ROLLUPS) + 2) * count
+    assert set(caches()) <= before
+
+
+def test_recommendations_need_no_second_copy_of_the_history(spark, lake, monkeypatch):
+    plays, name = store_varied_plays(lake), "song_recommendations"
+    monkeypatch.setattr(mart_refresh, "MARTS", {name: mart_refresh.MARTS[name]})
+    assert 0 < rows_read(spark, lambda: mart_refresh.refresh_marts(lake)) < 3 * plays.count()
+    assert rows_of(lake.mart(name).read()) == rows_of(song_recommendations(tallied(plays)))
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_held_rollups_serve_null_repeated_and_absent_plays(spark, lake, rollup_marts, copies):
+    plays = [
+        play(1, "2025-01-31", source="home"),
+        play(1, "2025-02-01", song_id=3),
+        play(None, "2025-02-01", source=""),
+        play(None, "2025-02-01", song_id=2, user_id=2),
+        play(2, "2025-02-02", song_id=3, user_id=3),
+        play(3, "2025-02-02", user_id=None),
+    ]
+    songs = [song(1), song(2, artist_id=None, genre_id=None), song(3)]
+    source = RowSource(spark, play_history=plays * copies, songs=songs)
+    table_cleaning(lake, source, utc("2025-03-01"), json_mirrors=False)("play_history")
+    mart_refresh.refresh_marts(lake).raise_on_failure()
+    tallies = tallied(SilverStore(lake).read("play_history"))
+    for name, mart in rollup_marts.items():
+        expected = mart.compute(*(tallies for _ in mart.inputs))
+        assert rows_of(lake.mart(name).read()) == rows_of(expected)
