stream_silver_plays: read, look up and rank each batch once

Symptom: Concurrent scans of an unfilled cache read each delivery up to three times, kept and rejected plays each ran the song lookup, and the upsert ranked the whole batch twice.
Evidence: On 0.08 GB the stream read 17,290,321 rows in 166 stages, shuffled 887 MB, took 155 CPU seconds and held 67 MB in one task.
Fix: Fill the batch's cache first, hold the looked-up plays on disk for both uses, and rank again only the rows whose key may be stored already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2617 -> 2389 s, shuffle 9.55 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 29.61 -> 20.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 169 -> 117 MB; at 6 GB of input CPU 11089 -> 10402 s, shuffle 64.37 -> 47.07 GB, spill 0.00 -> 0.00 GB, read 181.21 -> 124.71 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 152 -> 185 MB; with hot keys, at 1 GB of input CPU 2620 -> 2290 s, shuffle 8.98 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 31.91 -> 19.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 169 -> 147 MB.

@@ -30,9 +30,14 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     return _filter_by_key(rows, others, key, "left_anti")
 
 
-def with_keys(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
-    """The rows whose key occurs in `others`. Nulls in the key equal each other."""
-    return _filter_by_key(rows, others, key, "left_semi")
+def with_keys(rows: DataFrame, others: DataFrame, key: Key, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in `others`. Nulls in the key equal each other.
+
+    If the keys of `others` are `unique`, an inner join gives the same rows. Spark runs that once,
+    but repeats a semi join, with its shuffle of `others`, for each part of a union.
+    """
+    how = "inner" if unique else "left_semi"
+    return _filter_by_key(rows, others, key, how).select(rows.columns)
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: Key, how: str) -> DataFrame:

@@ -105,22 +105,28 @@ def upsert_first(table: Table, batch: DataFrame, key: Key, order: Sequence[str])
     if not table.has_rows():
         table.append(incoming)
         return
-    with cached(incoming), cached(_changes(table, incoming, key, order)) as changes:
-        displaced = changes.where(~F.col("_is_new"))
-        rewritten = table.partitions_of(displaced)
-        remaining = without_keys(table.read(rewritten), displaced, key)
-        winners = changes.where("_is_new").select(batch.columns)
-        table.replace(remaining.unionByName(winners), rewritten)
+    with cached(incoming):
+        stored = materialize(_stored_copies(table, incoming, key, order))
+        # Only rows whose key may be stored already are shuffled and ranked a second time.
+        contested, alone = sift(incoming, key, conform(stored, batch.schema).select(*key))
+        with cached(_changes(stored, contested, key, order)) as changes:
+            displaced = changes.where(~F.col("_is_new"))
+            rewritten = table.partitions_of(displaced)
+            remaining = without_keys(table.read(rewritten), displaced, key)
+            winners = changes.where("_is_new").select(batch.columns)
+            table.replace(remaining.unionByName(winners).unionByName(alone), rewritten)
+
+
+def _stored_copies(table: Table, incoming: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with an incoming one, in the columns that place them."""
+    stored = rivals(table, incoming, key[0]).select(key[0], *order, table.partition_by)
+    return with_keys(stored, incoming, key, unique=True)
 
 
-def _changes(table: Table, incoming: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
+def _changes(stored: DataFrame, incoming: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """The incoming rows that come first for their key, and the stored rows that they displace."""
-    stored = rivals(table, incoming, key[0]).select(key[0], *order, table.partition_by)
     contenders = union_all(
-        [
-            incoming.withColumn("_is_new", F.lit(True)),
-            with_keys(stored, incoming, key).withColumn("_is_new", F.lit(False)),
-        ]
+        [incoming.withColumn("_is_new", F.lit(True)), stored.withColumn("_is_new", F.lit(False))]
     )
     placed = top_per_group(contenders, key, [*order, "_is_new"], 2, "_place")
     return placed.where(F.col("_is_new") == (F.col("_place") == 1))

@@ -46,15 +46,18 @@ def play_key() -> Key:
     return ["play_id", F.when(F.col("play_id").isNull(), stand_in)]
 
 
-def check_plays(raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged) -> Cleaned:
+def check_plays(
+    raw: DataFrame, raw_songs: DataFrame, hold: Hold = unchanged, evenly: bool = False
+) -> Cleaned:
     """Validate plays and add their song's artist, genre and duration. Duplicates stay.
 
     Songs are looked up in the raw catalog, so a song with a bad title doesn't cost its plays.
     `hold` may store the joined rows, so that the several uses of the result don't repeat the join.
+    The catalog is then stored and broadcast; with `evenly`, only its hit songs are broadcast.
     """
     versions = raw_songs.select("song_id", "duration", "artist_id", "genre_id", "updated_at")
     songs = keep_newest(versions, ["song_id"], "updated_at").drop("updated_at")
-    join = lookup_evenly if hold is unchanged else lookup_in_place
+    join = lookup_evenly if evenly or hold is unchanged else lookup_in_place
     with_song = hold(join(raw, songs, "song_id"))
     is_valid = (
         positive("user_id", "song_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tunemill.days import PROCESS_DATE
 from tunemill.functions.numbers import positive
 from tunemill.functions.times import day_of
 from tunemill.gold.aggregates import is_listen
+from tunemill.operators.frames import held_on_disk
 from tunemill.operators.ranking import top_per_group
 from tunemill.operators.sessions import half_hour_spans, merge_spans
 from tunemill.operators.upserts import append_distinct, refresh_changed_days, upsert_first
@@ -36,9 +39,14 @@ class SilverPlays(StreamJob):
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         songs = self._catalog.read("songs")
         require_songs(batch, songs)
-        valid = check_plays(batch, songs)
-        self.lake.quarantine(self.name).set_aside(valid.rejected, f"batch_{batch_id}")
-        upsert_first(self.plays, with_measures(valid.rows), play_key(), PLAY_ORDER)
+        # Fill the batch's cache, or each of the lookup's concurrent scans would read the files.
+        batch.count()
+        with ExitStack() as held:
+            valid = check_plays(
+                batch, songs, lambda rows: held.enter_context(held_on_disk(rows)), evenly=True
+            )
+            self.lake.quarantine(self.name).set_aside(valid.rejected, f"batch_{batch_id}")
+            upsert_first(self.plays, with_measures(valid.rows), play_key(), PLAY_ORDER)
 
     def result(self) -> DataFrame:
         return self.plays.read().drop(PROCESS_DATE)
